@@ -1,0 +1,137 @@
+"""A keyed-table store on Parquet: put and delete by key, last write wins.
+
+Every write is one *epoch*, appended under ``table_name=<t>/epoch=<n>``.  A row
+carries the item key, its value, an operation (``put`` or ``delete``) and an
+optional ``version``.  Reading takes, per key, the row with the greatest
+version and then the greatest epoch, and drops deletes.  Versions let data
+order beat arrival order, e.g. a token's latest window against a late update
+of an older window.
+
+Writes only ever append.  A replayed epoch (a micro-batch run again after a
+failure) appends the same rows again, which resolves to the same items, so
+the store is safe to replay without removing anything.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+ROW_SCHEMA = T.StructType([
+    T.StructField("item_key", T.StringType(), True),
+    T.StructField("value", T.StringType(), True),
+    T.StructField("op", T.StringType(), True),
+    T.StructField("version", T.TimestampType(), True),
+])
+STORE_SCHEMA = T.StructType(ROW_SCHEMA.fields + [
+    T.StructField("table_name", T.StringType(), True),
+    T.StructField("epoch", T.LongType(), True),
+])
+
+
+class KeyedStore:
+    """Keyed tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- folder listing (metadata only) ------------------------------------------
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _table_dirs(self):
+        path, fs = self._fs()
+        if not fs.exists(path):
+            return fs, []
+        return fs, [s.getPath() for s in fs.listStatus(path)
+                    if s.isDirectory() and s.getPath().getName().startswith("table_name=")]
+
+    def epochs(self) -> list[int]:
+        """Epoch numbers written so far."""
+        fs, tables = self._table_dirs()
+        found = set()
+        for t in tables:
+            for e in fs.listStatus(t):
+                m = re.fullmatch(r"epoch=(\d+)", e.getPath().getName())
+                if m:
+                    found.add(int(m.group(1)))
+        return sorted(found)
+
+    def next_epoch(self) -> int:
+        e = self.epochs()
+        return (e[-1] + 1) if e else 0
+
+    # -- reading -------------------------------------------------------------------
+    def _raw(self) -> DataFrame:
+        if not self._table_dirs()[1]:
+            return self.spark.createDataFrame([], STORE_SCHEMA)
+        return self.spark.read.schema(STORE_SCHEMA).option("basePath", self.root).parquet(self.root)
+
+    @staticmethod
+    def _resolve(raw: DataFrame) -> DataFrame:
+        winner = F.max_by(F.struct("op", "value", "version"), F.struct("version", "epoch"))
+        latest = raw.groupBy("table_name", "item_key").agg(winner.alias("w"))
+        return latest.where(F.col("w.op") == "put").select(
+            "table_name", "item_key", F.col("w.value").alias("value"), F.col("w.version").alias("version"))
+
+    def read(self, tables=None, before_epoch: int | None = None) -> DataFrame:
+        """Current items: ``table_name, item_key, value, version``."""
+        raw = self._raw()
+        if tables is not None:
+            raw = raw.where(F.col("table_name").isin(list(tables)))
+        if before_epoch is not None:
+            raw = raw.where(F.col("epoch") < before_epoch)
+        return self._resolve(raw)
+
+    # -- writing -------------------------------------------------------------------
+    @staticmethod
+    def _rows(items: DataFrame, op: str) -> DataFrame:
+        cols = items.columns
+        value = F.col("value") if "value" in cols and op == "put" else F.lit(None)
+        version = F.col("version") if "version" in cols else F.lit(None)
+        return items.select(
+            F.col("item_key").cast("string").alias("item_key"), value.cast("string").alias("value"),
+            F.lit(op).alias("op"), version.cast("timestamp").alias("version"))
+
+    def _append(self, rows: DataFrame, table: str, epoch: int) -> None:
+        rows.write.mode("append").parquet(f"{self.root}/table_name={table}/epoch={epoch}")
+
+    def put(self, items: DataFrame, table: str, epoch: int | None = None) -> int:
+        """Upsert ``item_key, value[, version]`` rows; give one row per key."""
+        epoch = self.next_epoch() if epoch is None else epoch
+        self._append(self._rows(items, "put"), table, epoch)
+        return epoch
+
+    def delete(self, keys: DataFrame, table: str, epoch: int | None = None) -> int:
+        """Delete the ``item_key`` rows of ``keys``."""
+        epoch = self.next_epoch() if epoch is None else epoch
+        self._append(self._rows(keys, "delete"), table, epoch)
+        return epoch
+
+    def replace(self, items: DataFrame, table: str, epoch: int | None = None) -> int:
+        """Make ``table`` hold exactly ``items``: puts, plus deletes for keys that left.
+
+        The keys that left are found against the items of earlier epochs only,
+        so a replayed epoch computes the same deletes.
+        """
+        epoch = self.next_epoch() if epoch is None else epoch
+        current = self.read([table], before_epoch=epoch).select("item_key")
+        gone = current.join(items.select("item_key"), "item_key", "left_anti")
+        rows = self._rows(items, "put").unionByName(self._rows(gone, "delete"))
+        self._append(rows, table, epoch)
+        return epoch
+
+    def seed(self, items: DataFrame) -> int:
+        """Load existing ``table_name, item_key, value`` items as epoch 0 of each table."""
+        if self.epochs():
+            return 0
+        rows = items.select(
+            F.col("item_key").cast("string"), F.col("value").cast("string"), F.lit("put").alias("op"),
+            F.lit(None).cast("timestamp").alias("version"), F.col("table_name").cast("string"),
+            F.lit(0).cast("bigint").alias("epoch"))
+        rows.write.mode("append").partitionBy("table_name", "epoch").parquet(self.root)
+        return 0
