@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # A decimal number: optional sign, digits with an optional fraction, optional
 # exponent; surrounding white space is allowed.  NA, NaN and infinities are not.
@@ -34,7 +35,7 @@ def _shortest_text_udf():
 
         return values.map(render)
 
-    return F.pandas_udf(render_all, "string")
+    return F.pandas_udf(render_all, T.StringType())
 
 
 _shortest_text = _shortest_text_udf()

@@ -56,3 +56,29 @@ def find_trip(spark: SparkSession, tables_dir: str, x: str = "BOS", y: str = "AT
 def itinerary_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested itineraries as items of the keyed table q3.2."""
     return render_itinerary_items(requested_itineraries(spark, tables_dir))
+
+
+# DuckDB statement of best_itineraries over a view typed_flights of typed
+# flight rows, written as minimum plus join-back rather than a window.
+BEST_ITINERARIES_SQL = """
+WITH legs AS (
+  SELECT 'first' AS half, * FROM typed_flights
+  WHERE flight_date BETWEEN DATE '2008-01-01' AND DATE '2008-12-31' AND sched_dep IS NOT NULL
+    AND hour(sched_dep) * 60 + minute(sched_dep) <= 720
+  UNION ALL
+  SELECT 'second' AS half, * FROM typed_flights
+  WHERE flight_date BETWEEN DATE '2008-01-01' AND DATE '2008-12-31' AND sched_dep IS NOT NULL
+    AND hour(sched_dep) * 60 + minute(sched_dep) >= 720),
+m AS (SELECT half, origin, dest, flight_date, min(arr_delay) AS d FROM legs GROUP BY ALL),
+best AS (SELECT l.* FROM legs l JOIN m ON l.half = m.half AND l.origin = m.origin AND l.dest = m.dest
+         AND l.flight_date = m.flight_date AND l.arr_delay = m.d)
+SELECT a.origin || '-' || a.dest || '-' || b.dest || '-' || strftime(a.flight_date, '%d-%m-%Y') AS trip_key,
+       a.partition AS partition_1, a."offset" AS offset_1, a.origin AS origin_1, a.dest AS dest_1,
+       a.carrier || ' ' || a.flight_num AS flight_1, strftime(a.sched_dep, '%H:%M %d/%m/%Y') AS sched_depart_1,
+       a.arr_delay AS arr_delay_1,
+       b.partition AS partition_2, b."offset" AS offset_2, b.origin AS origin_2, b.dest AS dest_2,
+       b.carrier || ' ' || b.flight_num AS flight_2, strftime(b.sched_dep, '%H:%M %d/%m/%Y') AS sched_depart_2,
+       b.arr_delay AS arr_delay_2, a.arr_delay + b.arr_delay AS total_arr_delay
+FROM best a JOIN best b ON a.half = 'first' AND b.half = 'second' AND a.dest = b.origin
+  AND b.flight_date = a.flight_date + INTERVAL 2 DAY
+"""

@@ -83,3 +83,36 @@ def ingest_flight_csv(spark: SparkSession, tables_dir: str, topic_dir: str | Non
         log.info("sent %d messages", n)
     log.info("sent %d messages in all", total)
     return read_published(spark, topic_dir).select("line_id", "seq", "value")
+
+
+def _csv_fields_sql() -> str:
+    from skyledger.schema import CSV_FIELDS as names
+    return ", ".join(f"p[{i + 1}] AS {n}" for i, n in enumerate(names))
+
+
+# DuckDB statement of read_flight_csv over the view flight_csv_lines.
+READ_FLIGHT_CSV_SQL = f"""
+WITH s AS (
+  SELECT line_id, file_name, line_no,
+         string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ',') AS p
+  FROM flight_csv_lines)
+SELECT line_id, file_name, line_no, CAST(len(p) AS INTEGER) AS field_count, {_csv_fields_sql()}
+FROM s
+"""
+
+# DuckDB statement of flight_csv_rejects over the view flight_csv_lines.
+FLIGHT_CSV_REJECTS_SQL = """
+WITH s AS (
+  SELECT line_id, file_name, line_no, line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS body
+  FROM flight_csv_lines), r AS (
+  SELECT *, string_split(body, ',') AS p FROM s)
+SELECT line_id, file_name, line_no,
+       CASE WHEN regexp_full_match(body, '[ \\t\\n\\r\\f\\v]*') THEN 'blank'
+            WHEN p[1] = 'DayOfWeek' THEN 'header'
+            WHEN len(p) < 12 THEN 'short'
+            ELSE 'long' END AS reason,
+       line
+FROM r
+WHERE regexp_full_match(body, '[ \\t\\n\\r\\f\\v]*') OR p[1] = 'DayOfWeek' OR len(p) <> 12
+"""

@@ -55,3 +55,48 @@ def mean_delay_by_route_carrier(spark: SparkSession, tables_dir: str) -> DataFra
 def rankings_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carriers per route by mean arrival delay, straight from the accepted CSV lines."""
     return R.top_carriers_by_route(flights_from_csv(spark, tables_dir), k=10)
+
+
+_DECIMAL_RE = r"[ \t\n\r\f\v]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t\n\r\f\v]*"
+
+# DuckDB statement of rankings_from_csv over the view flight_csv_lines.
+RANKINGS_FROM_CSV_SQL = f"""
+WITH s AS (
+  SELECT line,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS body
+  FROM flight_csv_lines), p AS (
+  SELECT body, string_split(body, ',') AS p FROM s), ok AS (
+  SELECT p[3] AS carrier, p[5] AS origin, p[6] AS dest,
+         CASE WHEN regexp_full_match(p[12], '{_DECIMAL_RE}') THEN TRY_CAST(trim(p[12]) AS DOUBLE) END AS arr_delay
+  FROM p
+  WHERE NOT regexp_full_match(body, '[ \\t\\n\\r\\f\\v]*') AND p[1] <> 'DayOfWeek' AND len(p) = 12), a AS (
+  SELECT origin, dest, carrier, avg(arr_delay) AS avg_delay FROM ok GROUP BY ALL), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY origin, dest
+                                    ORDER BY avg_delay ASC NULLS FIRST, carrier ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM a)
+SELECT origin, dest, carrier, avg_delay, rank FROM r WHERE rank <= 10
+"""
+
+
+def _ranking_sql(keys: list[str], measure: str, group: list[str], tie: str, k: int | None,
+                 where: str = "TRUE") -> str:
+    part = f"PARTITION BY {', '.join(group)}" if group else ""
+    limit = f"WHERE rank <= {k}" if k is not None else ""
+    return f"""
+WITH a AS (SELECT {', '.join(keys)}, avg({measure}) AS avg_delay FROM typed_flights WHERE {where} GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER ({part} ORDER BY avg_delay ASC NULLS FIRST, {tie} ASC NULLS FIRST)
+                     AS INTEGER) AS rank FROM a)
+SELECT {', '.join(keys)}, avg_delay, rank FROM r {limit}
+"""
+
+
+# DuckDB statements of the rankings over a view typed_flights of typed flight rows.
+WEEKDAY_RANKING_SQL = _ranking_sql(["day_of_week"], "arr_delay", [], "day_of_week", None)
+CARRIER_RANKING_SQL = _ranking_sql(["carrier"], "arr_delay", [], "carrier", 11)
+TOP_CARRIERS_BY_ORIGIN_SQL = _ranking_sql(["origin", "carrier"], "dep_delay", ["origin"], "carrier", 10)
+TOP_DESTS_BY_ORIGIN_SQL = _ranking_sql(["origin", "dest"], "dep_delay", ["origin"], "dest", 10)
+TOP_CARRIERS_BY_ROUTE_SQL = _ranking_sql(["origin", "dest", "carrier"], "arr_delay", ["origin", "dest"], "carrier", 10)
+MEAN_DELAY_BY_ROUTE_CARRIER_SQL = """
+SELECT origin, dest, carrier, count(*) AS flights, avg(dep_delay) AS avg_dep_delay, avg(arr_delay) AS avg_arr_delay
+FROM typed_flights GROUP BY ALL
+"""
