@@ -1,0 +1,33 @@
+"""Typed result tables written one epoch at a time.
+
+A streaming job appends each micro-batch's rows under ``epoch=<n>``.  A
+replayed micro-batch appends the same rows again, so readers either take the
+latest epoch as a whole (a ranking re-emitted on every trigger) or, per key,
+the row of the greatest epoch (rows updated in place); both ignore the
+duplicates a replay leaves.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+
+def append_epoch(rows: DataFrame, root: str, epoch: int) -> None:
+    rows.write.mode("append").parquet(f"{root.rstrip('/')}/epoch={epoch}")
+
+
+def _read(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.option("basePath", root).parquet(root)
+
+
+def read_last_epoch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the newest epoch, without the epoch column and without replay copies."""
+    rows = _read(spark, root)
+    last = rows.agg(F.max("epoch").alias("epoch"))
+    return rows.join(last, "epoch").drop("epoch").dropDuplicates()
+
+
+def read_latest_by_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """Per key, the row of the newest epoch."""
+    rows = _read(spark, root)
+    w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
+    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "epoch")
