@@ -17,21 +17,23 @@ def is_valid_utf8(data: Column) -> Column:
 def java_string_hash(text: Column) -> Column:
     """Signed 32-bit ``String.hashCode`` of the text.
 
-    The text is encoded as UTF-16 code units u1..un (characters outside the basic
-    plane give two units) and folded as h = (31 * h + u) mod 2^32, then read as a
-    signed integer.  Everything runs as built-in expressions.
+    The text is read as UTF-16 code units u1..un and folded as
+    h = (31 * h + u) mod 2^32, then taken as a signed integer.  The fold runs
+    over the text's code points; a character outside the basic plane
+    contributes its two surrogate units.  The empty text gives 0.
     """
-    units = F.hex(F.encode(text, "UTF-16BE"))
-    n = F.length(units) / 4
-    folded = F.aggregate(
-        F.sequence(F.lit(1), n.cast("int")),
-        F.lit(0).cast("bigint"),
-        lambda h, i: (h * 31 + F.conv(F.substring(units, (i - 1) * 4 + 1, 4), 16, 10).cast("bigint"))
-        % F.lit(4294967296),
-    )
-    unsigned = F.when(text.isNull(), F.lit(None)).when(n == 0, F.lit(0).cast("bigint")).otherwise(folded)
-    return F.when(unsigned >= F.lit(2147483648), unsigned - F.lit(4294967296)) \
-        .otherwise(unsigned).cast("int")
+    def step(h, cp):
+        off = cp - 0x10000
+        high = F.shiftright(off, 10) + 0xD800
+        low = off.bitwiseAND(F.lit(0x3FF)) + 0xDC00
+        one = (h * 31 + cp) % 4294967296
+        two = (((h * 31 + high) % 4294967296) * 31 + low) % 4294967296
+        return F.when(cp < 0x10000, one).otherwise(two)
+
+    points = F.transform(F.split(text, ""), lambda c: F.ascii(c).cast("bigint"))
+    unsigned = F.when(text == "", F.lit(0).cast("bigint")) \
+        .otherwise(F.aggregate(points, F.lit(0).cast("bigint"), step))
+    return F.when(unsigned >= F.lit(2147483648), unsigned - F.lit(4294967296)).otherwise(unsigned).cast("int")
 
 
 def java_split(text: Column, sep: str = ",") -> Column:

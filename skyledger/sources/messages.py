@@ -23,10 +23,15 @@ def parse_message_text(text: Column) -> Column:
 
 
 def _with_parsed(msgs: DataFrame) -> DataFrame:
-    return msgs.select(
-        "partition", "offset", "value",
-        utf8_text(F.col("value")).alias("value_text"),
-    ).withColumn("_m", parse_message_text(F.col("value_text")))
+    """Messages with their text and the parsed fields as plain columns.
+
+    The parse sits in a generator (``inline`` of a one-element array), so it
+    runs once per message even when later filters and projections read many
+    of its fields; a plain projection would be inlined into each of them.
+    """
+    base = msgs.select("partition", "offset", "value", utf8_text(F.col("value")).alias("value_text"))
+    return base.select("partition", "offset", "value", "value_text",
+                       F.inline(F.array(parse_message_text(F.col("value_text")))))
 
 
 def decode_messages(msgs: DataFrame) -> DataFrame:
@@ -35,14 +40,14 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
     Re-sent messages stay; ``partition`` and ``offset`` identify each one.
     """
     parsed = _with_parsed(msgs.where(F.col("value").isNotNull()))
-    return parsed.select("partition", "offset", *[F.col("_m")[f].alias(f) for f in MESSAGE_FIELDS])
+    return parsed.select("partition", "offset", *MESSAGE_FIELDS)
 
 
-def _reason(value: Column, text: Column, parsed: Column) -> Column:
-    malformed = parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~text.rlike("\\A[ \\t\\n\\r]*[{]")
+def _reason(value: Column, text: Column) -> Column:
+    malformed = F.col(_CORRUPT).isNotNull() | ~text.rlike("\\A[ \\t\\n\\r]*[{]")
     missing = F.lit(False)
     for f in MESSAGE_FIELDS:
-        missing = missing | parsed[f].isNull()
+        missing = missing | F.col(f).isNull()
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~is_valid_utf8(value), F.lit("bad_utf8"))
@@ -60,8 +65,8 @@ def classify_messages(msgs: DataFrame) -> DataFrame:
     parsed = _with_parsed(msgs)
     return parsed.select(
         "partition", "offset", "value_text",
-        _reason(F.col("value"), F.col("value_text"), F.col("_m")).alias("reason"),
-        *[F.col("_m")[f].alias(f) for f in MESSAGE_FIELDS],
+        _reason(F.col("value"), F.col("value_text")).alias("reason"),
+        *MESSAGE_FIELDS,
     )
 
 
