@@ -104,3 +104,40 @@ def watched_origin_rankings(flights: DataFrame, origins, k: int = 10) -> DataFra
     dests = top_dests_by_origin(watched, k).select(
         F.lit("dest").alias("kind"), "origin", F.col("dest").alias("other"), "avg_delay", "rank")
     return carriers.unionByName(dests)
+
+
+def route_carrier_state(flights: DataFrame) -> DataFrame:
+    """Sums and counts of both delays per route and carrier.
+
+    Every coarser mean is a weighted roll-up of these groups, so one pass over
+    the flights serves all the rankings.
+    """
+    return flights.groupBy("origin", "dest", "carrier").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum("dep_delay").alias("dep_sum"), F.count("dep_delay").alias("dep_n"),
+        F.sum("arr_delay").alias("arr_sum"), F.count("arr_delay").alias("arr_n"),
+    )
+
+
+def _mean(total: str, n: str) -> Column:
+    return F.when(F.col(n) > 0, F.col(total) / F.col(n))
+
+
+def rollup_mean(state: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """Mean delay per ``keys`` from the route-carrier state (``measure`` 'dep' or 'arr')."""
+    s, n = f"{measure}_sum", f"{measure}_n"
+    agg = state.groupBy(*keys).agg(F.sum(s).alias(s), F.sum(n).alias(n))
+    return agg.select(*keys, _mean(s, n).alias("avg_delay"))
+
+
+def rankings_from_state(state: DataFrame, k: int = 10) -> dict:
+    """The per-origin carrier, per-origin destination and per-route carrier rankings."""
+    return {
+        "origin_carrier": rank_within(rollup_mean(state, ["origin", "carrier"], "dep"), ["origin"], ["carrier"], k)
+        .select("origin", "carrier", "avg_delay", "rank"),
+        "origin_dest": rank_within(rollup_mean(state, ["origin", "dest"], "dep"), ["origin"], ["dest"], k)
+        .select("origin", "dest", "avg_delay", "rank"),
+        "route_carrier": rank_within(rollup_mean(state, ["origin", "dest", "carrier"], "arr"),
+                                     ["origin", "dest"], ["carrier"], k)
+        .select("origin", "dest", "carrier", "avg_delay", "rank"),
+    }

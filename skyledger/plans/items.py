@@ -1,13 +1,14 @@
 """Keyed-table jobs: rendering rankings as items and refreshing the stored tables."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import items as IT
+from skyledger.operators import itineraries as I
 from skyledger.operators import rankings as R
 from skyledger.operators import tokens as TK
 from skyledger.plans.inputs import flights_from_topic, shard_payloads
-from skyledger.plans.itineraries import itinerary_items
 from skyledger.schema import (ITINERARY_TABLE, ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, RANKING_TABLES,
                               ROUTE_CARRIER_TABLE, STREAM_ITEMS_TABLE)
 from skyledger.sinks.keyed_store import KeyedStore
@@ -30,12 +31,20 @@ def route_carrier_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IT.route_carrier_items(R.top_carriers_by_route(flights_from_topic(spark, tables_dir)))
 
 
+def ranking_item_sets(flights: DataFrame) -> dict:
+    """Items of the three ranking tables, all from one route-carrier aggregate."""
+    ranked = R.rankings_from_state(R.route_carrier_state(flights))
+    return {
+        ORIGIN_CARRIER_TABLE: IT.origin_carrier_items(ranked["origin_carrier"]),
+        ORIGIN_DEST_TABLE: IT.origin_dest_items(ranked["origin_dest"]),
+        ROUTE_CARRIER_TABLE: IT.route_carrier_items(ranked["route_carrier"]),
+    }
+
+
 def ranking_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of all three ranking tables from one decode of the topic."""
-    flights = flights_from_topic(spark, tables_dir)
-    return (IT.origin_carrier_items(R.top_carriers_by_origin(flights))
-            .unionByName(IT.origin_dest_items(R.top_dests_by_origin(flights)))
-            .unionByName(IT.route_carrier_items(R.top_carriers_by_route(flights))))
+    sets = ranking_item_sets(flights_from_topic(spark, tables_dir))
+    return sets[ORIGIN_CARRIER_TABLE].unionByName(sets[ORIGIN_DEST_TABLE]).unionByName(sets[ROUTE_CARRIER_TABLE])
 
 
 def upsert_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,15 +84,13 @@ def publish_all_rankings(spark: SparkSession, tables_dir: str, store_root: str |
     """
     store = KeyedStore(spark, store_root or fresh_dir(spark, "keyed-store"))
     store.seed(IT.existing_items(read_table(spark, tables_dir, "keyed_items")))
-    flights = flights_from_topic(spark, tables_dir)
-    rankings = {
-        ORIGIN_CARRIER_TABLE: IT.origin_carrier_items(R.top_carriers_by_origin(flights)),
-        ORIGIN_DEST_TABLE: IT.origin_dest_items(R.top_dests_by_origin(flights)),
-        ROUTE_CARRIER_TABLE: IT.route_carrier_items(R.top_carriers_by_route(flights)),
-    }
+    # Decoded once and kept (spilling to disk) for the rankings and both leg halves.
+    flights = flights_from_topic(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     epoch = store.next_epoch()
-    for table, items in rankings.items():
+    for table, items in ranking_item_sets(flights).items():
         store.replace(items, table, epoch)
-    store.put(itinerary_items(spark, tables_dir), ITINERARY_TABLE, epoch)
+    trips = I.requested_itineraries(I.best_itineraries(flights), read_table(spark, tables_dir, "trip_requests"))
+    store.put(IT.itinerary_items(trips), ITINERARY_TABLE, epoch)
+    flights.unpersist()
     store.put(new_stream_items(spark, tables_dir), STREAM_ITEMS_TABLE, epoch)
     return store.read().select("table_name", "item_key", "value")
