@@ -37,11 +37,17 @@ def second_legs(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> Dat
 
 
 def halves(flights: DataFrame, year: int = 2008, cutoff: int = NOON) -> DataFrame:
-    """First and second legs in one table, tagged by ``half``; a noon flight is in both."""
-    return (
-        first_legs(flights, year, cutoff).withColumn("half", F.lit("first"))
-        .unionByName(second_legs(flights, year, cutoff).withColumn("half", F.lit("second")))
+    """First and second legs in one table, tagged by ``half``; a noon flight is in both.
+
+    One pass over the flights: each flight of the year is exploded into the
+    halves it belongs to.
+    """
+    minute = minute_of_day(F.col("sched_dep"))
+    tags = F.filter(
+        F.array(F.when(minute <= cutoff, F.lit("first")), F.when(minute >= cutoff, F.lit("second"))),
+        lambda t: t.isNotNull(),
     )
+    return _in_year(flights, year).select(*LEG_COLUMNS, F.explode(tags).alias("half"))
 
 
 def min_delay(legs: DataFrame) -> DataFrame:
@@ -62,8 +68,8 @@ def best_legs(legs: DataFrame) -> DataFrame:
     return usable.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
 
 
-def _side(best: DataFrame, half: str, n: int) -> DataFrame:
-    side = best.where(F.col("half") == half).drop("half")
+def _side(best: DataFrame, n: int) -> DataFrame:
+    side = best.withColumn("half_code", F.when(F.col("half") == "first", 0).otherwise(1)).drop("half")
     return side.select(*[F.col(c).alias(f"{c}_{n}") for c in side.columns])
 
 
@@ -71,17 +77,22 @@ def connect_pairs(best: DataFrame, gap_days: int = 2) -> DataFrame:
     """Every best first leg with every best second leg leaving its destination
     ``gap_days`` later.
 
-    The hub and the date are both equi-join keys, so the join shuffles on
-    (hub, day) and never tests pairs of other days.  Ties multiply.
+    The hub, the date and the half are all equi-join keys, so the join
+    shuffles on (hub, day) and never tests pairs of other days.  Keeping the
+    half in the key (first = second - 1) rather than filtering each side
+    leaves both sides the same plan, so Spark computes the best legs, and
+    decodes their messages, once for both.  Ties multiply.
     """
-    a = _side(best, "first", 1)
-    b = _side(best, "second", 2)
-    return a.join(
+    a = _side(best, 1)
+    b = _side(best, 2)
+    pairs = a.join(
         b,
         (F.col("dest_1") == F.col("origin_2"))
-        & (F.date_add(F.col("flight_date_1"), gap_days) == F.col("flight_date_2")),
+        & (F.date_add(F.col("flight_date_1"), gap_days) == F.col("flight_date_2"))
+        & ((F.col("half_code_1") + 1) == F.col("half_code_2")),
         "inner",
     )
+    return pairs.drop("half_code_1", "half_code_2")
 
 
 def connect_legs(best: DataFrame, gap_days: int = 2) -> DataFrame:
