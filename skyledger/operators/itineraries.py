@@ -132,10 +132,17 @@ def format_itineraries(pairs: DataFrame) -> DataFrame:
     return pairs.select(*cols)
 
 
-def best_itineraries(flights: DataFrame, year: int = 2008, gap_days: int = 2) -> DataFrame:
-    """Best X -> Y -> Z trips for every start date and airport triple of the year."""
-    best = best_legs(halves(flights, year))
-    return format_itineraries(connect_pairs(best, gap_days))
+def best_itineraries(flights: DataFrame, year: int = 2008, gap_days: int = 2, cutoff: int = NOON,
+                     requests: DataFrame | None = None) -> DataFrame:
+    """Best X -> Y -> Z trips for every start date and airport triple of the year.
+
+    ``cutoff`` is the minute of the day splitting morning first legs from
+    afternoon second legs (both inclusive); ``requests``, a table with a
+    ``trip_key`` column, keeps only the requested trips.
+    """
+    best = best_legs(halves(flights, year, cutoff))
+    out = format_itineraries(connect_pairs(best, gap_days))
+    return out if requests is None else requested_itineraries(out, requests)
 
 
 def trips_filter_legs(flights: DataFrame, trips, year: int = 2008, gap_days: int = 2) -> DataFrame:

@@ -53,3 +53,18 @@ def accepted_csv_fields(lines: DataFrame) -> DataFrame:
     """Named fields of the lines that pass quarantine."""
     return with_reject_reason(split_csv_lines(lines)).where(F.col("reason").isNull()) \
         .drop("reason", "line")
+
+
+def read_csv_files(spark, path: str) -> DataFrame:
+    """Lines of CSV files as ``file_name, line_no, line`` (batch).
+
+    Files are read whole so each line keeps its 1-based number; a final
+    newline ends the last line rather than starting an empty one.  Use
+    ``split_csv_lines`` or ``accepted_csv_fields`` on the result.
+    """
+    files = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(path)
+    body = F.regexp_replace(F.col("value"), "\n\\z", "")
+    pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    lines = files.select(F.col("_metadata.file_path").alias("file_name"), F.posexplode(pieces).alias("pos", "line"))
+    return lines.select(F.lit(None).cast("bigint").alias("line_id"), "file_name",
+                        (F.col("pos") + 1).cast("int").alias("line_no"), "line")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.schema import SHARD_SCHEMA, TOPIC_SCHEMA
-from skyledger.sources.shards import union_shards
+from skyledger.sources.shards import records_after, union_shards
 
 
 def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", options: dict | None = None,
@@ -26,11 +26,17 @@ def read_topic_stream(spark: SparkSession, source: str, fmt: str = "parquet", op
 
 
 def read_shard_streams(spark: SparkSession, sources: list[str], fmt: str = "parquet",
-                       options: dict | None = None) -> DataFrame:
-    """Every shard of a byte stream read as one union of streams."""
+                       options: dict | None = None, start=None) -> DataFrame:
+    """Every shard of a byte stream read as one union of streams.
+
+    ``start``, a timestamp, reads from the latest position at that time: only
+    records arriving after it.  A connector's own starting-position option can
+    be passed in ``options`` instead.
+    """
     streams = [spark.readStream.schema(SHARD_SCHEMA).format(fmt).options(**(options or {})).load(s)
                for s in sources]
-    return union_shards(streams)
+    shards = union_shards(streams)
+    return shards if start is None else records_after(shards, start)
 
 
 def read_csv_file_stream(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:

@@ -64,3 +64,21 @@ def test_ingest_publishes_encoded_messages(spark, tables):
     published = P.ingest_flight_csv(spark, d).collect()
     encoded = P.encode_messages(spark, d).collect()
     assert sorted(map(tuple, published)) == sorted(map(tuple, encoded))
+
+
+def test_read_csv_files_numbers_lines(spark, tmp_path):
+    # Made-up CSV files: a header, a CRLF line, a blank line and a final newline.
+    (tmp_path / "a.csv").write_text(
+        "DayOfWeek,FlightDate,UniqueCarrier,FlightNum,Origin,Dest,CRSDepTime,DepTime,DepDelay,CRSArrTime,ArrTime,ArrDelay\n"
+        "4,2008-04-03,DL,101,BOS,ATL,600,555,-5.00,840,833,-7.00\r\n"
+        "\n"
+        "4,2008-04-03,FL,102,BOS,ATL,1200,1200,0.00,1440,1433,-7.00\n")
+    (tmp_path / "b.csv").write_text("1,2,3")
+    lines = C.read_csv_files(spark, str(tmp_path))
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in lines.collect())
+    assert [g[:2] for g in got] == [("a.csv", 1), ("a.csv", 2), ("a.csv", 3), ("a.csv", 4), ("b.csv", 1)]
+    fields = C.accepted_csv_fields(lines).collect()
+    assert sorted(r["FlightNum"] for r in fields) == ["101", "102"]
+    assert {r["ArrDelay"] for r in fields} == {"-7.00"}
+    reasons = sorted(r["reason"] for r in C.csv_rejects(lines).collect())
+    assert reasons == ["blank", "header", "short"]
