@@ -19,8 +19,15 @@ LEG_COLUMNS = ["partition", "offset", "origin", "dest", "flight_date", "carrier"
 NOON = 12 * 60
 
 
+def _leg_fields(flights: DataFrame) -> DataFrame:
+    # The leg columns come out of a generator, so the filters below read them
+    # as columns; otherwise Spark would inline the date and time parsing into
+    # every predicate that mentions them.
+    return flights.select(F.inline(F.array(F.struct(*LEG_COLUMNS))))
+
+
 def _in_year(flights: DataFrame, year: int) -> DataFrame:
-    return flights.where(
+    return _leg_fields(flights).where(
         F.col("flight_date").between(F.lit(dt.date(year, 1, 1)), F.lit(dt.date(year, 12, 31)))
         & F.col("sched_dep").isNotNull()
     )
