@@ -125,6 +125,13 @@ ITINERARY_COLUMNS = [
 ]
 
 
+ITINERARY_DDL = (
+    "trip_key string, partition_1 int, offset_1 bigint, origin_1 string, dest_1 string, flight_1 string, "
+    "sched_depart_1 string, arr_delay_1 double, partition_2 int, offset_2 bigint, origin_2 string, "
+    "dest_2 string, flight_2 string, sched_depart_2 string, arr_delay_2 double, total_arr_delay double"
+)
+
+
 def format_itineraries(pairs: DataFrame) -> DataFrame:
     """Report columns for connected leg pairs, plus the trip key and total delay."""
     cols = [trip_key(F.col("origin_1"), F.col("dest_1"), F.col("dest_2"), F.col("flight_date_1")).alias("trip_key")]

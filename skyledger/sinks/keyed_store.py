@@ -125,6 +125,29 @@ class KeyedStore:
         self._append(rows, table, epoch)
         return epoch
 
+    def apply(self, replace: dict | None = None, put: dict | None = None, epoch: int | None = None) -> int:
+        """Write one epoch for several tables in a single job.
+
+        ``replace`` and ``put`` map table names to item DataFrames; replaced
+        tables also get deletes for the keys that left them.
+        """
+        epoch = self.next_epoch() if epoch is None else epoch
+        parts = []
+        for table, items in (replace or {}).items():
+            current = self.read([table], before_epoch=epoch).select("item_key")
+            gone = current.join(items.select("item_key"), "item_key", "left_anti")
+            parts += [self._rows(items, "put").withColumn("table_name", F.lit(table)),
+                      self._rows(gone, "delete").withColumn("table_name", F.lit(table))]
+        for table, items in (put or {}).items():
+            parts.append(self._rows(items, "put").withColumn("table_name", F.lit(table)))
+        if parts:
+            rows = parts[0]
+            for p in parts[1:]:
+                rows = rows.unionByName(p)
+            rows.withColumn("epoch", F.lit(epoch).cast("bigint")) \
+                .write.mode("append").partitionBy("table_name", "epoch").parquet(self.root)
+        return epoch
+
     def seed(self, items: DataFrame) -> int:
         """Load existing ``table_name, item_key, value`` items as epoch 0 of each table."""
         if self.epochs():

@@ -2,12 +2,14 @@
 
 A flight that loses to another flight of its own micro-batch can never be a
 best leg overall, so each micro-batch is reduced to its best legs (ties kept)
-and those are appended to a legs table under the batch's epoch.  The best
-legs over all history are then the best of that table, which stays small: at
-most the tied minima of each half-day, route and day per batch.  From them
-the itineraries of the start dates a batch touched are rebuilt, so a late
-flight that beats an earlier best leg replaces every trip built on that leg,
-whatever the batch order.
+and merged with the best legs of all earlier batches.  The merged best legs
+are written as the batch's epoch of a snapshot table, and the next batch
+reads only the newest snapshot, so the work per batch is bounded by the
+number of best legs (the tied minima of each half-day, route and day), not
+by the number of batches or flights seen.  From them the itineraries of the
+start dates a batch touched are rebuilt, so a late flight that beats an
+earlier best leg replaces every trip built on that leg, whatever the batch
+order.
 """
 
 import datetime as dt
@@ -24,10 +26,33 @@ from skyledger.streaming.rankings import flight_stream
 from skyledger.streaming.runner import drain, start
 
 
-def _all_best_legs(spark: SparkSession, legs_root: str) -> DataFrame:
-    legs = spark.read.option("basePath", legs_root).parquet(legs_root).drop("epoch")
+def _epoch_dirs(spark: SparkSession, root: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("epoch=") and name[6:].isdigit():
+            found.append(int(name[6:]))
+    return sorted(found)
+
+
+def _snapshot(spark: SparkSession, legs_root: str, epoch: int) -> DataFrame:
     # A replayed epoch appends the same legs twice; a leg is its half plus message id.
-    return I.best_legs(legs.dropDuplicates(["half", "partition", "offset"]))
+    return spark.read.parquet(f"{legs_root}/epoch={epoch}").dropDuplicates(["half", "partition", "offset"])
+
+
+def _merge_best_legs(spark: SparkSession, legs_root: str, batch_best: DataFrame, epoch: int) -> DataFrame:
+    """Best legs of the newest snapshot before ``epoch`` together with the batch's."""
+    earlier = [e for e in _epoch_dirs(spark, legs_root) if e < epoch]
+    if not earlier:
+        return batch_best
+    prev = _snapshot(spark, legs_root, earlier[-1]).select(*batch_best.columns)
+    return I.best_legs(prev.unionByName(batch_best).dropDuplicates(["half", "partition", "offset"])) \
+        .select(*batch_best.columns)
 
 
 def _touched_start_dates(batch_best: DataFrame, gap_days: int) -> DataFrame:
@@ -61,18 +86,13 @@ def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, ch
     def step(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         legs = I.trips_filter_legs(batch, trips, year, gap_days) if trips is not None else I.halves(batch, year)
-        batch_best = I.best_legs(legs).select("half", *I.LEG_COLUMNS)
-        append_epoch(batch_best, legs_root, epoch)
-        batch.unpersist()
-        # Start dates are read back from what was written, so a replay sees the same ones.
-        written = spark.read.parquet(f"{legs_root}/epoch={epoch}") if _exists(spark, f"{legs_root}/epoch={epoch}") \
-            else None
-        dates = _touched_start_dates(written, gap_days) if written is not None \
-            else spark.createDataFrame([], "start_date date")
-        best = _for_start_dates(_all_best_legs(spark, legs_root), dates, gap_days) if written is not None \
-            else None
-        itineraries = I.format_itineraries(I.connect_pairs(best, gap_days)) if best is not None else None
-        on_update(itineraries, dates, epoch)
+        batch_best = I.best_legs(legs).select("half", *I.LEG_COLUMNS).persist()
+        append_epoch(_merge_best_legs(spark, legs_root, batch_best, epoch), legs_root, epoch)
+        dates = _touched_start_dates(batch_best, gap_days).persist()
+        best = _for_start_dates(_snapshot(spark, legs_root, epoch), dates, gap_days)
+        on_update(I.format_itineraries(I.connect_pairs(best, gap_days)), dates, epoch)
+        for df in (dates, batch_best, batch):
+            df.unpersist()
 
     q = start(flights, checkpoint, foreach_batch=step, trigger=trigger)
     drain(q, timeout_s)
@@ -101,10 +121,8 @@ def run_requested_items(spark: SparkSession, messages: DataFrame, trips, store_r
     legs_root = f"{work_root}/best-legs"
 
     def publish(itineraries, dates, epoch: int) -> None:
-        if itineraries is None:
-            return
         # Few trips: rebuild all of them from the best legs kept so far.
-        best = _all_best_legs(spark, legs_root)
+        best = _snapshot(spark, legs_root, epoch)
         every = I.format_itineraries(I.connect_pairs(best))
         store.replace(itinerary_items(every.where(F.col("trip_key").isin(keys))), ITINERARY_TABLE, epoch)
 
@@ -126,8 +144,6 @@ def run_requested_itineraries(spark: SparkSession, messages: DataFrame, requests
 
     def publish(itineraries, dates, epoch: int) -> None:
         append_epoch(dates, f"{out_root}/touched", epoch)
-        if itineraries is None:
-            return
         wanted = I.requested_itineraries(itineraries, keys) \
             .withColumn("start_date", F.to_date(F.substring("sched_depart_1", 7, 10), "dd/MM/yyyy"))
         append_epoch(wanted, f"{out_root}/trips", epoch)
@@ -141,7 +157,6 @@ def read_requested_itineraries(spark: SparkSession, out_root: str) -> DataFrame:
     newest = touched.groupBy("start_date").agg(F.max("epoch").alias("epoch"))
     trips_root = f"{out_root}/trips"
     if not _exists(spark, trips_root):
-        return spark.createDataFrame([], "trip_key string").select(*[F.lit(None).alias(c) for c in I.ITINERARY_COLUMNS]) \
-            .limit(0)
+        return spark.createDataFrame([], I.ITINERARY_DDL)
     trips = spark.read.option("basePath", trips_root).parquet(trips_root)
     return trips.join(newest, ["start_date", "epoch"], "left_semi").select(*I.ITINERARY_COLUMNS).dropDuplicates()
