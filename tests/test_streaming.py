@@ -123,3 +123,47 @@ def test_token_streams_resume_and_equal_batch(spark, tables):
     windows = read_latest_by_key(spark, counts_root, ["window_start", "token"]) \
         .select("window_start", "window_end", "token", "count")
     assert _rows(windows) == _rows(counts)
+
+
+def test_ranking_stream_resumes_without_double_count(spark, tables):
+    msgs = read_table(spark, tables["sf0.001"], "flight_messages")
+    folder = _tmp()
+    msgs.where(F.col("partition") < 6).coalesce(1).write.mode("append").parquet(folder)
+    store_root, ckpt = _tmp(), _tmp()
+    SR.run_ranking_items(spark, read_topic_stream(spark, folder), ROUTE_CARRIER_TABLE, store_root, ckpt)
+    msgs.where(F.col("partition") >= 6).coalesce(1).write.mode("append").parquet(folder)
+    store = SR.run_ranking_items(spark, read_topic_stream(spark, folder), ROUTE_CARRIER_TABLE, store_root, ckpt)
+    got = store.read([ROUTE_CARRIER_TABLE]).select("table_name", "item_key", "value")
+    flights = typed_flights(decode_messages(msgs))
+    assert _rows(got) == _rows(IT.route_carrier_items(R.top_carriers_by_route(flights)))
+
+
+def test_store_flights_exactly_once_across_restart(spark, tables):
+    from skyledger.sources.messages import classify_messages
+    from skyledger.streaming.stores import run_store_flights
+
+    msgs = read_table(spark, tables["odd"], "flight_messages")
+    folder, flights_root, quarantine_root, ckpt = _tmp(), _tmp(), _tmp(), _tmp()
+    msgs.where(F.col("partition") < 4).coalesce(1).write.mode("append").parquet(folder)
+    run_store_flights(spark, read_topic_stream(spark, folder), flights_root, quarantine_root, ckpt)
+    msgs.where(F.col("partition") >= 4).coalesce(1).write.mode("append").parquet(folder)
+    run_store_flights(spark, read_topic_stream(spark, folder), flights_root, quarantine_root, ckpt)
+    stored = spark.read.parquet(flights_root)
+    reasons = classify_messages(msgs)
+    assert stored.count() == reasons.where("reason IS NULL").count()
+    assert stored.select("partition", "offset").distinct().count() == stored.count()
+    quarantined = spark.read.parquet(quarantine_root)
+    assert _rows(quarantined.select("partition", "offset", "reason")) == \
+        _rows(reasons.where("reason IS NOT NULL").select("partition", "offset", "reason"))
+    assert {r[0] for r in stored.select("flight_year").distinct().collect()} >= {2008}
+
+
+def test_payload_archive_stream_equals_batch(spark, tables):
+    records = read_table(spark, tables["sf0.01"], "shard_records")
+    folder = _tmp()
+    split_into_files(records, folder, 3, "sequence_number")
+    store = ST.run_payload_archive(spark, read_shard_streams(spark, [folder], options={"maxFilesPerTrigger": "1"}),
+                                   _tmp(), _tmp())
+    got = store.read(["stream-items"]).select("table_name", "item_key", "value")
+    want = TK.archive_payloads(decode_shard_payloads(records))
+    assert _rows(got) == _rows(want)
