@@ -1,4 +1,4 @@
-"""Running reference SQL in DuckDB and comparing it with a Spark result."""
+"""Running SQL in DuckDB and comparing it with a Spark result."""
 
 import datetime as dt
 import math

@@ -1,4 +1,4 @@
-"""Queries compared with their DuckDB reference SQL."""
+"""Queries compared with DuckDB statements of the same rules."""
 
 import pyarrow as pa
 import pytest
