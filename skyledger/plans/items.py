@@ -42,7 +42,11 @@ def ranking_item_sets(flights: DataFrame) -> dict:
 
 
 def ranking_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items of all three ranking tables from one decode of the topic."""
+    """Items of all three ranking tables (q2.1.0, q2.2.0, q2.3.0) from one pass.
+
+    The flights are decoded once and aggregated once per route and carrier;
+    the per-origin means are rolled up from those sums and counts.
+    """
     sets = ranking_item_sets(flights_from_topic(spark, tables_dir))
     return sets[ORIGIN_CARRIER_TABLE].unionByName(sets[ORIGIN_DEST_TABLE]).unionByName(sets[ROUTE_CARRIER_TABLE])
 

@@ -66,3 +66,10 @@ def test_stale_items_are_the_left_ranking_keys(spark, tables):
     kept = keyed.join(current, ["table_name", "item_key"], "left_semi").count()
     assert kept + stale.count() == keyed.count()
     assert stale.where(~F.col("table_name").isin("q2.1.0", "q2.2.0", "q2.3.0")).count() == 0
+
+
+def test_ranking_items_equal_the_three_item_queries(spark, tables):
+    d = tables["odd"]
+    separate = P.origin_carrier_items(spark, d).unionByName(P.origin_dest_items(spark, d)) \
+        .unionByName(P.route_carrier_items(spark, d))
+    assert _rows(P.ranking_items(spark, d)) == _rows(separate)
