@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.storage import work_root
+
 _LOCAL_BITS = 33
 
 
@@ -13,10 +15,16 @@ def number_rows(df: DataFrame, order: list, name: str = "seq") -> DataFrame:
     its sorted partition comes from ``monotonically_increasing_id`` and each
     partition's start from the sizes of the partitions before it.  Only one row
     per partition is ever gathered, so no task sees more than its own slice.
-    The order must be total (add a unique column as the last key) so that a
-    recomputed partition numbers its rows the same way.
+
+    The sorted rows and their ids are checkpointed to the session's shared
+    checkpoint folder before they are used twice (for the partition sizes and
+    for the numbering), so both uses see one partitioning even if adaptive
+    execution would coalesce two separate sorts differently, and a lost
+    executor does not change any number.  The order should be total (end it
+    with a unique column) so that the numbering is reproducible.
     """
-    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    work_root(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
     ordered = ordered.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)) \
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
