@@ -185,6 +185,55 @@ def itineraries_for_trips(flights: DataFrame, trips, year: int = 2008, gap_days:
     return out.where(F.col("trip_key").isin(keys))
 
 
+def request_legs(requests: DataFrame, gap_days: int = 2) -> DataFrame:
+    """The (half, origin, dest, flight_date) groups that requested trips can use.
+
+    A key is 'X-Y-Z-dd-MM-yyyy'.  The date is the last ten characters and must
+    read back exactly; the rest is split at two of its dashes in every
+    possible way, so a code that itself holds a dash still finds its legs.
+    Keys that cannot be a trip key give no rows.
+    """
+    key = F.col("trip_key")
+    n = F.length(key)
+    day_text = F.substring(key, -10, 10)
+    day = F.when(day_text.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(day_text, "dd-MM-yyyy"))
+    day = F.when(day.isNotNull() & (F.date_format(day, "dd-MM-yyyy") == day_text), day)
+    route = F.expr("substring(trip_key, 1, length(trip_key) - 11)")
+    parts = F.split(route, "-", -1)
+    k = F.size(parts) - 1
+
+    def joined(start, count):
+        return F.array_join(F.slice(parts, start, count), "-")
+
+    splits = F.flatten(F.transform(
+        F.sequence(F.lit(1), k - 1),
+        lambda a: F.transform(F.sequence(a + 1, k), lambda b: F.struct(
+            joined(F.lit(1), a).alias("x"), joined(a + 1, b - a).alias("y"), joined(b + 1, k + 1 - b).alias("z"))),
+    ))
+    valid = (n >= 13) & (F.substring(key, -11, 1) == "-") & day.isNotNull() & (k >= 2)
+    cands = requests.select(F.explode(F.when(valid, splits)).alias("c"), day.alias("day")) \
+        .select("c.x", "c.y", "c.z", "day")
+    first = cands.select(F.lit("first").alias("half"), F.col("x").alias("origin"), F.col("y").alias("dest"),
+                         F.col("day").alias("flight_date"))
+    second = cands.select(F.lit("second").alias("half"), F.col("y").alias("origin"), F.col("z").alias("dest"),
+                          F.date_add(F.col("day"), gap_days).alias("flight_date"))
+    return first.unionByName(second).distinct()
+
+
+def itineraries_for_requests(flights: DataFrame, requests: DataFrame, year: int = 2008, gap_days: int = 2,
+                             cutoff: int = NOON) -> DataFrame:
+    """Best itineraries of the requested trip keys, ranking only the legs they can use.
+
+    The legs are first cut to the requested (half, route, day) groups; those
+    are the keys the best legs are chosen by, so the best legs of the kept
+    groups are unchanged.  The exact key match comes last.
+    """
+    legs = halves(flights, year, cutoff).join(request_legs(requests, gap_days),
+                                              ["half", "origin", "dest", "flight_date"], "left_semi")
+    out = format_itineraries(connect_pairs(best_legs(legs), gap_days))
+    return requested_itineraries(out, requests)
+
+
 def requested_itineraries(itineraries: DataFrame, requests: DataFrame) -> DataFrame:
     """Itineraries whose trip key equals a requested key exactly; each once."""
     keys = requests.select("trip_key").distinct()

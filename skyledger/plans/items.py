@@ -90,7 +90,7 @@ def publish_all_rankings(spark: SparkSession, tables_dir: str, store_root: str |
     store.seed(IT.existing_items(read_table(spark, tables_dir, "keyed_items")))
     # Decoded once and kept (spilling to disk) for the rankings and both leg halves.
     flights = flights_from_topic(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    trips = I.requested_itineraries(I.best_itineraries(flights), read_table(spark, tables_dir, "trip_requests"))
+    trips = I.itineraries_for_requests(flights, read_table(spark, tables_dir, "trip_requests"))
     store.apply(replace=ranking_item_sets(flights),
                 put={ITINERARY_TABLE: IT.itinerary_items(trips), STREAM_ITEMS_TABLE: new_stream_items(spark, tables_dir)})
     flights.unpersist()

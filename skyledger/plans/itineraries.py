@@ -42,9 +42,12 @@ def best_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def requested_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best itineraries of the trips users requested, matched exactly on the trip key."""
-    itineraries = I.best_itineraries(flights_from_topic(spark, tables_dir))
-    return I.requested_itineraries(itineraries, read_table(spark, tables_dir, "trip_requests"))
+    """Best itineraries of the trips users requested, matched exactly on the trip key.
+
+    Only the legs a requested key can use are ranked and connected.
+    """
+    return I.itineraries_for_requests(flights_from_topic(spark, tables_dir),
+                                      read_table(spark, tables_dir, "trip_requests"))
 
 
 def find_trip(spark: SparkSession, tables_dir: str, x: str = "BOS", y: str = "ATL", z: str = "LAX",

@@ -73,12 +73,13 @@ def _for_start_dates(best: DataFrame, dates: DataFrame, gap_days: int) -> DataFr
 
 def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, checkpoint: str,
                     on_update, trips=None, year: int = 2008, gap_days: int = 2,
-                    trigger: dict | None = None, timeout_s=None) -> None:
+                    trigger: dict | None = None, timeout_s=None, allowed_legs: DataFrame | None = None) -> None:
     """Maintain the best legs of all history; call ``on_update(itineraries, start_dates, epoch)``.
 
     ``itineraries`` are the best itineraries of the start dates the batch
     touched, ``start_dates`` those dates.  ``trips`` (a list of (x, y, z, day))
-    keeps only legs that can serve those trips.
+    or ``allowed_legs`` (rows of half, origin, dest, flight_date) keeps only
+    legs that can serve the wanted trips, which also keeps the snapshot small.
     """
     flights = flight_stream(messages)
     legs_root = f"{work_root}/best-legs"
@@ -86,6 +87,8 @@ def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, ch
     def step(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         legs = I.trips_filter_legs(batch, trips, year, gap_days) if trips is not None else I.halves(batch, year)
+        if allowed_legs is not None:
+            legs = legs.join(allowed_legs, ["half", "origin", "dest", "flight_date"], "left_semi")
         batch_best = I.best_legs(legs).select("half", *I.LEG_COLUMNS).persist()
         append_epoch(_merge_best_legs(spark, legs_root, batch_best, epoch), legs_root, epoch)
         dates = _touched_start_dates(batch_best, gap_days).persist()
@@ -148,7 +151,8 @@ def run_requested_itineraries(spark: SparkSession, messages: DataFrame, requests
             .withColumn("start_date", F.to_date(F.substring("sched_depart_1", 7, 10), "dd/MM/yyyy"))
         append_epoch(wanted, f"{out_root}/trips", epoch)
 
-    run_itineraries(spark, messages, work_root, checkpoint, publish, trigger=trigger, timeout_s=timeout_s)
+    run_itineraries(spark, messages, work_root, checkpoint, publish, trigger=trigger, timeout_s=timeout_s,
+                    allowed_legs=I.request_legs(requests))
 
 
 def read_requested_itineraries(spark: SparkSession, out_root: str) -> DataFrame:

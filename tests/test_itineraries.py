@@ -80,3 +80,29 @@ def test_items_rendering(spark):
     items = {r["item_key"]: r["value"] for r in IT.origin_dest_items(ranking).collect()}
     assert items == {"A-B-C": "-7.0", "None-X": "None", "LGA-BOS": "27.263157894736842"}
     assert IT.origin_dest_items(ranking.where("rank = 2")).collect()[0]["value"] == "0.00015"
+
+
+def test_request_legs_split_every_way(spark):
+    # Made-up request keys: plain, a code holding a dash, an impossible date,
+    # a key in year-first order and empty airport codes.
+    keys = spark.createDataFrame([("BOS-ATL-LAX-03-04-2008",), ("X-Y-Z-W-01-01-2008",), ("A-B-C-30-02-2008",),
+                                  ("BOS-ATL-LAX-2008-04-03",), ("---01-02-2008",)], "trip_key string")
+    got = {(r["half"], r["origin"], r["dest"], r["flight_date"].isoformat()) for r in I.request_legs(keys).collect()}
+    assert got == {
+        ("first", "BOS", "ATL", "2008-04-03"), ("second", "ATL", "LAX", "2008-04-05"),
+        ("first", "X", "Y", "2008-01-01"), ("second", "Y", "Z-W", "2008-01-03"),
+        ("first", "X", "Y-Z", "2008-01-01"), ("second", "Y-Z", "W", "2008-01-03"),
+        ("first", "X-Y", "Z", "2008-01-01"), ("second", "Z", "W", "2008-01-03"),
+        ("first", "", "", "2008-02-01"), ("second", "", "", "2008-02-03"),
+    }
+
+
+def test_requests_pushdown_equals_filtering_all_itineraries(spark, tables):
+    from skyledger.plans.inputs import flights_from_topic
+    from skyledger.sources.tables import read_table
+    for scale in ("sf0.01", "odd"):
+        flights = flights_from_topic(spark, tables[scale])
+        requests = read_table(spark, tables[scale], "trip_requests")
+        pushed = I.itineraries_for_requests(flights, requests).collect()
+        full = I.requested_itineraries(I.best_itineraries(flights), requests).collect()
+        assert sorted(map(tuple, pushed)) == sorted(map(tuple, full)) and pushed
