@@ -10,6 +10,12 @@ of an older window.
 Writes only ever append.  A replayed epoch (a micro-batch run again after a
 failure) appends the same rows again, which resolves to the same items, so
 the store is safe to replay without removing anything.
+
+Every ``compact_every`` epochs a table is compacted: its resolved items are
+appended to that epoch and a ``_compacted_<n>`` marker is written, after
+which readers skip the epochs before it.  Reads therefore stay bounded by
+the table's size plus the epochs since the last compaction, however long a
+stream runs.
 """
 
 import re
@@ -33,9 +39,10 @@ STORE_SCHEMA = T.StructType(ROW_SCHEMA.fields + [
 class KeyedStore:
     """Keyed tables under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
 
     # -- folder listing (metadata only) ------------------------------------------
     def _fs(self):
@@ -61,6 +68,16 @@ class KeyedStore:
                     found.add(int(m.group(1)))
         return sorted(found)
 
+    def compacted_at(self, table: str, before: int | None = None) -> int:
+        """Epoch of the table's newest compaction (before ``before``), 0 if none."""
+        path, fs = self._fs()
+        tdir = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, f"table_name={table}")
+        if not fs.exists(tdir):
+            return 0
+        marks = [int(m.group(1)) for st in fs.listStatus(tdir)
+                 if (m := re.fullmatch(r"_compacted_(\d+)", st.getPath().getName()))]
+        return max((e for e in marks if before is None or e < before), default=0)
+
     def next_epoch(self) -> int:
         e = self.epochs()
         return (e[-1] + 1) if e else 0
@@ -79,14 +96,38 @@ class KeyedStore:
             "table_name", "item_key", F.col("w.value").alias("value"), F.col("w.version").alias("version"))
 
     def read(self, tables=None, before_epoch: int | None = None) -> DataFrame:
-        """Current items: ``table_name, item_key, value, version``."""
+        """Current items: ``table_name, item_key, value, version``.
+
+        Epochs before a table's last compaction are pruned from the scan.
+        """
         raw = self._raw()
-        if tables is not None:
-            raw = raw.where(F.col("table_name").isin(list(tables)))
+        names = list(tables) if tables is not None else self.tables()
+        keep = F.lit(False)
+        for t in names:
+            base = self.compacted_at(t, before_epoch)
+            keep = keep | ((F.col("table_name") == t) & (F.col("epoch") >= base))
+        raw = raw.where(keep)
         if before_epoch is not None:
             raw = raw.where(F.col("epoch") < before_epoch)
         return self._resolve(raw)
 
+    def tables(self) -> list[str]:
+        return [p.getName()[len("table_name="):] for p in self._table_dirs()[1]]
+
+    def _maybe_compact(self, tables, epoch: int) -> None:
+        if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+            for t in tables:
+                self.compact(t, epoch)
+
+    def compact(self, table: str, epoch: int) -> None:
+        """Append the table's resolved items to ``epoch`` and mark it as a base."""
+        current = self.read([table], before_epoch=epoch + 1)
+        rows = current.select("item_key", "value", F.lit("put").alias("op"), "version")
+        self._append(rows, table, epoch)
+        path, fs = self._fs()
+        jvm = self.spark.sparkContext._jvm
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(path, f"table_name={table}/_compacted_{epoch}"))
+
     # -- writing -------------------------------------------------------------------
     @staticmethod
     def _rows(items: DataFrame, op: str) -> DataFrame:
@@ -104,6 +145,7 @@ class KeyedStore:
         """Upsert ``item_key, value[, version]`` rows; give one row per key."""
         epoch = self.next_epoch() if epoch is None else epoch
         self._append(self._rows(items, "put"), table, epoch)
+        self._maybe_compact([table], epoch)
         return epoch
 
     def delete(self, keys: DataFrame, table: str, epoch: int | None = None) -> int:
@@ -123,6 +165,7 @@ class KeyedStore:
         gone = current.join(items.select("item_key"), "item_key", "left_anti")
         rows = self._rows(items, "put").unionByName(self._rows(gone, "delete"))
         self._append(rows, table, epoch)
+        self._maybe_compact([table], epoch)
         return epoch
 
     def apply(self, replace: dict | None = None, put: dict | None = None, epoch: int | None = None) -> int:
@@ -146,6 +189,7 @@ class KeyedStore:
                 rows = rows.unionByName(p)
             rows.withColumn("epoch", F.lit(epoch).cast("bigint")) \
                 .write.mode("append").partitionBy("table_name", "epoch").parquet(self.root)
+        self._maybe_compact(list(replace or {}) + list(put or {}), epoch)
         return epoch
 
     def seed(self, items: DataFrame) -> int:

@@ -73,3 +73,18 @@ def test_ranking_items_equal_the_three_item_queries(spark, tables):
     separate = P.origin_carrier_items(spark, d).unionByName(P.origin_dest_items(spark, d)) \
         .unionByName(P.route_carrier_items(spark, d))
     assert _rows(P.ranking_items(spark, d)) == _rows(separate)
+
+
+def test_keyed_store_compaction_keeps_contents(spark):
+    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"), compact_every=2)
+    expected = {}
+    for epoch in range(6):
+        rows = [(f"k{(epoch + i) % 5}", f"v{epoch}-{i}") for i in range(3)]
+        store.replace(spark.createDataFrame(rows, "item_key string, value string"), "t", epoch=epoch)
+        expected = dict(rows)
+        got = {r["item_key"]: r["value"] for r in store.read(["t"]).collect()}
+        assert got == expected, epoch
+    assert store.compacted_at("t") == 4
+    # Reading as of an earlier epoch still works across a compaction.
+    at3 = {r["item_key"]: r["value"] for r in store.read(["t"], before_epoch=4).collect()}
+    assert at3 == {f"k{(3 + i) % 5}": f"v3-{i}" for i in range(3)}
