@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from skyledger.operators import items as IT
 from skyledger.operators import itineraries as I

@@ -10,7 +10,7 @@ from skyledger.operators import itineraries as I
 from skyledger.operators import rankings as R
 from skyledger.operators import tokens as TK
 from skyledger.operators.flights import typed_flights
-from skyledger.schema import CSV_FIELDS, ROUTE_CARRIER_TABLE, WATCHED_TRIPS
+from skyledger.schema import CSV_FIELDS, ROUTE_CARRIER_TABLE
 from skyledger.sinks.epochs import read_latest_by_key
 from skyledger.sources.messages import decode_messages, message_value
 from skyledger.sources.shards import decode_shard_payloads
