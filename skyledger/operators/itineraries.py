@@ -9,7 +9,7 @@ independently.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import depart_text, minute_of_day
@@ -63,16 +63,30 @@ def min_delay(legs: DataFrame) -> DataFrame:
         .agg(F.min("arr_delay").alias("min_arr_delay"))
 
 
+GROUP_KEYS = ["half", "origin", "dest", "flight_date"]
+
+
 def best_legs(legs: DataFrame) -> DataFrame:
     """Legs tying for the lowest arrival delay of their half, route and day.
 
-    ``rank() == 1`` keeps every tie.  Spark plans it as a window group limit
-    that already drops losing rows before the shuffle, so even a route-day
-    holding a large share of the rows reaches the final window small.
+    The minimum per group is an aggregate, combined map-side, so a route-day
+    holding a large share of the rows costs one row per task before the
+    shuffle.  The legs are then kept by a semi-join on the group and the
+    minimum.  Every tie survives, copies included.  The minima are one row
+    per group, so Spark broadcasts them when their measured size allows,
+    and otherwise its skew join splits a hot group over several tasks.  A
+    window would instead gather a route-day whose flights all tie into
+    one task.
     """
     usable = legs.where(F.col("origin").isNotNull() & F.col("dest").isNotNull() & F.col("arr_delay").isNotNull())
-    w = Window.partitionBy("half", "origin", "dest", "flight_date").orderBy(F.col("arr_delay"))
-    return usable.withColumn("_r", F.rank().over(w)).where(F.col("_r") == 1).drop("_r")
+    # One shuffle keyed by message id (never skewed) feeds both the minima and
+    # the semi-join, so Spark reuses it and the messages are decoded once.  The
+    # generator after it keeps the optimiser from moving the semi-join below
+    # the shuffle, which would split the two uses apart again.
+    shuffled = usable.repartition("partition", "offset")
+    spread = shuffled.select(F.inline(F.array(F.struct(*shuffled.columns))))
+    minima = spread.groupBy(*GROUP_KEYS).agg(F.min("arr_delay").alias("arr_delay"))
+    return spread.join(minima, GROUP_KEYS + ["arr_delay"], "left_semi")
 
 
 def _side(best: DataFrame, n: int) -> DataFrame:

@@ -29,12 +29,17 @@ def test_topic_scan_reads_only_needed_columns(spark, tables):
 
 def test_itinerary_join_is_keyed_on_hub_and_date(spark, tables):
     flights = flights_from_topic(spark, tables["sf0.001"])
-    plan = plan_of(I.best_itineraries(flights))
+    df = I.best_itineraries(flights)
+    plan = plan_of(df)
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
     join = [line for line in plan.split("\n") if "HashJoin" in line or "SortMergeJoin" in line][0]
     assert "date_add" in join and "dest_1" in join
-    assert "WindowGroupLimit" in plan
+    # Minima are aggregated map-side; no window gathers a route-day into one task.
+    assert "partial_min" in plan and "Window" not in plan
     assert "EvalPython" not in plan
+    df.collect()
+    final = plan_of(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet") == 1 and "ReusedExchange" in final
 
 
 def test_token_and_hash_work_has_no_python(spark, tables):
