@@ -15,6 +15,23 @@ def append_epoch(rows: DataFrame, root: str, epoch: int) -> None:
     rows.write.mode("append").parquet(f"{root.rstrip('/')}/epoch={epoch}")
 
 
+def write_epoch_once(rows: DataFrame, root: str, epoch: int) -> bool:
+    """Write an epoch unless a committed write of it exists; True if written.
+
+    A write either commits (leaving ``_SUCCESS``) or leaves nothing behind,
+    so skipping a committed epoch makes a replayed micro-batch publish
+    nothing twice, without removing any file.
+    """
+    spark = rows.sparkSession
+    target = f"{root.rstrip('/')}/epoch={epoch}"
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
+    if marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker):
+        return False
+    rows.write.mode("append").parquet(target)
+    return True
+
+
 def _read(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(root)
 

@@ -1,9 +1,10 @@
 """Flight CSV lines: naming the fields and quarantining bad lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schema import CSV_FIELDS
+from skyledger.storage import work_root
 
 
 def split_csv_lines(lines: DataFrame) -> DataFrame:
@@ -55,16 +56,39 @@ def accepted_csv_fields(lines: DataFrame) -> DataFrame:
         .drop("reason", "line")
 
 
+def number_file_lines(raw: DataFrame) -> DataFrame:
+    """Give each line of a text read its 1-based number within its file.
+
+    ``raw`` holds the rows of a line-by-line text read (``value``) with the
+    reader's ``_metadata``.  Files are split into blocks that different
+    tasks read in parallel, and a block's lines arrive in file order.  Each
+    line's place inside its block comes from ``monotonically_increasing_id``,
+    and a block's first line number from the line counts of the blocks before
+    it in the same file: one row per block, never one task per file.  The
+    rows and their ids are checkpointed to the shared checkpoint folder
+    first, so both uses see the same ids.
+    """
+    work_root(raw.sparkSession)
+    rows = raw.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.col("value").alias("line"),
+    ).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    blocks = rows.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = rows.join(starts, ["file_name", "_block"])
+    return numbered.select(
+        F.lit(None).cast("bigint").alias("line_id"), "file_name",
+        (F.col("_start") + F.col("_mid") - F.col("_first") + 1).cast("int").alias("line_no"), "line")
+
+
 def read_csv_files(spark, path: str) -> DataFrame:
-    """Lines of CSV files as ``file_name, line_no, line`` (batch).
+    """Lines of CSV files as ``line_id (null), file_name, line_no, line`` (batch).
 
-    Files are read whole so each line keeps its 1-based number; a final
-    newline ends the last line rather than starting an empty one.  Use
-    ``split_csv_lines`` or ``accepted_csv_fields`` on the result.
+    Lines end at ``\n`` only, so a carriage return stays on its line for the
+    CSV rules to strip; a final newline ends the last line.  Large files are
+    read in parallel blocks; see ``number_file_lines``.
     """
-    files = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(path)
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    lines = files.select(F.col("_metadata.file_path").alias("file_name"), F.posexplode(pieces).alias("pos", "line"))
-    return lines.select(F.lit(None).cast("bigint").alias("line_id"), "file_name",
-                        (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    raw = spark.read.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true").load(path)
+    return number_file_lines(raw.select("value", "_metadata"))

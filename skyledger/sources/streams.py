@@ -40,16 +40,12 @@ def read_shard_streams(spark: SparkSession, sources: list[str], fmt: str = "parq
 
 
 def read_csv_file_stream(spark: SparkSession, folder: str, options: dict | None = None) -> DataFrame:
-    """New CSV files of a folder as lines: ``file_name, line_no, line``.
+    """New CSV files of a folder as a stream of raw lines with the reader's metadata.
 
-    Each file is read whole so that its lines keep their 1-based numbers; the
-    file is split into lines inside the task that read it.  A final newline
-    ends the last line rather than starting an empty one.
+    Lines end at ``\n`` only.  Line numbers need a per-batch step (Spark has
+    no row ids on streams), so number each micro-batch with
+    ``csv_lines.number_file_lines``; a file always lands in one micro-batch.
     """
-    files = spark.readStream.format("text").option("wholetext", "true") \
+    lines = spark.readStream.format("text").option("lineSep", "\n") \
         .option("recursiveFileLookup", "true").options(**(options or {})).load(folder)
-    body = F.regexp_replace(F.col("value"), "\n\\z", "")
-    pieces = F.when(F.col("value") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    lines = files.select(F.col("_metadata.file_path").alias("file_name"),
-                         F.posexplode(pieces).alias("pos", "line"))
-    return lines.select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    return lines.select("value", "_metadata")

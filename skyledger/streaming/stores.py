@@ -1,15 +1,17 @@
 """Streams written to tables: typed flights from the topic, messages from CSV files.
 
-Both use Spark's file sink, whose commit log makes every micro-batch land
-exactly once, so a restart from the checkpoint neither repeats nor skips a
-row.  Accepted and rejected records go to separate tables, each with its own
-query and checkpoint.
+Typed flights use Spark's file sink, whose commit log makes every
+micro-batch land exactly once; accepted and rejected messages go to separate
+tables, each with its own query and checkpoint.  The CSV producer numbers
+lines per micro-batch in ``foreachBatch`` and writes each epoch at most once.
+Either way a restart from the checkpoint neither repeats nor skips a row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.flights import typed_flights
+from skyledger.sinks.epochs import write_epoch_once
 from skyledger.sources import csv_lines
 from skyledger.sources.messages import classify_messages, message_value
 from skyledger.streaming.runner import drain, start
@@ -33,15 +35,21 @@ def run_ingest_csv(spark: SparkSession, lines: DataFrame, topic_root: str, quara
                    checkpoint_root: str, trigger: dict | None = None, timeout_s=None) -> None:
     """Publish each accepted line of new CSV files once as an unkeyed JSON message.
 
-    ``lines`` is a stream of ``file_name, line_no, line``.  Rejected lines go
-    to quarantine with their reason.
+    ``lines`` is the raw line stream of ``sources.streams.read_csv_file_stream``.
+    Each micro-batch numbers its lines, then writes its messages and its
+    rejected lines (with their reason) as one epoch of the topic and of the
+    quarantine folder.  A committed epoch is never written again, so a
+    restart neither repeats nor skips a file.
     """
-    fields = csv_lines.with_reject_reason(csv_lines.split_csv_lines(
-        lines.withColumn("line_id", F.lit(None).cast("bigint"))))
-    msgs = fields.where(F.col("reason").isNull()).select(
-        "file_name", "line_no", F.lit(None).cast("binary").alias("key"), message_value(fields).alias("value"))
-    rejects = fields.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    q1 = start(msgs, f"{checkpoint_root}/topic", fmt="parquet", path=topic_root, trigger=trigger)
-    q2 = start(rejects, f"{checkpoint_root}/quarantine", fmt="parquet", path=quarantine_root, trigger=trigger)
-    drain(q1, timeout_s)
-    drain(q2, timeout_s)
+    def publish(batch: DataFrame, epoch: int) -> None:
+        numbered = csv_lines.number_file_lines(batch)
+        fields = csv_lines.with_reject_reason(csv_lines.split_csv_lines(numbered)).persist()
+        msgs = fields.where(F.col("reason").isNull()).select(
+            "file_name", "line_no", F.lit(None).cast("binary").alias("key"), message_value(fields).alias("value"))
+        rejects = fields.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+        write_epoch_once(rejects, quarantine_root, epoch)
+        write_epoch_once(msgs, topic_root, epoch)
+        fields.unpersist()
+
+    q = start(lines, f"{checkpoint_root}/csv", foreach_batch=publish, trigger=trigger)
+    drain(q, timeout_s)

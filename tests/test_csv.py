@@ -82,3 +82,18 @@ def test_read_csv_files_numbers_lines(spark, tmp_path):
     assert {r["ArrDelay"] for r in fields} == {"-7.00"}
     reasons = sorted(r["reason"] for r in C.csv_rejects(lines).collect())
     assert reasons == ["blank", "header", "short"]
+
+
+def test_line_numbers_across_many_file_blocks(spark, tmp_path):
+    # Made-up file large enough to be read as many parallel blocks.
+    lines = [f"{i},row {i}" + ("\r" if i % 7 == 0 else "") for i in range(1, 30001)]
+    lines[500] = ""
+    with open(tmp_path / "big.csv", "w", newline="") as f:
+        f.write("\n".join(lines) + "\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = {r["line_no"]: r["line"] for r in C.read_csv_files(spark, str(tmp_path)).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == {i: line for i, line in enumerate(lines, start=1)}
