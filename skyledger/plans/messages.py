@@ -28,10 +28,15 @@ def flight_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_messages(lines: DataFrame) -> DataFrame:
-    """Accepted lines as JSON message text, numbered by file name then line number."""
+    """Accepted lines as JSON message text, numbered by file name then line number.
+
+    The number of messages is observed as ``messages_sent`` whenever the
+    result is written, so every run reports how many it sent.
+    """
     fields = csv_lines.accepted_csv_fields(lines)
     msgs = fields.select("line_id", "file_name", "line_no", messages.message_value(fields).alias("value"))
-    return number_rows(msgs, ["file_name", "line_no", "line_id"], "seq").select("line_id", "seq", "value")
+    numbered = number_rows(msgs, ["file_name", "line_no", "line_id"], "seq").select("line_id", "seq", "value")
+    return numbered.observe("messages_sent", F.count(F.lit(1)).alias("sent"))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +80,7 @@ def ingest_flight_csv(spark: SparkSession, tables_dir: str, topic_dir: str | Non
     topic_dir = topic_dir or fresh_dir(spark, "flight-topic")
     quarantine_dir = quarantine_dir or fresh_dir(spark, "flight-csv-quarantine")
     csv_lines.csv_rejects(lines).write.mode("append").parquet(quarantine_dir)
-    sent = Observation("messages_sent")
+    sent = Observation("messages_published")
     msgs = encoded_messages(lines).observe(sent, F.count(F.lit(1)).alias("sent"))
     publish_messages(msgs, topic_dir)
     total = sent.get["sent"]
