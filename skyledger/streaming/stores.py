@@ -7,7 +7,9 @@ lines per micro-batch in ``foreachBatch`` and writes each epoch at most once.
 Either way a restart from the checkpoint neither repeats nor skips a row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.flights import typed_flights
@@ -16,6 +18,19 @@ from skyledger.sources import csv_lines
 from skyledger.sources.messages import classify_messages, message_value
 from skyledger.streaming.runner import drain, start
 
+log = logging.getLogger(__name__)
+PROGRESS_EVERY = 10_000
+
+
+def _published_so_far(spark: SparkSession, topic_root: str) -> int:
+    """Messages already in the topic folder (a restart continues the count)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(topic_root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path) or not any(st.getPath().getName().startswith("epoch=") for st in fs.listStatus(path)):
+        return 0
+    return spark.read.parquet(topic_root).count()
+
 
 def run_store_flights(spark: SparkSession, messages: DataFrame, flights_root: str, quarantine_root: str,
                       checkpoint_root: str, trigger: dict | None = None, timeout_s=None) -> None:
@@ -41,14 +56,21 @@ def run_ingest_csv(spark: SparkSession, lines: DataFrame, topic_root: str, quara
     quarantine folder.  A committed epoch is never written again, so a
     restart neither repeats nor skips a file.
     """
+    sent = {"total": _published_so_far(spark, topic_root)}
+
     def publish(batch: DataFrame, epoch: int) -> None:
         numbered = csv_lines.number_file_lines(batch)
         fields = csv_lines.with_reject_reason(csv_lines.split_csv_lines(numbered)).persist()
+        counted = Observation(f"csv_messages_{epoch}")
         msgs = fields.where(F.col("reason").isNull()).select(
-            "file_name", "line_no", F.lit(None).cast("binary").alias("key"), message_value(fields).alias("value"))
+            "file_name", "line_no", F.lit(None).cast("binary").alias("key"), message_value(fields).alias("value")) \
+            .observe(counted, F.count(F.lit(1)).alias("n"))
         rejects = fields.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
         write_epoch_once(rejects, quarantine_root, epoch)
-        write_epoch_once(msgs, topic_root, epoch)
+        if write_epoch_once(msgs, topic_root, epoch):
+            before, sent["total"] = sent["total"], sent["total"] + counted.get["n"]
+            for n in range((before // PROGRESS_EVERY + 1) * PROGRESS_EVERY, sent["total"] + 1, PROGRESS_EVERY):
+                log.info("sent %d messages", n)
         fields.unpersist()
 
     q = start(lines, f"{checkpoint_root}/csv", foreach_batch=publish, trigger=trigger)
