@@ -15,6 +15,7 @@ from skyledger.operators.itineraries import ITINERARY_COLUMNS
 from skyledger.schema import (ITINERARY_TABLE, ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, ROUTE_CARRIER_TABLE,
                               TYPED_FLIGHT_COLUMNS, WATCHED_ORIGINS, WATCHED_ROUTES, WATCHED_TRIPS)
 from skyledger.sinks.epochs import read_latest_by_key
+from skyledger.sources.shards import union_shards
 from skyledger.sources.streams import read_shard_streams, read_topic_stream
 from skyledger.sources.tables import read_table
 from skyledger.storage import fresh_dir
@@ -32,7 +33,19 @@ def topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = N
 
 
 def shard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_shard_streams(spark, [tables_dir], options={"pathGlobFilter": "shard_records.parquet"})
+    """Every shard read as its own stream, then unioned, as one reader per shard.
+
+    The stored table holds all shards, so each shard's stream is the file
+    stream of that table kept to one shard id; the shard ids (one row per
+    shard) are listed first.
+    """
+    opts = {"pathGlobFilter": "shard_records.parquet"}
+    shards = [r[0] for r in read_table(spark, tables_dir, "shard_records").select("shard_id").distinct()
+              .orderBy("shard_id").collect()]
+    if not shards:
+        return read_shard_streams(spark, [tables_dir], options=opts)
+    streams = [read_shard_streams(spark, [tables_dir], options=opts).where(F.col("shard_id") == s) for s in shards]
+    return union_shards(streams)
 
 
 def _items(store, table: str) -> DataFrame:
