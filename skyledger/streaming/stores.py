@@ -47,14 +47,17 @@ def run_store_flights(spark: SparkSession, messages: DataFrame, flights_root: st
 
 
 def run_ingest_csv(spark: SparkSession, lines: DataFrame, topic_root: str, quarantine_root: str,
-                   checkpoint_root: str, trigger: dict | None = None, timeout_s=None) -> None:
+                   checkpoint_root: str, trigger: dict | None = None, timeout_s=None, publish_to=None) -> None:
     """Publish each accepted line of new CSV files once as an unkeyed JSON message.
 
     ``lines`` is the raw line stream of ``sources.streams.read_csv_file_stream``.
     Each micro-batch numbers its lines, then writes its messages and its
     rejected lines (with their reason) as one epoch of the topic and of the
     quarantine folder.  A committed epoch is never written again, so a
-    restart neither repeats nor skips a file.
+    restart neither repeats nor skips a file.  ``publish_to(messages, epoch)``
+    sends the messages elsewhere instead, e.g. to a Kafka topic with
+    ``sinks.topic.publish_messages(..., fmt="kafka", ...)``; such a broker
+    sink is at-least-once.
     """
     sent = {"total": _published_so_far(spark, topic_root)}
 
@@ -67,7 +70,9 @@ def run_ingest_csv(spark: SparkSession, lines: DataFrame, topic_root: str, quara
             .observe(counted, F.count(F.lit(1)).alias("n"))
         rejects = fields.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
         write_epoch_once(rejects, quarantine_root, epoch)
-        if write_epoch_once(msgs, topic_root, epoch):
+        if publish_to is not None:
+            publish_to(msgs.select("key", "value"), epoch)
+        elif write_epoch_once(msgs, topic_root, epoch):
             before, sent["total"] = sent["total"], sent["total"] + counted.get["n"]
             for n in range((before // PROGRESS_EVERY + 1) * PROGRESS_EVERY, sent["total"] + 1, PROGRESS_EVERY):
                 log.info("sent %d messages", n)
