@@ -24,10 +24,18 @@ def start(writer_df: DataFrame, checkpoint: str, *, output_mode: str = "append",
 
 
 def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Wait for a query that drains its backlog (available-now trigger) to stop."""
+    """Wait for a query to stop.
+
+    An available-now query stops by itself once the backlog is processed.
+    A processing-time query runs until it is stopped: with ``timeout_s`` it is
+    stopped after that many seconds (letting the running batch finish),
+    without it this waits until someone stops it.
+    """
     if timeout_s is None:
         query.awaitTermination()
-    else:
-        query.awaitTermination(timeout_s)
+    elif not query.awaitTermination(timeout_s):
+        if query.lastProgress is None or query.status.get("isDataAvailable"):
+            query.processAllAvailable()
+        query.stop()
     if query.exception() is not None:
         raise query.exception()

@@ -167,3 +167,15 @@ def test_payload_archive_stream_equals_batch(spark, tables):
     got = store.read(["stream-items"]).select("table_name", "item_key", "value")
     want = TK.archive_payloads(decode_shard_payloads(records))
     assert _rows(got) == _rows(want)
+
+
+def test_token_items_on_a_processing_time_trigger(spark, tables):
+    records = read_table(spark, tables["sf0.001"], "shard_records")
+    folder = _tmp()
+    records.coalesce(1).write.mode("append").parquet(folder)
+    store = ST.run_token_items(spark, read_shard_streams(spark, [folder]), _tmp(), _tmp(),
+                               trigger={"processingTime": "2 seconds"}, timeout_s=8)
+    counts = TK.token_counts(TK.split_tokens(decode_shard_payloads(records)))
+    got = ST.read_token_items(store).select("table_name", "id", "payload", "window_start")
+    assert _rows(got) == _rows(TK.token_items(counts))
+    assert not any(q.isActive for q in spark.streams.active)
