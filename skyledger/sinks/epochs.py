@@ -36,11 +36,25 @@ def _read(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.option("basePath", root).parquet(root)
 
 
+def epoch_numbers(spark: SparkSession, root: str) -> list[int]:
+    """Epochs written under ``root`` (folder listing only)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for st in fs.listStatus(path):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("epoch=") and name[6:].isdigit():
+            found.append(int(name[6:]))
+    return sorted(found)
+
+
 def read_last_epoch(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the newest epoch, without the epoch column and without replay copies."""
-    rows = _read(spark, root)
-    last = rows.agg(F.max("epoch").alias("epoch"))
-    return rows.join(last, "epoch").drop("epoch").dropDuplicates()
+    """Rows of the newest epoch, without replay copies; only that epoch is read."""
+    last = epoch_numbers(spark, root)[-1]
+    return spark.read.parquet(f"{root.rstrip('/')}/epoch={last}").dropDuplicates()
 
 
 def read_latest_by_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:

@@ -20,26 +20,12 @@ from pyspark.sql import functions as F
 from skyledger.operators import itineraries as I
 from skyledger.operators.items import itinerary_items
 from skyledger.schema import ITINERARY_TABLE
-from skyledger.sinks.epochs import append_epoch
+from skyledger.sinks.epochs import append_epoch, epoch_numbers
 from skyledger.sinks.keyed_store import KeyedStore
 from skyledger.streaming.rankings import flight_stream
 from skyledger.streaming.runner import drain, start
 
 
-def _epoch_dirs(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("epoch=") and name[6:].isdigit():
-            found.append(int(name[6:]))
-    return sorted(found)
-
-
 def _snapshot(spark: SparkSession, legs_root: str, epoch: int) -> DataFrame:
     # A replayed epoch appends the same legs twice; a leg is its half plus message id.
     return spark.read.parquet(f"{legs_root}/epoch={epoch}").dropDuplicates(["half", "partition", "offset"])
@@ -47,7 +33,7 @@ def _snapshot(spark: SparkSession, legs_root: str, epoch: int) -> DataFrame:
 
 def _merge_best_legs(spark: SparkSession, legs_root: str, batch_best: DataFrame, epoch: int) -> DataFrame:
     """Best legs of the newest snapshot before ``epoch`` together with the batch's."""
-    earlier = [e for e in _epoch_dirs(spark, legs_root) if e < epoch]
+    earlier = [e for e in epoch_numbers(spark, legs_root) if e < epoch]
     if not earlier:
         return batch_best
     prev = _snapshot(spark, legs_root, earlier[-1]).select(*batch_best.columns)
