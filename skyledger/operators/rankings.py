@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.operators.sequence import number_rows
+
 
 def mean_delay(flights: DataFrame, keys: list[str], measure: str, name: str = "avg_delay") -> DataFrame:
     """Mean of the non-null ``measure`` per group; null for a group with none.
@@ -24,20 +26,18 @@ def rank_within(agg: DataFrame, group: list[str], tie_keys: list[str], k: int |
 
     Ties on the value are broken by the tie keys, so the order is total.  With
     no group the rows are one ranking: a top-k keeps it to k rows on the map
-    side before the final sort; without k it is a full sort.
+    side before the final sort (k rows are then numbered together); without
+    k it is a distributed sort numbered by ``number_rows``.
     """
     order = ranking_order(value, tie_keys)
     if group:
         w = Window.partitionBy(*group).orderBy(*order)
         ranked = agg.withColumn("rank", F.row_number().over(w))
         return ranked.where(F.col("rank") <= k) if k is not None else ranked
-    ordered = agg.orderBy(*order)
-    if k is not None:
-        ordered = ordered.limit(k)
-    # Only aggregate groups reach this point (k rows after the limit, or one per
-    # key value), so numbering them in a single partition is cheap.
-    w = Window.orderBy(*order)
-    return ordered.withColumn("rank", F.row_number().over(w))
+    if k is None:
+        return number_rows(agg, order, "rank").withColumn("rank", F.col("rank").cast("int"))
+    top = agg.orderBy(*order).limit(k)
+    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def weekday_ranking(flights: DataFrame) -> DataFrame:

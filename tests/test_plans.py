@@ -12,10 +12,12 @@ def plan_of(df) -> str:
 
 def test_rankings_stay_in_the_jvm_and_aggregate_map_side(spark, tables):
     flights = flights_from_topic(spark, tables["sf0.001"])
-    for df in (R.top_carriers_by_route(flights), R.weekday_ranking(flights), R.carrier_ranking(flights)):
+    for df in (R.top_carriers_by_route(flights), R.carrier_ranking(flights)):
         plan = plan_of(df)
         assert "partial_avg" in plan
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+    # The full weekday ranking is numbered from a checkpointed, sorted aggregate.
+    assert "EvalPython" not in plan_of(R.weekday_ranking(flights))
     assert "WindowGroupLimit" in plan_of(R.top_carriers_by_route(flights))
     assert "TakeOrderedAndProject" in plan_of(R.carrier_ranking(flights))
 
