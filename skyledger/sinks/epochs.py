@@ -57,8 +57,29 @@ def read_last_epoch(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/epoch={last}").dropDuplicates()
 
 
-def read_latest_by_key(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
-    """Per key, the row of the newest epoch."""
-    rows = _read(spark, root)
+def _compacted(spark: SparkSession, root: str, before: int | None = None) -> int:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return 0
+    marks = [int(st.getPath().getName()[len("_compacted_"):]) for st in fs.listStatus(path)
+             if st.getPath().getName().startswith("_compacted_")]
+    return max((m for m in marks if before is None or m < before), default=0)
+
+
+def read_latest_by_key(spark: SparkSession, root: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """Per key, the row of the newest epoch (epochs before the last compaction are skipped)."""
+    rows = _read(spark, root).where(F.col("epoch") >= _compacted(spark, root, before))
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
     w = Window.partitionBy(*keys).orderBy(F.col("epoch").desc())
     return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1).drop("_n", "epoch")
+
+
+def compact_latest(spark: SparkSession, root: str, keys: list[str], epoch: int) -> None:
+    """Append every key's newest row to ``epoch`` and mark it, so later reads start there."""
+    append_epoch(read_latest_by_key(spark, root, keys, before=epoch + 1), root, epoch)
+    jvm = spark.sparkContext._jvm
+    mark = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/_compacted_{epoch}")
+    mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(mark)

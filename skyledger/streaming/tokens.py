@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import java_string_hash
 from skyledger.operators import tokens as TK
 from skyledger.schema import STREAM_ITEMS_TABLE
-from skyledger.sinks.epochs import append_epoch
+from skyledger.sinks.epochs import append_epoch, compact_latest
 from skyledger.sinks.keyed_store import KeyedStore
 from skyledger.sources.shards import decode_shard_payloads
 from skyledger.streaming.runner import drain, start
@@ -50,11 +50,22 @@ def read_token_items(store: KeyedStore) -> DataFrame:
 
 
 def run_window_counts(spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str,
-                      window: str = "2 seconds", trigger: dict | None = None, timeout_s=None) -> None:
-    """Keep every window's token counts, keyed by window and token, updated in place."""
+                      window: str = "2 seconds", trigger: dict | None = None, timeout_s=None,
+                      compact_every: int = 50) -> None:
+    """Keep every window's token counts, keyed by window and token, updated in place.
+
+    Each batch appends its changed rows as an epoch; read the table with
+    ``sinks.epochs.read_latest_by_key``.  Every ``compact_every`` epochs the
+    newest row of every key is rewritten so reads skip older epochs.
+    """
     counts = TK.token_counts(token_stream(records), window)
-    q = start(counts, checkpoint, output_mode="update",
-              foreach_batch=lambda batch, epoch: append_epoch(batch, out_root, epoch), trigger=trigger)
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        append_epoch(batch, out_root, epoch)
+        if compact_every and epoch > 0 and epoch % compact_every == 0:
+            compact_latest(spark, out_root, ["window_start", "token"], epoch)
+
+    q = start(counts, checkpoint, output_mode="update", foreach_batch=write, trigger=trigger)
     drain(q, timeout_s)
 
 

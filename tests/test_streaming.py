@@ -179,3 +179,17 @@ def test_token_items_on_a_processing_time_trigger(spark, tables):
     got = ST.read_token_items(store).select("table_name", "id", "payload", "window_start")
     assert _rows(got) == _rows(TK.token_items(counts))
     assert not any(q.isActive for q in spark.streams.active)
+
+
+def test_window_counts_compaction_keeps_latest_rows(spark, tables):
+    records = read_table(spark, tables["sf0.001"], "shard_records")
+    folder = _tmp()
+    split_into_files(records, folder, 5, "sequence_number")
+    out = _tmp()
+    ST.run_window_counts(spark, read_shard_streams(spark, [folder], options={"maxFilesPerTrigger": "1"}),
+                         out, _tmp(), compact_every=2)
+    from skyledger.sinks.epochs import _compacted
+    assert _compacted(spark, out) == 4
+    got = read_latest_by_key(spark, out, ["window_start", "token"]).select("window_start", "window_end", "token", "count")
+    want = TK.token_counts(TK.split_tokens(decode_shard_payloads(records)))
+    assert _rows(got) == _rows(want)
