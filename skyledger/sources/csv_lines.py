@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.schema import CSV_FIELDS
-from skyledger.storage import work_root
 
 
 def split_csv_lines(lines: DataFrame) -> DataFrame:
@@ -65,15 +64,16 @@ def number_file_lines(raw: DataFrame) -> DataFrame:
     line's place inside its block comes from ``monotonically_increasing_id``,
     and a block's first line number from the line counts of the blocks before
     it in the same file: one row per block, never one task per file.  The
-    rows and their ids are checkpointed to the shared checkpoint folder
-    first, so both uses see the same ids.
+    ids are taken straight after the scan, whose split into partitions is
+    fixed by the file listing (no shuffle or adaptive coalescing comes
+    first), so both uses, and any recomputation after a lost executor, see
+    the same ids.
     """
-    work_root(raw.sparkSession)
     rows = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
-    ).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    ).withColumn("_mid", F.monotonically_increasing_id())
     blocks = rows.groupBy("file_name", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     starts = blocks.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
