@@ -74,3 +74,16 @@ def test_route_carrier_means_roll_up(spark, tables):
     rolled = R.rollup_mean(state, ["origin", "carrier"], "dep")
     direct = R.mean_delay(flights, ["origin", "carrier"], "dep_delay")
     assert _rows(rolled) == _rows(direct)
+
+
+def test_find_trip_and_connect_legs_agree_with_itineraries(spark, tables):
+    from skyledger.plans import itineraries as PIt
+
+    d = tables["sf0.01"]
+    full = PIt.best_itineraries(spark, d)
+    found = PIt.find_trip(spark, d)
+    assert _rows(found) == _rows(full.where("trip_key = 'BOS-ATL-LAX-03-04-2008'"))
+    other = PIt.find_trip(spark, d, "LAX", "MIA", "LAX", dt.date(2008, 5, 16))
+    assert _rows(other) == _rows(full.where("trip_key = 'LAX-MIA-LAX-16-05-2008'"))
+    ids = ["partition_1", "offset_1", "partition_2", "offset_2"]
+    assert _rows(PIt.connect_legs(spark, d).select(*ids)) == _rows(full.select(*ids))
