@@ -193,3 +193,14 @@ def test_window_counts_compaction_keeps_latest_rows(spark, tables):
     got = read_latest_by_key(spark, out, ["window_start", "token"]).select("window_start", "window_end", "token", "count")
     want = TK.token_counts(TK.split_tokens(decode_shard_payloads(records)))
     assert _rows(got) == _rows(want)
+
+
+def test_watched_origin_stream_equals_batch(spark, tables, topic_files):
+    from skyledger.schema import ORIGIN_DEST_TABLE, WATCHED_ORIGINS
+
+    msgs = read_topic_stream(spark, topic_files, options={"maxFilesPerTrigger": "2"})
+    store = SR.run_ranking_items(spark, msgs, ORIGIN_DEST_TABLE, _tmp(), _tmp(), origins=WATCHED_ORIGINS)
+    got = store.read([ORIGIN_DEST_TABLE]).select("table_name", "item_key", "value")
+    flights = typed_flights(decode_messages(read_table(spark, tables["sf0.001"], "flight_messages")))
+    want = IT.origin_dest_items(R.top_dests_by_origin(flights).where(F.col("origin").isin(WATCHED_ORIGINS)))
+    assert _rows(got) == _rows(want) and got.count() > 0
