@@ -6,8 +6,8 @@ only those prefixes are joined:
 
 1. Counts of all n-grams, kept in a table of fixed size, give the order.  Any
    order gives the same links; a good one keeps common passages out of the prefixes.
-2. Prefix n-grams are shuffled and sorted.  In each n-gram's run the smallest
-   document leads; length and position rule out leaders that can't match.
+2. Prefix n-grams are shuffled and sorted.  In each n-gram's run the document with
+   the fewest rarer n-grams leads; length and position rule out leaders that can't match.
 3. Each document is compared with its most promising leader, once.
 4. Documents that share a prefix n-gram but not yet a component are compared in
    pairs, so no link is lost; copies of one document are never paired with each other.
@@ -101,10 +101,11 @@ def _prefix_table(docs: DataFrame, size: int, percent: int, classes) -> DataFram
 
 
 def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of n-grams that several texts share, each with its leader: the smallest text of about its size.
+    """Rows of n-grams that several texts share, each with its leader: the text with the fewest rarer n-grams.
 
-    The rows come sorted by n-gram and size.  A run may cross batches; only its
-    first row and its latest leader are carried over.
+    Such a text has the least of its own, so the others are likely to be near it.  The
+    rows come sorted by n-gram and place.  A run may cross batches; only its first row
+    is carried over.
     """
     carried = np.zeros((0, 3), np.int64)
     for batch in batches:
@@ -112,27 +113,26 @@ def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not len(new):
             continue
         rows, skip = np.concatenate([carried, new]), len(carried)
-        gram, n = rows[:, 0], rows[:, 1] >> 32
-        start = np.concatenate([[True], gram[1:] != gram[:-1]])
-        first = np.maximum.accumulate(np.where(start, np.arange(len(rows)), 0))
-        level = np.floor(np.log(n / n[first]) / np.log(1.25) + 1e-9).astype(np.int64)
-        lead = np.maximum.accumulate(np.where(start | np.concatenate([[True], level[1:] != level[:-1]]), np.arange(len(rows)), 0))
+        start = np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])
+        lead = np.maximum.accumulate(np.where(start, np.arange(len(rows)), 0))
         many = np.concatenate([~start[1:], [True]]) | ~start  # the last run may go on in the next batch
         many[:skip] = False
-        repeated = np.concatenate([[False], (rows[1:, 0] == rows[:-1, 0]) & (rows[1:, 2] == rows[:-1, 2])])
+        repeated = np.concatenate([[False], ~start[1:] & (rows[1:, 2] == rows[:-1, 2])])
         keep = np.flatnonzero(many & ~repeated)
-        carried = rows[[first[-1], lead[-1]]]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows[keep].T, rows[lead[keep], 1], rows[lead[keep], 2])], ["gram", "size_at", "key", "lead_at", "lead"])
+        carried = rows[lead[-1:]]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*rows[keep].T, rows[lead[keep], 1], rows[lead[keep], 2])], ["gram", "at_size", "key", "lead_at", "lead"])
 
 
 def _possible(percent: int, a: str, b: str) -> str:
-    """SQL: texts of these sizes, sharing the n-gram at these places, can be similar enough.
+    """SQL: texts of these sizes, with their first shared n-gram at these places, can be similar enough.
 
-    ``size_at`` holds the size in its upper and the place in its lower half.
+    ``at_size`` holds the place in its upper and the size in its lower half.  What two
+    texts share lies from their first shared n-gram on, so a pair that fails this at
+    each of its n-grams is no link.
     """
-    n, m = f"shiftright({a}, 32)", f"shiftright({b}, 32)"
-    i, j = f"({a} & 4294967295)", f"({b} & 4294967295)"
-    shared = f"least({i}, {j}) + least({n} - {i}, {m} - {j})"
+    i, j = f"shiftright({a}, 32)", f"shiftright({b}, 32)"
+    n, m = f"({a} & 4294967295)", f"({b} & 4294967295)"
+    shared = f"least({n} - {i}, {m} - {j})"
     return f"100 * least({n}, {m}) >= {percent} * greatest({n}, {m}) AND ({100 + percent}) * ({shared}) >= {percent} * ({n} + {m})"
 
 
@@ -216,18 +216,18 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts, size))
     table = saved(_prefix_table(source, size, percent, classes), "ngram-prefixes")
     grams = table.where("prefix IS NOT NULL").select("key", "n", F.posexplode("prefix").alias("at", "gram"))
-    grams = grams.select("gram", F.shiftleft("n", 32).bitwiseOR(F.col("at").cast("long")).alias("size_at"), "key")
-    shared = saved(grams.repartition("gram").sortWithinPartitions("gram", "size_at", "key").mapInArrow(_led, "gram long, size_at long, key long, lead_at long, lead long"), "ngram-shared")
+    grams = grams.select("gram", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("n")).alias("at_size"), "key")
+    shared = saved(grams.repartition("gram").sortWithinPartitions("gram", "at_size", "key").mapInArrow(_led, "gram long, at_size long, key long, lead_at long, lead long"), "ngram-shared")
 
-    led = shared.where(f"key <> lead AND {_possible(percent, 'size_at', 'lead_at')}").groupBy("key", "lead").agg(F.count("*").alias("n"))
+    led = shared.where(f"key <> lead AND {_possible(percent, 'at_size', 'lead_at')}").groupBy("key", "lead").agg(F.count("*").alias("n"))
     first = saved(led.groupBy("key").agg(F.max(F.struct("n", "lead"))["lead"].alias("a")).select("a", F.col("key").alias("b")), "ngram-leaders")
     links = saved(_links(first, texts, size, percent, classes), "ngram-links")
     roots = connected_components(links)
 
-    placed = saved(shared.join(roots, shared["key"] == roots["node"], "left").select("gram", "size_at", "key", F.coalesce("root", "key").alias("root")), "ngram-placed")
+    placed = saved(shared.join(roots, shared["key"] == roots["node"], "left").select("gram", "at_size", "key", F.coalesce("root", "key").alias("root")), "ngram-placed")
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
     apart = placed.join(split, "gram")
-    pairs = apart.alias("x").join(apart.alias("y"), F.expr(f"x.gram = y.gram AND x.root < y.root AND {_possible(percent, 'x.size_at', 'y.size_at')}"))
+    pairs = apart.alias("x").join(apart.alias("y"), F.expr(f"x.gram = y.gram AND x.root < y.root AND {_possible(percent, 'x.at_size', 'y.at_size')}"))
     pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = saved(_links(saved(pairs.join(tried, ["a", "b"], "left_anti"), "ngram-pairs"), texts, size, percent, classes), "ngram-links")
