@@ -30,9 +30,9 @@ from skyledger.llm.arrow_text import blocks
 #: Ids in a block, whose planes are compressed one by one.
 BLOCK_IDS = 1 << 16
 #: A chunk ends with the document that brings it to so many ids.
-CHUNK_IDS = 1 << 20
+CHUNK_IDS = 1 << 19
 #: Encoded words kept by a task, at about 200 bytes each.
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -49,7 +49,7 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words over a space, each distinct word once."""
+    """Encodes texts with a tokenizer that ignores case and never joins words over a space, each distinct word once."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
@@ -61,17 +61,28 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens, as little-endian 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        missing = {w for words in split for w in words} - self.words.keys()
-        if len(missing) + len(self.words) > CACHED_WORDS:
-            self.words.clear()
-            missing = {w for words in split for w in words}
-        new = list(missing)
+        known, every = self.words, set().union(*split)
+        missing = [w for w in every if w not in known]
+        if len(missing) + len(known) > CACHED_WORDS:
+            known.clear()
+            missing = list(every)
+        parts = {w: _parts(w) for w in missing}
+        new = list({p for x in parts.values() for p in x if p not in known})
         for i in range(0, len(new), 10_000):
             part = new[i : i + 10_000]
             for w, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
                 ids = x.ids
-                self.words[w] = struct.pack(f"<{len(ids)}I", *ids)
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+                known[w] = struct.pack(f"<{len(ids)}I", *ids)
+        known.update((w, b"".join([known[p] for p in x])) for w, x in parts.items())
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+def _parts(word: str) -> list[str]:
+    """An ASCII word in lower case, apart from a comma or full stop after its last letter; any other word as it is."""
+    if not word.isascii() or "<" in word:
+        return [word]
+    word = word.lower()
+    return [word[:-1], word[-1]] if word[-1:] in (",", ".") and word[-2:-1].isalpha() else [word]
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -106,16 +117,15 @@ def write_token_store(docs: DataFrame, path: str, definition: str, end_id: int,
         def full() -> pa.RecordBatch:
             planes = to_planes(np.frombuffer(b"".join(ids), "<u4"))
             lengths = [len(x) // 4 for x in ids]
-            values = [[shard], [chunk], [start], [size], [lengths], [planes]]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.binary())]
-            columns = [pa.array(v, t) for v, t in zip(values, types, strict=True)]
-            columns.insert(4, pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), pa.concat_arrays(names)))
-            return pa.RecordBatch.from_arrays(columns, kind.names)
+            return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((shard, chunk, start, size, names, lengths, planes), types, strict=True)], kind.names)
 
+        types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), None, pa.list_(pa.int64()), pa.list_(pa.binary())]
         for batch in blocks(batches):
+            types[4] = pa.list_(batch.column("doc_id").type)
+            doc_ids = batch.column("doc_id").to_pylist()
             for i, x in enumerate(encoder.encode([t or "" for t in batch.column("text").to_pylist()])):
                 ids.append(x + end)
-                names.append(batch.column("doc_id").slice(i, 1))
+                names.append(doc_ids[i])
                 size += len(ids[-1]) // 4
                 if size >= CHUNK_IDS:
                     yield full()

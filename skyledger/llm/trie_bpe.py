@@ -29,6 +29,8 @@ _WIDE_SPACE = regex.compile(rf"[{_SPACE}]{{3}}|[{_SPACE}]{{2}}\Z")
 #: Encoded words kept by a task, at about 200 bytes each.
 CACHED_WORDS = 500_000
 _TAIL = 4
+#: Before a known chunk of text that has no space before it.
+_ALONE = "\0"
 
 
 def _byte_letters() -> dict[str, int]:
@@ -53,6 +55,8 @@ class TrieTokenizer:
         for rank, merge in enumerate(model["merges"]):
             a, b = (bytes(letters[c] for c in part) for part in (merge.split(" ") if isinstance(merge, str) else merge))
             self.merges[ids[a], ids[b]] = rank, ids[a + b]
+        self.made_of = {token: (rank, pair) for pair, (rank, token) in self.merges.items()}
+        self.edges: dict[tuple[int, int], list[tuple[int, float]]] = {}
         #: Lengths of the tokens of over ``_TAIL`` bytes that end in a given tail, longest first.
         self.long_tokens: dict[bytes, list[int]] = {}
         for n, tail in sorted({(len(token), token[-_TAIL:]) for token in ids if len(token) > _TAIL}, reverse=True):
@@ -73,12 +77,36 @@ class TrieTokenizer:
             at = min(known)[1]
             tokens[at : at + 2] = [self.merges[tokens[at], tokens[at + 1]][1]]
 
+    def _edge(self, token: int, side: int) -> list[tuple[int, float]]:
+        """The tokens that stand at the left (0) or right (1) edge of ``token`` while it is merged, and the rank that ends each."""
+        if (token, side) not in self.edges:
+            rank, parts = self.made_of.get(token, (0.0, None))
+            self.edges[token, side] = [*([(t, min(r, rank)) for t, r in self._edge(parts[side], side)] if parts else []), (token, float("inf"))]
+        return self.edges[token, side]
+
     def _fit(self, before: int, token: int) -> bool:
-        """Whether ``token`` can follow ``before`` (-1: nothing) in an encoding, that is, whether BPE leaves the two as they are."""
-        pair = [token] if before < 0 else [before, token]
+        """Whether ``token`` can follow ``before`` (-1: nothing) in an encoding.
+
+        It can't if, while both are merged, the tokens at their border have a merge
+        that comes before the next one inside either. Of one rank, the left comes first.
+        """
+        fits = True
+        if before < 0:
+            fits = self._merged(self.bytes_of[token]) == [token]
+        else:
+            left, right, i, j = self._edge(before, 1), self._edge(token, 0), 0, 0
+            while True:
+                (a, a_ends), (b, b_ends) = left[i], right[j]
+                rank = self.merges.get((a, b), (None,))[0]
+                if rank is not None and rank < a_ends and rank <= b_ends:
+                    fits = False
+                    break
+                if a_ends == b_ends == float("inf"):
+                    break
+                i, j = (i + 1, j) if a_ends <= b_ends else (i, j + 1)
         if len(self.fits) > 2 * CACHED_WORDS:
             self.fits.clear()
-        self.fits[before << 32 | token] = fits = self._merged(b"".join(map(self.bytes_of.__getitem__, pair))) == pair
+        self.fits[before << 32 | token] = fits
         return fits
 
     def _tail(self, tail: bytes) -> tuple[list[int], list[tuple[int, int]]]:
@@ -118,37 +146,39 @@ class TrieTokenizer:
             out[word] = tokens[::-1]
         return out
 
-    def _add(self, chunks: set[str]) -> None:
+    def _add(self, chunks: Iterable[str]) -> None:
         """Encode chunks of text that aren't known yet, and the words in them."""
         known = self.encoded
-        pieces = {c: _PIECES.findall(c) for c in chunks - self.specials.keys()}
-        new = {p.encode(): p for x in pieces.values() for p in x if p not in known}
+        pieces = {c: _PIECES.findall(c[1:] if c[0] == _ALONE else " " + c) if c else [" "] for c in chunks}
+        # A word with a space before it is known without that space, any other with a mark.
+        keys = {p: p[1:] if p[0] == " " and p[1:2] != _ALONE else _ALONE + p for x in pieces.values() for p in x}
+        new = {p.encode(): key for p, key in keys.items() if key not in known}
         known.update((new[w], struct.pack(f"<{len(x)}I", *x)) for w, x in self.encode_words(new).items())
-        known.update((c, b"".join([known[p] for p in x])) for c, x in pieces.items() if len(x) > 1)
-        known.update((c, struct.pack("<I", self.specials[c])) for c in chunks & self.specials.keys())
+        known.update((c, b"".join([known[keys[p]] for p in x])) for c, x in pieces.items() if len(x) > 1 or keys[x[0]] != c)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian 32-bit numbers."""
         chunked = []
         for text in texts:
-            chunks = []
-            for part in self.special_pattern.split(text) if self.special_pattern and any(s in text for s in self.specials) else [text]:
+            chunks: list[str] = []
+            for part in self.special_pattern.split(text) if any(s in text for s in self.specials) else [text]:
                 if part in self.specials:
-                    chunks.append(part)
-                elif _WIDE_SPACE.search(part):
-                    chunks += _PIECES.findall(part)
+                    chunks.append(_ALONE + part)
+                elif _ALONE in part or _WIDE_SPACE.search(part):
+                    chunks += [_ALONE + p for p in _PIECES.findall(part)]
                 elif part:
                     # A word goes with the space before it; no piece reaches over the next one.
                     first, *others = part.split(" ")
-                    chunks += [first] * bool(first)
-                    chunks += [" " + x for x in others]
+                    chunks += [_ALONE + first, *others] if first else others
             chunked.append(chunks)
-        missing = {c for chunks in chunked for c in chunks} - self.encoded.keys()
-        if len(missing) + len(self.encoded) > CACHED_WORDS:
-            self.encoded.clear()
-            missing = {c for chunks in chunked for c in chunks}
-        self._add(missing)
-        return [b"".join(map(self.encoded.__getitem__, chunks)) for chunks in chunked]
+        known, every = self.encoded, set().union(*chunked)
+        missing = [c for c in every if c not in known]
+        if len(missing) + len(known) > CACHED_WORDS:
+            known.clear()
+            missing = every
+        known.update((_ALONE + s, struct.pack("<I", i)) for s, i in self.specials.items())
+        self._add([c for c in missing if c not in known])
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
 
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit ids; bytes that are no UTF-8 become U+FFFD."""
@@ -159,11 +189,12 @@ _loaded: dict[str, TrieTokenizer] = {}
 
 
 def _tokenizer(definition: str) -> TrieTokenizer:
-    """One tokenizer for all tasks of a worker process."""
+    """One tokenizer for all tasks of a worker process; each task begins without known words."""
     key = hashlib.sha256(definition.encode()).hexdigest()
     if key not in _loaded:
         _loaded.clear()
         _loaded[key] = TrieTokenizer(definition)
+    _loaded[key].encoded.clear()
     return _loaded[key]
 
 
