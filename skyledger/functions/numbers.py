@@ -11,8 +11,9 @@ _INTEGER = r"\A\s*[+-]?\d+\s*\z"
 
 
 def decimal_number(text: Column) -> Column:
-    """Text read as a double when it is a decimal number, else null."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """Text read as a double when it is a decimal number in range, else null."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
 
 
 def integer_number(text: Column) -> Column:

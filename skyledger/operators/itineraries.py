@@ -200,38 +200,34 @@ def itineraries_for_trips(flights: DataFrame, trips, year: int = 2008, gap_days:
 
 
 def request_legs(requests: DataFrame, gap_days: int = 2) -> DataFrame:
-    """The (half, origin, dest, flight_date) groups that requested trips can use.
+    """The (half, route, flight_date) groups that requested trips can use; route is 'origin-dest'.
 
     A key is 'X-Y-Z-dd-MM-yyyy'.  The date is the last ten characters and must
-    read back exactly; the rest is split at two of its dashes in every
-    possible way, so a code that itself holds a dash still finds its legs.
-    Keys that cannot be a trip key give no rows.
+    read back exactly.  Before it, the first leg's route is a beginning of the key
+    and the second leg's an ending, each cut at one of the dashes, so a code that
+    itself holds a dash still finds its legs and a key gives two groups a dash at
+    most.  Keys that cannot be a trip key give no rows.
     """
     key = F.col("trip_key")
-    n = F.length(key)
     day_text = F.substring(key, -10, 10)
     day = F.when(day_text.rlike(r"\A[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(day_text, "dd-MM-yyyy"))
     day = F.when(day.isNotNull() & (F.date_format(day, "dd-MM-yyyy") == day_text), day)
-    route = F.expr("substring(trip_key, 1, length(trip_key) - 11)")
-    parts = F.split(route, "-", -1)
+    parts = F.split(F.expr("substring(trip_key, 1, length(trip_key) - 11)"), "-", -1)
     k = F.size(parts) - 1
 
-    def joined(start, count):
-        return F.array_join(F.slice(parts, start, count), "-")
+    def leg(half: str, first, count, date):
+        return F.struct(F.lit(half).alias("half"), F.array_join(F.slice(parts, first, count), "-").alias("route"), date.alias("flight_date"))
 
-    splits = F.flatten(F.transform(
-        F.sequence(F.lit(1), k - 1),
-        lambda a: F.transform(F.sequence(a + 1, k), lambda b: F.struct(
-            joined(F.lit(1), a).alias("x"), joined(a + 1, b - a).alias("y"), joined(b + 1, k + 1 - b).alias("z"))),
-    ))
-    valid = (n >= 13) & (F.substring(key, -11, 1) == "-") & day.isNotNull() & (k >= 2)
-    cands = requests.select(F.explode(F.when(valid, splits)).alias("c"), day.alias("day")) \
-        .select("c.x", "c.y", "c.z", "day")
-    first = cands.select(F.lit("first").alias("half"), F.col("x").alias("origin"), F.col("y").alias("dest"),
-                         F.col("day").alias("flight_date"))
-    second = cands.select(F.lit("second").alias("half"), F.col("y").alias("origin"), F.col("z").alias("dest"),
-                          F.date_add(F.col("day"), gap_days).alias("flight_date"))
-    return first.unionByName(second).distinct()
+    legs = F.flatten(F.transform(F.sequence(F.lit(2), k), lambda i: F.array(
+        leg("first", F.lit(1), i, day), leg("second", i, k + 2 - i, F.date_add(day, gap_days)))))
+    valid = (F.length(key) >= 13) & (F.substring(key, -11, 1) == "-") & day.isNotNull() & (k >= 2)
+    return requests.select(F.inline(F.when(valid, legs))).distinct()
+
+
+def legs_for_requests(legs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The legs whose (half, route, flight_date) group a request can use."""
+    keyed = legs.withColumn("route", F.concat(F.col("origin"), F.lit("-"), F.col("dest")))
+    return keyed.join(groups, ["half", "route", "flight_date"], "left_semi").drop("route")
 
 
 def itineraries_for_requests(flights: DataFrame, requests: DataFrame, year: int = 2008, gap_days: int = 2,
@@ -242,8 +238,7 @@ def itineraries_for_requests(flights: DataFrame, requests: DataFrame, year: int
     are the keys the best legs are chosen by, so the best legs of the kept
     groups are unchanged.  The exact key match comes last.
     """
-    legs = halves(flights, year, cutoff).join(request_legs(requests, gap_days),
-                                              ["half", "origin", "dest", "flight_date"], "left_semi")
+    legs = legs_for_requests(halves(flights, year, cutoff), request_legs(requests, gap_days))
     out = format_itineraries(connect_pairs(best_legs(legs), gap_days))
     return requested_itineraries(out, requests)
 
@@ -257,3 +252,17 @@ def requested_itineraries(itineraries: DataFrame, requests: DataFrame) -> DataFr
 def find_trip(flights: DataFrame, x: str, y: str, z: str, day, year: int = 2008, gap_days: int = 2) -> DataFrame:
     """Best itineraries of one trip: start airport, connection, end airport and start day."""
     return itineraries_for_trips(flights, [(x, y, z, day)], year, gap_days)
+
+
+def answer_requests(itineraries: DataFrame, requests: DataFrame) -> DataFrame:
+    """One row per request: how many best itineraries its key has, and the lowest total delay.
+
+    ``status`` is found, no_trip for a well-formed key without itineraries, or
+    bad_key.  A well-formed key is three codes without dashes and a real date.
+    """
+    found = itineraries.groupBy("trip_key").agg(F.count(F.lit(1)).alias("itineraries"), F.min("total_arr_delay").alias("total_arr_delay"))
+    date = F.substring(F.col("trip_key"), -10, 10)
+    good = F.col("trip_key").rlike(r"\A[^-]+-[^-]+-[^-]+-[0-9]{2}-[0-9]{2}-[0-9]{4}\z") & (F.date_format(F.try_to_date(date, "dd-MM-yyyy"), "dd-MM-yyyy") == date)
+    status = F.when(F.col("itineraries") > 0, "found").when(good, "no_trip").otherwise("bad_key")
+    return requests.join(found, "trip_key", "left").select(
+        "request_id", "trip_key", status.alias("status"), F.coalesce("itineraries", F.lit(0)).cast("bigint").alias("itineraries"), "total_arr_delay")

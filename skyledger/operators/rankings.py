@@ -6,6 +6,16 @@ from pyspark.sql import functions as F
 from skyledger.operators.sequence import number_rows
 
 
+def airport_traffic(flights: DataFrame) -> DataFrame:
+    """Departures and arrivals of every airport code, busiest first; ties by code."""
+    ends = F.array(F.struct(F.col("origin").alias("airport"), F.lit(1).alias("out"), F.lit(0).alias("in")),
+                   F.struct(F.col("dest").alias("airport"), F.lit(0).alias("out"), F.lit(1).alias("in")))
+    counts = flights.select(F.inline(ends)).where(F.col("airport").isNotNull()).groupBy("airport").agg(
+        F.sum("out").alias("departures"), F.sum("in").alias("arrivals"))
+    counts = counts.withColumn("flights", F.col("departures") + F.col("arrivals"))
+    return number_rows(counts, [F.desc("flights"), "airport"], "rank").withColumn("rank", F.col("rank").cast("int"))
+
+
 def mean_delay(flights: DataFrame, keys: list[str], measure: str, name: str = "avg_delay") -> DataFrame:
     """Mean of the non-null ``measure`` per group; null for a group with none.
 

@@ -50,6 +50,11 @@ def requested_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
                                       read_table(spark, tables_dir, "trip_requests"))
 
 
+def answer_trip_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every trip request with its number of best itineraries and lowest total delay, or why there is none."""
+    return I.answer_requests(requested_itineraries(spark, tables_dir), read_table(spark, tables_dir, "trip_requests"))
+
+
 def find_trip(spark: SparkSession, tables_dir: str, x: str = "BOS", y: str = "ATL", z: str = "LAX",
               day: dt.date = dt.date(2008, 4, 3)) -> DataFrame:
     """Best itineraries of one trip; only that trip's legs are ranked."""

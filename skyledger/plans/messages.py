@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.flights import typed_flights as type_fields
 from skyledger.operators.sequence import number_rows
+from skyledger.plans.inputs import flights_from_csv
 from skyledger.schema import CSV_FIELDS, MESSAGE_SCHEMA, JSON_OPTIONS
 from skyledger.sinks.topic import publish_messages, read_published
 from skyledger.sources import csv_lines, messages
@@ -62,6 +63,20 @@ def typed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return type_fields(messages.decode_messages(read_table(spark, tables_dir, "flight_messages")))
 
 
+def typed_flights_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed flight rows of every accepted CSV line."""
+    return flights_from_csv(spark, tables_dir)
+
+
+def merge_flight_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct flight of the CSV files and the topic once, with how often either holds it."""
+    lines = csv_lines.accepted_csv_fields(read_table(spark, tables_dir, "flight_csv_lines"))
+    sent = messages.accepted_messages(read_table(spark, tables_dir, "flight_messages"))
+    both = lines.select(*CSV_FIELDS, F.lit(1).alias("line"), F.lit(0).alias("message")).unionByName(
+        sent.select(*CSV_FIELDS, F.lit(0).alias("line"), F.lit(1).alias("message")))
+    return both.groupBy(*CSV_FIELDS).agg(F.sum("line").alias("csv_lines"), F.sum("message").alias("messages"))
+
+
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Topic messages that give no usable flight, with the reason."""
     return messages.message_rejects(read_table(spark, tables_dir, "flight_messages"))

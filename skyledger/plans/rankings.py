@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from skyledger.operators import rankings as R
 from skyledger.plans.inputs import flights_from_csv, flights_from_topic
 from skyledger.schema import WATCHED_ORIGINS, WATCHED_ROUTES
+from skyledger.sources.csv_lines import csv_rejects
+from skyledger.sources.tables import read_table
+from skyledger.storage import fresh_dir
 
 
 def weekday_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,8 +55,18 @@ def mean_delay_by_route_carrier(spark: SparkSession, tables_dir: str) -> DataFra
     return R.mean_delay_by_route_carrier(flights_from_topic(spark, tables_dir))
 
 
-def rankings_from_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Carriers per route by mean arrival delay, straight from the accepted CSV lines."""
+def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All airports by the number of flights leaving from and arriving at each."""
+    return R.airport_traffic(flights_from_topic(spark, tables_dir))
+
+
+def rankings_from_csv(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Carriers per route by mean arrival delay, straight from the accepted CSV lines.
+
+    The other lines go to the quarantine folder with their reason.
+    """
+    rejects = csv_rejects(read_table(spark, tables_dir, "flight_csv_lines"))
+    rejects.write.mode("append").parquet(quarantine_dir or fresh_dir(spark, "flight-csv-quarantine"))
     return R.top_carriers_by_route(flights_from_csv(spark, tables_dir), k=10)
 
 

@@ -10,7 +10,7 @@ from skyledger.operators import tokens as TK
 from skyledger.plans.inputs import shard_payloads
 from skyledger.sources.shards import records_after
 
-DEFAULT_START = dt.datetime(2021, 7, 12, 11, 0, 0, tzinfo=dt.timezone.utc)
+DEFAULT_START = dt.datetime(2021, 7, 12, 8, 30, 0, tzinfo=dt.timezone.utc)
 
 
 def decode_shard_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

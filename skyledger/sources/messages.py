@@ -7,31 +7,39 @@ from pyspark.sql import types as T
 from skyledger.functions.text import is_valid_utf8, utf8_text
 from skyledger.schema import CSV_FIELDS, JSON_OPTIONS, MESSAGE_FIELDS, MESSAGE_SCHEMA
 
-_CORRUPT = "_malformed"
-_PARSE_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_CORRUPT, T.StringType(), True)])
+_CORRUPT, _END = "_malformed", "_end"
+_PARSE_SCHEMA = T.ArrayType(T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_END, T.StringType(), True)]))
 
 
 def parse_message_text(text: Column) -> Column:
-    """Parse message text into the twelve-field struct plus a malformed marker.
+    """Parse message text into an array of one struct: the twelve fields and a malformed marker.
 
     Fields match member names exactly, case included; JSON strings give their
-    text and other JSON values their JSON text.  Text that is not a JSON object
-    gives null fields and a non-null ``_malformed``.
+    text and other JSON values their JSON text.  Text that is not one whole
+    JSON object gives null fields and a true ``_malformed``.  Spark's parser stops
+    after the first value, so the text is read as an array whose last element
+    follows it: anything after the object breaks the array or adds to it.
     """
-    opts = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
-    return F.from_json(text, _PARSE_SCHEMA, opts)
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _PARSE_SCHEMA, JSON_OPTIONS)
+
+    def whole(found: Column) -> Column:
+        ended = (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == "1")
+        return F.when(ended & text.rlike("\\A[ \\t\\n\\r]*[{]"), F.get(found, F.lit(0)))
+
+    return F.transform(F.transform(F.array(parsed), whole), lambda m: F.struct(
+        *[m[f].alias(f) for f in MESSAGE_FIELDS], m.isNull().alias(_CORRUPT)))
 
 
 def _with_parsed(msgs: DataFrame) -> DataFrame:
     """Messages with their text and the parsed fields as plain columns.
 
-    The parse sits in a generator (``inline`` of a one-element array), so it
+    The parse sits in a generator (``inline`` of the parser's one-element array), so it
     runs once per message even when later filters and projections read many
     of its fields; a plain projection would be inlined into each of them.
     """
     base = msgs.select("partition", "offset", "value", utf8_text(F.col("value")).alias("value_text"))
     return base.select("partition", "offset", "value", "value_text",
-                       F.inline(F.array(parse_message_text(F.col("value_text")))))
+                       F.inline(parse_message_text(F.col("value_text"))))
 
 
 def decode_messages(msgs: DataFrame) -> DataFrame:
@@ -43,15 +51,14 @@ def decode_messages(msgs: DataFrame) -> DataFrame:
     return parsed.select("partition", "offset", *MESSAGE_FIELDS)
 
 
-def _reason(value: Column, text: Column) -> Column:
-    malformed = F.col(_CORRUPT).isNotNull() | ~text.rlike("\\A[ \\t\\n\\r]*[{]")
+def _reason(value: Column) -> Column:
     missing = F.lit(False)
     for f in MESSAGE_FIELDS:
         missing = missing | F.col(f).isNull()
     return (
         F.when(value.isNull(), F.lit("null_value"))
         .when(~is_valid_utf8(value), F.lit("bad_utf8"))
-        .when(malformed, F.lit("bad_json"))
+        .when(F.col(_CORRUPT), F.lit("bad_json"))
         .when(missing, F.lit("missing_field"))
     )
 
@@ -65,7 +72,7 @@ def classify_messages(msgs: DataFrame) -> DataFrame:
     parsed = _with_parsed(msgs)
     return parsed.select(
         "partition", "offset", "value_text",
-        _reason(F.col("value"), F.col("value_text")).alias("reason"),
+        _reason(F.col("value")).alias("reason"),
         *MESSAGE_FIELDS,
     )
 

@@ -64,7 +64,7 @@ def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, ch
 
     ``itineraries`` are the best itineraries of the start dates the batch
     touched, ``start_dates`` those dates.  ``trips`` (a list of (x, y, z, day))
-    or ``allowed_legs`` (rows of half, origin, dest, flight_date) keeps only
+    or ``allowed_legs`` (rows of half, route, flight_date) keeps only
     legs that can serve the wanted trips, which also keeps the snapshot small.
     """
     flights = flight_stream(messages)
@@ -74,7 +74,7 @@ def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, ch
         batch = batch.persist()
         legs = I.trips_filter_legs(batch, trips, year, gap_days) if trips is not None else I.halves(batch, year)
         if allowed_legs is not None:
-            legs = legs.join(allowed_legs, ["half", "origin", "dest", "flight_date"], "left_semi")
+            legs = I.legs_for_requests(legs, allowed_legs)
         batch_best = I.best_legs(legs).select("half", *I.LEG_COLUMNS).persist()
         append_epoch(_merge_best_legs(spark, legs_root, batch_best, epoch), legs_root, epoch)
         dates = _touched_start_dates(batch_best, gap_days).persist()

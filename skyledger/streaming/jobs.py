@@ -2,8 +2,9 @@
 
 Each job reads one stored table of a tables folder as a stream (the file
 stream picks the table by file name), drains the backlog with an
-available-now trigger into fresh folders under the session's checkpoint
-folder, and returns what it wrote as a batch DataFrame.  Against live
+available-now trigger, and returns what it wrote as a batch DataFrame.  Its
+checkpoint and results go to ``state_dir``, where a later call resumes, or to
+fresh folders under the session's checkpoint folder.  Against live
 sources the same ``run_*`` functions take a Kafka or Kinesis stream and a
 processing-time trigger instead.
 """
@@ -15,7 +16,6 @@ from skyledger.operators.itineraries import ITINERARY_COLUMNS
 from skyledger.schema import (ITINERARY_TABLE, ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, ROUTE_CARRIER_TABLE,
                               TYPED_FLIGHT_COLUMNS, WATCHED_ORIGINS, WATCHED_ROUTES, WATCHED_TRIPS)
 from skyledger.sinks.epochs import read_latest_by_key
-from skyledger.sources.shards import union_shards
 from skyledger.sources.streams import read_shard_streams, read_topic_stream
 from skyledger.sources.tables import read_table
 from skyledger.storage import fresh_dir
@@ -33,112 +33,106 @@ def topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = N
 
 
 def shard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every shard read as its own stream, then unioned, as one reader per shard.
+    """The stored table of all shards as one stream, so that records of new shards are read too."""
+    return read_shard_streams(spark, [tables_dir], options={"pathGlobFilter": "shard_records.parquet", "recursiveFileLookup": "true"})
 
-    The stored table holds all shards, so each shard's stream is the file
-    stream of that table kept to one shard id; the shard ids (one row per
-    shard) are listed first.
-    """
-    opts = {"pathGlobFilter": "shard_records.parquet"}
-    shards = [r[0] for r in read_table(spark, tables_dir, "shard_records").select("shard_id").distinct()
-              .orderBy("shard_id").collect()]
-    if not shards:
-        return read_shard_streams(spark, [tables_dir], options=opts)
-    streams = [read_shard_streams(spark, [tables_dir], options=opts).where(F.col("shard_id") == s) for s in shards]
-    return union_shards(streams)
+
+def _dir(spark: SparkSession, state_dir: str | None, name: str) -> str:
+    """A job's folder under ``state_dir``, where a restart finds it, or a new one."""
+    return f"{state_dir.rstrip('/')}/{name}" if state_dir else fresh_dir(spark, name)
 
 
 def _items(store, table: str) -> DataFrame:
     return store.read([table]).select("table_name", "item_key", "value")
 
 
-def _ranking_job(spark, tables_dir, table, name, **kw) -> DataFrame:
-    store = SR.run_ranking_items(spark, topic_stream(spark, tables_dir), table, fresh_dir(spark, f"{name}-store"),
-                                 fresh_dir(spark, f"{name}-checkpoint"), **kw)
+def _ranking_job(spark, tables_dir, state_dir, table, name, **kw) -> DataFrame:
+    store = SR.run_ranking_items(spark, topic_stream(spark, tables_dir), table, _dir(spark, state_dir, f"{name}-store"),
+                                 _dir(spark, state_dir, f"{name}-checkpoint"), **kw)
     return _items(store, table)
 
 
-def stream_route_carrier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_route_carrier_ranking(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The live job: top ten carriers of the four watched routes, published to q2.3.0."""
-    return _ranking_job(spark, tables_dir, ROUTE_CARRIER_TABLE, "route-carrier", routes=WATCHED_ROUTES)
+    return _ranking_job(spark, tables_dir, state_dir, ROUTE_CARRIER_TABLE, "route-carrier", routes=WATCHED_ROUTES)
 
 
-def stream_all_route_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_all_route_rankings(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Top ten carriers of every directed route, published to q2.3.0."""
-    return _ranking_job(spark, tables_dir, ROUTE_CARRIER_TABLE, "all-routes")
+    return _ranking_job(spark, tables_dir, state_dir, ROUTE_CARRIER_TABLE, "all-routes")
 
 
-def stream_origin_carrier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_origin_carrier_ranking(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Top ten carriers by departure delay of the five watched origins, to q2.1.0."""
-    return _ranking_job(spark, tables_dir, ORIGIN_CARRIER_TABLE, "origin-carrier", origins=WATCHED_ORIGINS)
+    return _ranking_job(spark, tables_dir, state_dir, ORIGIN_CARRIER_TABLE, "origin-carrier", origins=WATCHED_ORIGINS)
 
 
-def stream_origin_dest_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_origin_dest_ranking(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Top ten destinations by departure delay of the five watched origins, to q2.2.0."""
-    return _ranking_job(spark, tables_dir, ORIGIN_DEST_TABLE, "origin-dest", origins=WATCHED_ORIGINS)
+    return _ranking_job(spark, tables_dir, state_dir, ORIGIN_DEST_TABLE, "origin-dest", origins=WATCHED_ORIGINS)
 
 
-def stream_weekday_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_weekday_ranking(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Whole weekday ranking by mean arrival delay, re-emitted on every trigger."""
-    return SR.run_whole_ranking(spark, topic_stream(spark, tables_dir), "weekday", fresh_dir(spark, "weekday-out"),
-                                fresh_dir(spark, "weekday-checkpoint"))
+    return SR.run_whole_ranking(spark, topic_stream(spark, tables_dir), "weekday", _dir(spark, state_dir, "weekday-out"),
+                                _dir(spark, state_dir, "weekday-checkpoint"))
 
 
-def stream_carrier_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_carrier_ranking(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The eleven carriers with the lowest mean arrival delay, re-emitted on every trigger."""
-    return SR.run_whole_ranking(spark, topic_stream(spark, tables_dir), "carrier", fresh_dir(spark, "carrier-out"),
-                                fresh_dir(spark, "carrier-checkpoint"))
+    return SR.run_whole_ranking(spark, topic_stream(spark, tables_dir), "carrier", _dir(spark, state_dir, "carrier-out"),
+                                _dir(spark, state_dir, "carrier-checkpoint"))
 
 
-def stream_best_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_best_itineraries(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Best itineraries of the four requested trips over all flights seen, to q3.2."""
     store = SI.run_requested_items(spark, topic_stream(spark, tables_dir), WATCHED_TRIPS,
-                                   fresh_dir(spark, "itinerary-store"), fresh_dir(spark, "itinerary-work"),
-                                   fresh_dir(spark, "itinerary-checkpoint"))
+                                   _dir(spark, state_dir, "itinerary-store"), _dir(spark, state_dir, "itinerary-work"),
+                                   _dir(spark, state_dir, "itinerary-checkpoint"))
     return _items(store, ITINERARY_TABLE)
 
 
-def stream_requested_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_requested_itineraries(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Best itineraries of every requested trip key over all flights seen."""
-    out = fresh_dir(spark, "requested-out")
+    out = _dir(spark, state_dir, "requested-out")
     SI.run_requested_itineraries(spark, topic_stream(spark, tables_dir), read_table(spark, tables_dir, "trip_requests"),
-                                 out, fresh_dir(spark, "requested-work"), fresh_dir(spark, "requested-checkpoint"))
+                                 out, _dir(spark, state_dir, "requested-work"), _dir(spark, state_dir, "requested-checkpoint"))
     return SI.read_requested_itineraries(spark, out).select(*ITINERARY_COLUMNS)
 
 
-def stream_store_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_store_flights(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typed flight table of accepted topic messages, written by flight year."""
-    flights, quarantine = fresh_dir(spark, "flights"), fresh_dir(spark, "message-quarantine")
+    flights, quarantine = _dir(spark, state_dir, "flights"), _dir(spark, state_dir, "message-quarantine")
     SS.run_store_flights(spark, topic_stream(spark, tables_dir), flights, quarantine,
-                         fresh_dir(spark, "store-flights-checkpoint"))
+                         _dir(spark, state_dir, "store-flights-checkpoint"))
     return spark.read.parquet(flights).select("partition", "offset", *TYPED_FLIGHT_COLUMNS)
 
 
-def stream_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_token_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per token, the count of its latest two-second window, kept in stream-items."""
-    store = ST.run_token_items(spark, shard_stream(spark, tables_dir), fresh_dir(spark, "token-store"),
-                               fresh_dir(spark, "token-checkpoint"))
+    store = ST.run_token_items(spark, shard_stream(spark, tables_dir), _dir(spark, state_dir, "token-store"),
+                               _dir(spark, state_dir, "token-checkpoint"))
     return ST.read_token_items(store)
 
 
-def stream_window_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_window_token_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every two-second window's token counts, keyed by window and token."""
-    out = fresh_dir(spark, "window-counts")
-    ST.run_window_counts(spark, shard_stream(spark, tables_dir), out, fresh_dir(spark, "window-checkpoint"))
+    out = _dir(spark, state_dir, "window-counts")
+    ST.run_window_counts(spark, shard_stream(spark, tables_dir), out, _dir(spark, state_dir, "window-checkpoint"))
     return read_latest_by_key(spark, out, ["window_start", "token"]) \
         .select("window_start", "window_end", "token", "count")
 
 
-def stream_token_counts_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_token_counts_watermarked(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Token counts of closed two-second windows, with a ten-second watermark."""
-    out = fresh_dir(spark, "watermarked-counts")
-    ST.run_watermarked_counts(spark, shard_stream(spark, tables_dir), out, fresh_dir(spark, "watermark-checkpoint"))
+    out = _dir(spark, state_dir, "watermarked-counts")
+    ST.run_watermarked_counts(spark, shard_stream(spark, tables_dir), out, _dir(spark, state_dir, "watermark-checkpoint"))
     return spark.read.parquet(out).select("window_start", "window_end", "token", "count")
 
 
-def stream_payload_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_payload_archive(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Each payload archived under its 32-bit string hash in stream-items."""
-    store = ST.run_payload_archive(spark, shard_stream(spark, tables_dir), fresh_dir(spark, "archive-store"),
-                                   fresh_dir(spark, "archive-checkpoint"))
+    store = ST.run_payload_archive(spark, shard_stream(spark, tables_dir), _dir(spark, state_dir, "archive-store"),
+                                   _dir(spark, state_dir, "archive-checkpoint"))
     return store.read(["stream-items"]).select("table_name", F.col("item_key").alias("id"),
                                                F.col("value").alias("payload"))

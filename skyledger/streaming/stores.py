@@ -47,7 +47,8 @@ def run_store_flights(spark: SparkSession, messages: DataFrame, flights_root: st
 
 
 def run_ingest_csv(spark: SparkSession, lines: DataFrame, topic_root: str, quarantine_root: str,
-                   checkpoint_root: str, trigger: dict | None = None, timeout_s=None, publish_to=None) -> None:
+                   checkpoint_root: str, trigger: dict | None = None, timeout_s=None, publish_to=None,
+                   progress_root: str | None = None) -> None:
     """Publish each accepted line of new CSV files once as an unkeyed JSON message.
 
     ``lines`` is the raw line stream of ``sources.streams.read_csv_file_stream``.
@@ -57,7 +58,8 @@ def run_ingest_csv(spark: SparkSession, lines: DataFrame, topic_root: str, quara
     restart neither repeats nor skips a file.  ``publish_to(messages, epoch)``
     sends the messages elsewhere instead, e.g. to a Kafka topic with
     ``sinks.topic.publish_messages(..., fmt="kafka", ...)``; such a broker
-    sink is at-least-once.
+    sink is at-least-once.  With ``progress_root``, each epoch also stores there
+    how many messages the topic folder holds up to it.
     """
     sent = {"total": _published_so_far(spark, topic_root)}
 
@@ -76,6 +78,9 @@ def run_ingest_csv(spark: SparkSession, lines: DataFrame, topic_root: str, quara
             before, sent["total"] = sent["total"], sent["total"] + counted.get["n"]
             for n in range((before // PROGRESS_EVERY + 1) * PROGRESS_EVERY, sent["total"] + 1, PROGRESS_EVERY):
                 log.info("sent %d messages", n)
+        if progress_root is not None and publish_to is None:
+            held = spark.read.parquet(topic_root).where(F.col("epoch") <= epoch)
+            write_epoch_once(held.agg(F.count(F.lit(1)).alias("published")), progress_root, epoch)
         fields.unpersist()
 
     q = start(lines, f"{checkpoint_root}/csv", foreach_batch=publish, trigger=trigger)

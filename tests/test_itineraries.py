@@ -86,16 +86,28 @@ def test_request_legs_split_every_way(spark):
     # a key in year-first order and empty airport codes.
     keys = spark.createDataFrame([("BOS-ATL-LAX-03-04-2008",), ("X-Y-Z-W-01-01-2008",), ("A-B-C-30-02-2008",),
                                   ("BOS-ATL-LAX-2008-04-03",), ("---01-02-2008",)], "trip_key string")
-    got = {(r["half"], r["origin"], r["dest"], r["flight_date"].isoformat()) for r in I.request_legs(keys).collect()}
+    got = {(r["half"], r["route"], r["flight_date"].isoformat()) for r in I.request_legs(keys).collect()}
     assert got == {
-        ("first", "BOS", "ATL", "2008-04-03"), ("second", "ATL", "LAX", "2008-04-05"),
-        ("first", "X", "Y", "2008-01-01"), ("second", "Y", "Z-W", "2008-01-03"),
-        ("first", "X", "Y-Z", "2008-01-01"), ("second", "Y-Z", "W", "2008-01-03"),
-        ("first", "X-Y", "Z", "2008-01-01"), ("second", "Z", "W", "2008-01-03"),
-        ("first", "", "", "2008-02-01"), ("second", "", "", "2008-02-03"),
+        ("first", "BOS-ATL", "2008-04-03"), ("second", "ATL-LAX", "2008-04-05"),
+        ("first", "X-Y", "2008-01-01"), ("second", "Y-Z-W", "2008-01-03"),
+        ("first", "X-Y-Z", "2008-01-01"), ("second", "Z-W", "2008-01-03"),
+        ("first", "-", "2008-02-01"), ("second", "-", "2008-02-03"),
     }
 
 
+def test_a_key_of_many_dashes_gives_two_groups_a_dash(spark):
+    keys = spark.createDataFrame([("-" * 2000 + "-01-01-2008",)], "trip_key string")
+    assert I.request_legs(keys).count() == 2 * 1999
+
+
+def test_answers_say_why_a_request_has_no_trip(spark):
+    found = spark.createDataFrame([("A-B-C-01-01-2008", 5.0), ("A-B-C-01-01-2008", 3.0)], "trip_key string, total_arr_delay double")
+    keys = ["A-B-C-01-01-2008", "A-B-D-01-01-2008", "A-B-C-30-02-2008", "A-B-C-01-01-2008 "]
+    requests = spark.createDataFrame(list(enumerate(keys)), "request_id long, trip_key string")
+    got = {r.request_id: (r.status, r.itineraries, r.total_arr_delay) for r in I.answer_requests(found, requests).collect()}
+    assert got == {0: ("found", 2, 3.0), 1: ("no_trip", 0, None), 2: ("bad_key", 0, None), 3: ("bad_key", 0, None)}
+
+
 def test_requests_pushdown_equals_filtering_all_itineraries(spark, tables):
     from skyledger.plans.inputs import flights_from_topic
     from skyledger.sources.tables import read_table

@@ -44,7 +44,7 @@ def test_records_after_start_is_strict(spark, tables):
     mid = dt.datetime(2021, 7, 12, 8, 30, tzinfo=dt.timezone.utc)
     after = PT.records_after_start(spark, d, mid)
     assert after.count() == payloads.where(F.col("approximate_arrival") > F.lit(mid)).count() > 0
-    assert PT.records_after_start(spark, d).count() == 0
+    assert 0 < PT.records_after_start(spark, d).count() < PT.decode_shard_payloads(spark, d).count()
 
 
 def test_watched_rankings_are_filtered_full_rankings(spark, tables):

@@ -91,3 +91,26 @@ def test_typing_edge_cases(spark):
                                           "CRSArrTime", "ArrTime"]})
         want = brute.typed(fields)
         assert {k: r[k] for k in want} == want, src
+
+
+def test_only_one_whole_object_is_a_message(spark):
+    import json
+
+    from skyledger.schema import MESSAGE_FIELDS
+    from skyledger.sources.messages import classify_messages
+
+    # Made-up messages: a good one with white space around it, then ones with something after the object.
+    good = json.dumps({f: "1" for f in MESSAGE_FIELDS})
+    texts = [f" {good}\n", f"{good} xyz", good + good, f"{good},{good}", good + "}", good + "]", good[:-1], f"[{good}]", "", "1"]
+    rows = spark.createDataFrame([(0, i, t.encode()) for i, t in enumerate(texts)], "partition int, offset long, value binary")
+    got = {r.offset: (r.reason, r.Origin) for r in classify_messages(rows).collect()}
+    assert got == {0: (None, "1")} | {i: ("bad_json", None) for i in range(1, len(texts))}
+
+
+def test_numbers_out_of_range_are_null(spark):
+    from pyspark.sql import functions as F
+
+    from skyledger.functions.numbers import decimal_number
+
+    rows = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",), ("Infinity",)], "t string")
+    assert [r[0] for r in rows.select(decimal_number(F.col("t"))).collect()] == [None, None, 1000.0, None]

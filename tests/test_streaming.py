@@ -204,3 +204,21 @@ def test_watched_origin_stream_equals_batch(spark, tables, topic_files):
     flights = typed_flights(decode_messages(read_table(spark, tables["sf0.001"], "flight_messages")))
     want = IT.origin_dest_items(R.top_dests_by_origin(flights).where(F.col("origin").isin(WATCHED_ORIGINS)))
     assert _rows(got) == _rows(want) and got.count() > 0
+
+
+def test_restarted_job_reads_a_shard_that_appeared_later(spark, tables):
+    import os
+
+    import pyarrow.parquet as pq
+
+    from skyledger.plans.tokens import archive_payloads
+    from skyledger.sources.tables import read_table
+    from skyledger.streaming.jobs import stream_payload_archive
+
+    records, folder, state = read_table(spark, tables["sf0.001"], "shard_records"), _tmp(), _tmp()
+    old = F.col("shard_id") == records.agg(F.min("shard_id")).first()[0]
+    for name, part in (("a", records.where(old)), ("b", records.where(~old))):
+        os.makedirs(f"{folder}/{name}")
+        pq.write_table(part.toArrow(), f"{folder}/{name}/shard_records.parquet")
+        got = stream_payload_archive(spark, folder, state_dir=state)
+    assert got.count() == archive_payloads(spark, tables["sf0.001"]).count()
