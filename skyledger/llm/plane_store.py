@@ -13,6 +13,8 @@ that Spark knows can hold and whose commits survive lost executors.
 """
 
 import os
+import re
+import string
 import struct
 from collections.abc import Iterator
 
@@ -24,6 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from skyledger.llm.arrow_text import blocks
 
@@ -32,7 +36,11 @@ BLOCK_IDS = 1 << 16
 #: A chunk ends with the document that brings it to so many ids.
 CHUNK_IDS = 1 << 19
 #: Encoded words kept by a task, at about 200 bytes each.
-CACHED_WORDS = 250_000
+CACHED_WORDS = 800_000
+#: Stands between words that are encoded in one call.
+MARK = "\x01"
+_RUNS = re.compile("[a-z]+|[^a-z]+")
+_SIGNS = string.punctuation
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -49,40 +57,67 @@ def from_planes(planes: list[bytes]) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that ignores case and never joins words over a space, each distinct word once."""
+    """Encodes texts with a tokenizer that ignores case, never joins words over a space and keeps a run of letters whole; each distinct word once."""
 
     def __init__(self, definition: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer, self.letters = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        for tokenizer in (self.tokenizer, self.letters):
+            tokenizer.no_truncation()
+            tokenizer.no_padding()
+        # Runs of a-z need no normalising, and no splitting but at spaces.
+        self.letters.normalizer = Sequence([])
+        self.letters.pre_tokenizer = WhitespaceSplit()
         self.words: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, without special tokens, as little-endian 32-bit numbers."""
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known, every = self.words, set().union(*split)
-        missing = [w for w in every if w not in known]
-        if len(missing) + len(known) > CACHED_WORDS:
-            known.clear()
-            missing = list(every)
-        parts = {w: _parts(w) for w in missing}
-        new = list({p for x in parts.values() for p in x if p not in known})
-        for i in range(0, len(new), 10_000):
-            part = new[i : i + 10_000]
-            for w, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
-                ids = x.ids
-                known[w] = struct.pack(f"<{len(ids)}I", *ids)
-        known.update((w, b"".join([known[p] for p in x])) for w, x in parts.items())
+        every = set().union(*split)
+        missing = every.difference(self.words)
+        if len(missing) + len(self.words) > CACHED_WORDS:
+            self.words = {w: self.words[w] for w in every - missing}
+        known, parts = self.words, {w: _parts(w) for w in missing}
+        letters, others, marked = [], [], []
+        for p in set().union(*parts.values()).difference(known):
+            (marked if MARK in p else letters if p.isascii() and p.isalpha() and p.islower() else others).append(p)
+        self._add(letters, self.letters, ",")
+        self._add(others, self.tokenizer, MARK)
+        for p in marked:
+            known[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, "<u4").tobytes()
+        known.update((w, b"".join([known[p] for p in x])) for w, x in parts.items() if len(x) != 1 or x[0] != w)
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
+    def _add(self, words: list[str], tokenizer: Tokenizer, mark: str) -> None:
+        """Encode words without ``mark``, many in one call with a mark between them: a call costs more than a word."""
+        (end_id,) = tokenizer.encode(mark, add_special_tokens=False).ids
+        for i in range(0, len(words), 10_000):
+            part = words[i : i + 10_000]
+            ids: list[int] = []
+            for x in tokenizer.encode_batch_fast([f" {mark} ".join(part[j : j + 100]) for j in range(0, len(part), 100)], add_special_tokens=False):
+                ids += x.ids
+                ids.append(end_id)
+            found = np.array(ids, "<u4")
+            data, start = found.tobytes(), 0
+            for w, end in zip(part, (4 * np.flatnonzero(found == end_id)).tolist(), strict=True):
+                self.words[w] = data[start:end]
+                start = end + 4
+
 
 def _parts(word: str) -> list[str]:
-    """An ASCII word in lower case, apart from a comma or full stop after its last letter; any other word as it is."""
-    if not word.isascii() or "<" in word:
+    """Parts of a word that are encoded by themselves.
+
+    They are the runs of letters and of other characters in an ASCII word, in lower
+    case, and the signs after the last letter of any other word.  Words with an
+    apostrophe or with what may be a special token stay whole.
+    """
+    if "<" in word or "'" in word:
         return [word]
-    word = word.lower()
-    return [word[:-1], word[-1]] if word[-1:] in (",", ".") and word[-2:-1].isalpha() else [word]
+    if word.isascii():
+        word = word.lower()
+        return [word] if word.isalpha() else _RUNS.findall(word)
+    core = word.rstrip(_SIGNS)
+    return [core, word[len(core) :]] if len(core) < len(word) and core[-1].isascii() and core[-1].isalpha() else [word]
 
 
 _encoders: dict[int, WordEncoder] = {}
