@@ -83,21 +83,41 @@ def _sets(batch: pa.RecordBatch, size: int, classes: np.ndarray) -> list[np.ndar
     return out
 
 
-def _prefix_table(docs: DataFrame, size: int, percent: int, classes) -> DataFrame:
-    """(id, key, n, prefix) of each document; a text met before in the same task has a null prefix."""
+def _unseen(batches: Iterator[pa.RecordBatch], wanted: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """Rows whose ``key`` no earlier row of the task has had, of the ``wanted`` texts only if given."""
+    seen: set[int] = set()
+    for batch in batches:
+        keys = batch.column("key").to_numpy()
+        keep = np.ones(len(keys), bool) if wanted is None else wanted[keys & ((1 << WANTED_BITS) - 1)]
+        for i in np.flatnonzero(keep):
+            keep[i] = (key := int(keys[i])) not in seen
+            seen.add(key)
+        yield batch.filter(pa.array(keep))
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in blocks(batches):
+
+def _prefixes(texts: DataFrame, size: int, percent: int, classes) -> DataFrame:
+    """(gram, at_size, key) of the first n-grams of each text."""
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(_unseen(batches)):
             sets = _sets(batch, size, classes.value)
-            keys, heads = batch.column("key").to_pylist(), []
-            for key, x in zip(keys, sets, strict=True):
-                heads.append(None if key in seen or not len(x) else x[: len(x) - -(-percent * len(x) // 100) + 1])
-                seen.add(key)
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array([len(x) for x in sets], pa.int64()), pa.array(heads, pa.list_(pa.int64()))], ["id", "key", "n", "prefix"])
+            sizes = np.array([len(x) for x in sets], np.int64)
+            heads = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+            at = np.arange(heads.sum()) - np.repeat(np.cumsum(heads) - heads, heads)
+            grams = np.concatenate([x[:n] for x, n in zip(sets, heads.tolist(), strict=True)])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (grams, at << 32 | np.repeat(sizes, heads), np.repeat(batch.column("key").to_numpy(), heads))], ["gram", "at_size", "key"])
+
+    return texts.mapInArrow(first, "gram long, at_size long, key long")
+
 
-    kind = T.StructType([docs.schema["id"], T.StructField("key", T.LongType()), T.StructField("n", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
-    return docs.mapInArrow(prefixes, kind)
+def _sizes(docs: DataFrame, size: int, classes) -> DataFrame:
+    """(id, key, n) of each document: n counts its distinct n-grams."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("key"), pa.array([len(x) for x in _sets(batch, size, classes.value)], pa.int64())], ["id", "key", "n"])
+
+    return docs.mapInArrow(count, T.StructType([docs.schema["id"], T.StructField("key", T.LongType()), T.StructField("n", T.LongType())]))
 
 
 def _led(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,17 +204,7 @@ def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, classes)
     wanted = pairs.sparkSession.sparkContext.broadcast(_wanted(rows.select("key")))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-
-        def chosen(batch: pa.RecordBatch) -> pa.RecordBatch:
-            keys = batch.column("key").to_numpy()
-            keep = wanted.value[keys & ((1 << WANTED_BITS) - 1)]
-            for i in np.flatnonzero(keep):
-                keep[i] = (key := int(keys[i])) not in seen
-                seen.add(key)
-            return batch.filter(pa.array(keep))
-
-        for batch in blocks(map(chosen, batches)):
+        for batch in blocks(_unseen(batches, wanted.value)):
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array([x.tobytes() for x in _sets(batch, size, classes.value)], pa.binary())], ["key", "grams"])
 
     grams = texts.mapInArrow(sets, "key long, grams binary").groupBy("key").agg(F.first("grams").alias("grams"))
@@ -214,9 +224,8 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     source = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("key"), F.col(text).alias("text"))
     texts = source.select("key", "text")
     classes = docs.sparkSession.sparkContext.broadcast(_frequency_classes(texts, size))
-    table = saved(_prefix_table(source, size, percent, classes), "ngram-prefixes")
-    grams = table.where("prefix IS NOT NULL").select("key", "n", F.posexplode("prefix").alias("at", "gram"))
-    grams = grams.select("gram", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("n")).alias("at_size"), "key")
+    # Texts are read again for their sizes, as the n-grams would take far more room than the texts' second reading takes time.
+    grams = _prefixes(texts, size, percent, classes)
     shared = saved(grams.repartition("gram").sortWithinPartitions("gram", "at_size", "key").mapInArrow(_led, "gram long, at_size long, key long, lead_at long, lead long"), "ngram-shared")
 
     led = shared.where(f"key <> lead AND {_possible(percent, 'at_size', 'lead_at')}").groupBy("key", "lead").agg(F.count("*").alias("n"))
@@ -233,7 +242,7 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     more = saved(_links(saved(pairs.join(tried, ["a", "b"], "left_anti"), "ngram-pairs"), texts, size, percent, classes), "ngram-links")
     roots = connected_components(links.union(more))
 
-    rows = table.select("id", "n", "key").join(roots, F.col("key") == F.col("node"), "left")
+    rows = saved(_sizes(source, size, classes), "ngram-sizes").join(roots, F.col("key") == F.col("node"), "left")
     rows = rows.select("id", "n", F.when(F.col("n") > 0, F.coalesce("root", "key")).alias("root"))
     smallest = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("id").alias("smallest"))
     return rows.join(smallest, "root", "left").select(F.col("id").alias(doc_id), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("smallest")).otherwise(F.col("id")).alias("component_id"))
