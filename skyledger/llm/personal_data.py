@@ -34,12 +34,12 @@ _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-#: Looser forms of each kind. None can run over more than a few hundred characters.
+#: Looser forms of each kind. A secret may have any length, such as a signature or a key on one line; its run is taken whole, without going back.
 _PROPOSALS = {
     "email": re.compile(r"(?<![\w.])[\w.+-]{1,64}(?: ?[\[(] ?at ?[\])] ?| at )[\w-]{1,63}(?:(?: ?[\[(] ?dot ?[\])] ?| dot |\.)[\w-]{1,63}){1,4}"),
     "card": re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9]){11,18}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9+(])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"),
-    "secret": re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,256}(?![\w+/=-])"),
+    "secret": re.compile(r"(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}+(?![\w+/=-])"),
 }
 #: Words before a span that speak for its kind.
 _CONTEXT = {

@@ -1,6 +1,7 @@
 """Operators on small odd documents against plain-Python statements of their rules."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -97,6 +98,15 @@ def test_personal_data_keeps_the_certain_spans(spark):
     assert masked[3].startswith("[PHONE] and") and masked[11] is None and masked[6] == texts[6]
 
 
+def test_long_secrets_are_masked_whole(spark):
+    # Tokens made up for this test, as long as signatures and keys on one line.
+    rng = random.Random(3)
+    tokens = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/") for _ in range(n)) for n in [40, 256, 257, 342, 1600] * 8]
+    docs = documents(spark, [f'{prose(9, i)} token = "{t}" {prose(9, i + 1)}' for i, t in enumerate(tokens)] + [f"{prose(9, i)} commit {i:040x} {prose(9, i)}" for i in range(40)])
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs, personal_data.fit_span_model(docs)).collect()}
+    assert all('token = "[SECRET]"' in masked[i] for i in range(len(tokens)))
+
+
 def test_changed_license_notices_are_found_once(spark):
     notice = "Released under the terms of the MIT License"
     texts = [f"é {prose(20, 1)}\nLicensed under the Apache License, Version 2.0. {prose(9, 2)}", notice, *odd_texts(), "Licensed under the GNU Public License version 3"]
