@@ -28,14 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id."""
-    return docs.join(similar_groups(docs).where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """One document of each group of near duplicates, that with the smallest id.
+
+    Ids may be null or repeated, so each row gets a number; it is stored with the row, as a second reading could number rows anew.
+    """
+    rows = saved(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-documents")
+    # Null ids come last, and of equal ids one row is the smallest.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_number")
+    groups = similar_groups(rows.select(place.alias("place"), "text"), doc_id="place")
+    first = groups.select(F.col("component_id")["row_number"].alias("row_number")).distinct()
+    return rows.join(first, "row_number", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    found = find_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Documents that hold no passage of a benchmark item; equal texts are judged alike, whatever their ids."""
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    found = find_contamination(keyed, read_table(spark, tables_dir, "benchmark"), doc_id="text_key")
+    return keyed.join(found.where("contaminated").select("text_key").distinct(), "text_key", "left_anti").select(*docs.columns)
 
 
 def mask_people(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
