@@ -15,10 +15,8 @@ from skyledger.llm.storage import saved
 _SPACE = r"\x20\x09-\x0D"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: A line is boilerplate in more than this share of its host's documents ...
-LINE_SHARE = 0.1
-#: ... but never in so few of them, and always in more than so many.
-LINE_FEW, LINE_MANY = 10, 1000
+#: A line is boilerplate in more than so many of its host's documents, however many the host has.
+LINE_LIMIT = 6
 #: A document needs this share of its characters outside boilerplate lines.
 LEAST_LEFT = 0.5
 
@@ -68,10 +66,8 @@ def measure_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), "n_repeat_words", plain.alias("lines")), "text-measures")
 
     own = rows.select("row", "host", "key", F.inline("lines"))
-    shared = own.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_FEW)
-    hosts = rows.select("host", "key").distinct().groupBy("host").agg(F.count("*").alias("texts"))
-    limit = F.least(F.lit(LINE_MANY), F.greatest(F.lit(LINE_FEW), LINE_SHARE * F.col("texts")))
-    common = saved(shared.join(hosts, shared["host"].eqNullSafe(hosts["host"])).where(F.col("n") > limit).select(shared["host"].alias("of"), F.col("line").alias("common")), "common-lines")
+    shared = own.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_LIMIT)
+    common = saved(shared.select(F.col("host").alias("of"), F.col("line").alias("common")), "common-lines")
     marked = own.join(common, F.col("line").eqNullSafe(F.col("common")) & F.col("host").eqNullSafe(F.col("of")), "left")
     shares = marked.groupBy("row").agg((F.sum(F.when(F.col("common").isNotNull(), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("common_share"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

@@ -72,6 +72,14 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert kept == set(range(30, 60))
 
 
+def test_a_passage_counts_alike_on_hosts_of_any_size(spark):
+    passage = prose(60, 4)
+    rows = [(i, f"{passage}\n{prose(5, i)}" if i % 1000 < 7 else prose(60, i), "en", f"host{i // 1000}", None, None) for i in [*range(400), *range(1000, 1008)]]
+    rows += [(i, f"{passage}\n{prose(5, i)}", "en", "host2", None, None) for i in range(2000, 2006)]  # too few documents
+    dropped = {r.doc_id for r in line_quality.measure_quality(spark.createDataFrame(rows, SCHEMA)).where("NOT kept").collect()}
+    assert dropped == {*range(7), *range(1000, 1007)}
+
+
 def _personal_data(text):
     rules = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
     out = []
