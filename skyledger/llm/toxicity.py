@@ -7,7 +7,9 @@ decide.  A document's score is the difference of the two log-likelihoods per
 word, made a probability by labelled documents that neither model has seen.
 
 Spelling contexts catch a word's inflected and misspelled forms.  A context is
-the up to five bytes before a letter, back to the word's start.
+the up to five bytes before a letter, back to the word's start.  So a word's
+likelihoods depend on its spelling alone: each distinct word is valued once, from
+a table of all contexts, and texts are joined to the words that speak for toxicity.
 """
 
 from collections.abc import Iterator
@@ -17,22 +19,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from skyledger.llm.arrow_text import NON_WORD, blocks, text_bytes
+from skyledger.llm.arrow_text import NON_WORD, blocks, text_bytes, words
 from skyledger.llm.storage import saved
 
 #: Bytes of a letter and its context, packed in one number.
 ORDER = 6
-#: The models are broadcast as a table of 2 ** 21 differences, 8 MB at any scale; contexts that fall together share a mean.
-TABLE_BITS = 21
-_SLICES = 32
+#: The filter that spares the join most words has 64 * 2 ** 17 bits, 1 MB; words that it lets through wrongly find no value.
+FILTER_BITS = 17
+#: Distinct words that a task remembers; words met again after that are only sent twice.
+_REMEMBERED = 2_000_000
 #: Labelled documents used at most: 9 MB of broadcast keys.
 MAX_LABELS = 1_000_000
 DISCOUNT = 0.5
 #: A word counts by how far its difference is above this; most words differ a little by chance.
 MARGIN = 2.0
-_MIX = np.uint64(0x9E3779B97F4A7C15)
 _BREAK = 1
 _CODES = np.arange(256, dtype=np.uint8)
 _CODES[65:91] += 32
@@ -59,10 +60,6 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[1:][keep[1:]], rows[keep[1:]]
 
 
-def _bucket(grams: np.ndarray) -> np.ndarray:
-    return ((grams * _MIX) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-
-
 def _summed(parts: list[np.ndarray]) -> np.ndarray:
     """Rows (gram, counts...) with the counts of equal grams added up."""
     rows = np.concatenate(parts)
@@ -73,9 +70,9 @@ def _summed(parts: list[np.ndarray]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``table``: log-likelihood difference of each bucket of letters in context; a score's slope and offset."""
+    """``differences``: (gram, difference) of each letter in context, a table as long as the texts need; a score's slope and offset."""
 
-    table: np.ndarray
+    differences: DataFrame
     slope: float
     offset: float
 
@@ -113,7 +110,7 @@ def _count(docs: DataFrame, labels) -> DataFrame:
 
 
 def _differences(counts: DataFrame) -> DataFrame:
-    """(gram, n, difference): how much likelier the letter is after its context in toxic than in ordinary texts."""
+    """(gram, difference): how much likelier the letter is after its context in toxic than in ordinary texts."""
     shorter = F.col("gram").bitwiseAND((1 << 8 * (ORDER - 1)) - 1)
     rows = counts.withColumns({"context": F.shiftright("gram", 8), "short": shorter, "short_context": F.shiftright(shorter, 8)})
     by = {c: Window.partitionBy(c) for c in ("context", "short", "short_context")}
@@ -127,62 +124,59 @@ def _differences(counts: DataFrame) -> DataFrame:
         spared = DISCOUNT * F.sum(F.when(F.col(n) > 0, 1).otherwise(0)).over(by["context"])
         return F.when(total > 0, (F.greatest(F.col(n) - DISCOUNT, F.lit(0.0)) + spared * F.col("shared")) / total).otherwise(F.col("shared"))
 
-    return rows.withColumn("shared", shared).select("gram", "n", F.log(likelihood("toxic") / likelihood("ordinary")).alias("difference"))
-
-
-def _table(differences: DataFrame) -> np.ndarray:
-    """Mean difference of each bucket, weighted by how often its letters occur."""
-    size = (1 << TABLE_BITS) // _SLICES
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = _bucket(batch.column(0).to_numpy().astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int32)) for x in np.divmod(at, size)] + batch.columns[1:], ["part", "at", "n", "difference"])
+    return rows.withColumn("shared", shared).select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("difference"))
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            part, at, n, difference = (x.to_numpy() for x in batch.columns)
-            for p in np.unique(part):
-                own, total = part == p, sums.setdefault(int(p), np.zeros((2, size)))
-                total[0] += np.bincount(at[own], n[own] * difference[own], size)
-                total[1] += np.bincount(at[own], n[own], size)
-        cells = [(total / np.maximum(n, 1)).astype(np.float32).tobytes() for total, n in sums.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(cells, pa.binary())], ["part", "cells"])
 
-    placed = differences.mapInArrow(place, "part int, at int, n long, difference double")
-    out = np.zeros((_SLICES, size), np.float32)
-    for part, cells in placed.repartition(16, "part").mapInArrow(fill, "part int, cells binary").collect():
-        out[part] = np.frombuffer(cells, np.float32)
-    return out.reshape(-1)
+def _word_values(texts: DataFrame, differences: DataFrame) -> DataFrame:
+    """(word, value) of each distinct word that is clearly likelier in toxic texts; its value is by how much."""
 
-
-def _means(texts: pa.Array, table: np.ndarray) -> np.ndarray:
-    """Each text's log-likelihood difference per word, of words clearly likelier in toxic texts; 0 if it has none."""
-    grams, rows = _grams(texts)
-    ends = np.flatnonzero((grams & np.uint64(255)) == _BREAK)
-    if not len(ends):
-        return np.zeros(len(texts))
-    total = np.cumsum(table[_bucket(grams)], dtype=np.float64)[ends]
-    own = np.maximum(np.diff(total, prepend=0) - MARGIN, 0)
-    return np.bincount(rows[ends], own, len(texts)) / np.maximum(np.bincount(rows[ends], minlength=len(texts)), 1)
-
-
-def _calibrated(docs: DataFrame, labels, table) -> tuple[float, float]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.int64)
+        for batch in blocks(batches):
+            grams, _ = _grams(batch.column("text"))
+            ends = np.flatnonzero((grams & np.uint64(255)) == _BREAK) + 1
+            found, first = np.unique(words(batch.column("text"), NON_WORD)[0].view(np.int64), return_index=True)
+            new = ~np.isin(found, seen)
+            seen = np.concatenate([seen if len(seen) < _REMEMBERED else seen[:0], found[new]])
+            spelled = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(grams.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(found[new]), spelled.take(pa.array(first[new]))], ["word", "grams"])
+
+    known = texts.select("text").mapInArrow(spell, "word long, grams array<long>").groupBy("word").agg(F.first("grams").alias("grams"))
+    summed = known.select("word", F.explode("grams").alias("gram")).join(differences, "gram").groupBy("word").agg(F.round(F.sum("difference") - MARGIN, 6).alias("value"))
+    return saved(summed.where("value > 0"), "toxicity-words")
+
+
+def _means(texts: DataFrame, differences: DataFrame) -> DataFrame:
+    """(of_text, mean) of each distinct text of ``texts`` (of_text, text): its words' values per word. Texts without such words are left out."""
+    values = _word_values(texts, differences)
+    slot, bit = F.col("word").bitwiseAND((1 << FILTER_BITS) - 1), F.shiftright("word", FILTER_BITS).bitwiseAND(63)
+    bits = values.groupBy(slot.alias("slot")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))).alias("bits")).toArrow()
+    table = np.zeros(1 << FILTER_BITS, np.int64)
+    table[bits.column("slot").to_numpy()] = bits.column("bits").to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(table)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            found, rows, _, _ = words(batch.column("text"), NON_WORD)
+            found, total = found.view(np.int64), np.bincount(rows, minlength=batch.num_rows)
+            maybe = (shared.value[found & ((1 << FILTER_BITS) - 1)] >> ((found >> FILTER_BITS) & 63)) & 1 == 1
+            found, rows = found[maybe], rows[maybe]
+            order = np.lexsort((found, rows))
+            found, rows = found[order], rows[order]
+            first = np.flatnonzero(np.concatenate([[True], (found[1:] != found[:-1]) | (rows[1:] != rows[:-1])])) if len(found) else np.zeros(0, np.int64)
+            share = np.diff(np.append(first, len(found))) / total[rows[first]]
+            yield pa.RecordBatch.from_arrays([batch.column("of_text").take(pa.array(rows[first])), pa.array(found[first]), pa.array(share)], ["of_text", "word", "share"])
+
+    # Copies of a text have equal shares and count once.
+    found = texts.mapInArrow(find, "of_text long, word long, share double").groupBy("of_text", "word").agg(F.max("share").alias("share"))
+    return found.join(values, "word").groupBy("of_text").agg(F.round(F.sum(F.col("share") * F.col("value")), 9).alias("mean"))
+
+
+def _calibrated(docs: DataFrame, labels: DataFrame, differences: DataFrame) -> tuple[float, float]:
     """Slope and offset of the logistic curve from differences to probabilities, on documents the models haven't seen."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, classes = labels.value
-
-        def labelled(batch: pa.RecordBatch) -> pa.RecordBatch:
-            return batch.filter(pa.array(np.isin(batch.column("key").to_numpy(), keys)))
-
-        for batch in blocks(map(labelled, batches)):
-            kind = classes[np.searchsorted(keys, batch.column("key").to_numpy())]
-            mean = np.round(_means(batch.column("text"), table.value), 4)
-            yield pa.RecordBatch.from_arrays([pa.array(mean), pa.array(kind)], ["mean", "toxic"])
-
-    rows = docs.mapInArrow(score, "mean double, toxic long").groupBy("mean", "toxic").count().orderBy("mean", "toxic").collect()
+    own = docs.join(F.broadcast(labels), "key").select(F.xxhash64("text").alias("of_text"), "text", "toxic")
+    means = _means(own.select("of_text", "text"), differences)
+    rows = own.select("of_text", "toxic").join(means, "of_text", "left").groupBy(F.round(F.coalesce("mean", F.lit(0.0)), 4).alias("mean"), "toxic").count().orderBy("mean", "toxic").collect()
     if len({r.toxic for r in rows}) < 2:
         return 0.0, -3.0
     x, y, n = (np.array(v, float) for v in zip(*rows, strict=True))
@@ -209,21 +203,17 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id
     keys, classes = (known.column(i).to_numpy() for i in range(2))
     last = keys % 4 == 0
     texts = docs.select(_key(doc_id).alias("key"), F.col(text).alias("text"))
-    learn, tune = (spark.sparkContext.broadcast((keys[x], classes[x])) for x in (~last, last))
-    table = _table(_differences(saved(_count(texts, learn), "toxicity-counts")))
-    return ToxicityModel(table, *_calibrated(texts, tune, spark.sparkContext.broadcast(table)))
+    learn = spark.sparkContext.broadcast((keys[~last], classes[~last]))
+    tune = spark.createDataFrame(pa.table({"key": pa.array(keys[last], pa.int64()), "toxic": pa.array(classes[last], pa.int64())}))
+    differences = saved(_differences(saved(_count(texts, learn), "toxicity-counts")), "toxicity-differences")
+    return ToxicityModel(differences, *_calibrated(texts, tune, differences))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs``, or its columns ``keep``, with ``toxicity`` from 0 to 1. Null and empty texts get the score of a text that speaks for neither class."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() != "toxicity"]
-    kind = T.StructType([docs.schema[c] for c in kept] + [T.StructField("toxicity", T.DoubleType())])
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = shared.value
-        for batch in blocks(batches, text):
-            p = 1 / (1 + np.exp(-np.clip(m.slope * _means(batch.column(text), m.table) + m.offset, -30, 30)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(p)], kind.names)
-
-    return docs.select(*dict.fromkeys(f"`{c}`" for c in [*kept, text])).mapInArrow(score, kind)
+    key = F.xxhash64(text)
+    means = saved(_means(docs.select(key.alias("of_text"), F.col(text).alias("text")), model.differences), "toxicity-means")
+    rows = docs.select(key.alias("of_text"), F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row")).join(means, "of_text", "left")
+    odds = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), model.slope * F.coalesce("mean", F.lit(0.0)) + model.offset))
+    return rows.select("row.*", (1 / (1 + F.exp(-odds))).alias("toxicity"))

@@ -87,3 +87,21 @@ def test_toxicity_on_unseen_documents(spark):
     assert sum((scores[i] >= 0.3) == bool(toxic[i]) for i in unseen) >= 0.95 * len(unseen)
     assert scores[600] < 0.3 and scores[601] < 0.3
     assert toxicity.fit_toxicity_model(docs, labels.limit(0)).slope == 0
+
+
+def test_toxicity_tells_all_spellings_apart(spark):
+    texts = [f"{prose(60, i)} {'Zorger zorgs' if i % 4 == 0 else 'Tables'}" for i in range(200)] + ["zorger " * 3, "zorger " * 3, None]  # a made-up insult
+    docs = documents(spark, texts)
+    model = toxicity.fit_toxicity_model(docs, spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(200)], "doc_id long, toxic long"))
+    difference = {r.gram: r.difference for r in model.differences.collect()}
+
+    def spelled(word):
+        marked = b"\1" + word + b"\1"
+        return [int.from_bytes(marked[max(0, i - 5) : i + 1], "big") for i in range(1, len(marked))]
+
+    split = {i: (t or "").encode().lower().split() for i, t in enumerate(texts)}
+    assert set(difference) == {g for found in split.values() for w in found for g in spelled(w)}
+    for r in toxicity.score_toxicity(docs, model).collect():
+        own = [max(0, sum(difference[g] for g in spelled(w)) - toxicity.MARGIN) for w in split[r.doc_id]]
+        expected = 1 / (1 + np.exp(-np.clip(model.slope * sum(own) / max(1, len(own)) + model.offset, -30, 30)))
+        assert abs(r.toxicity - expected) < 1e-4
