@@ -72,7 +72,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
 
     ``coverage`` is the share of the notice's words that the text has in order, at
     least ``least``; start and end are code points.  Of overlapping finds the one with
-    the most matched words stays, ties go to the earlier notice.  Letters' case,
+    the most matched words stays, ties go to the higher coverage and then the earlier notice.  Letters' case,
     punctuation and white space don't matter.  Null and empty texts have no notices;
     repeated rows give repeated finds.
     """
@@ -96,7 +96,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
             if matched >= least * len(own):
                 found.append((matched, notice, low + first, low + last))
         kept: list[tuple[int, int, int, int]] = []
-        for x in sorted(found, key=lambda x: (-x[0], x[1], x[2])):
+        for x in sorted(found, key=lambda x: (-x[0], len(index[3][x[1]]), x[1], x[2])):
             if all(x[3] < k[2] or x[2] > k[3] for k in kept):
                 kept.append(x)
         return sorted(kept, key=lambda x: x[2])

@@ -123,6 +123,16 @@ def test_changed_license_notices_are_found_once(spark):
     assert found == {0: ("Apache-2.0", "Licensed under the Apache License, Version 2.0"), 1: ("MIT", notice), len(texts) - 1: ("GPL-3.0", texts[-1])}
 
 
+def test_the_closest_license_notice_wins(spark):
+    header = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = {
+        header.format("program", "Affero ", "3"): "AGPL-3.0", header.format("library", "Lesser ", "2.1"): "LGPL-2.1", header.format("library", "Lesser ", "3"): "LGPL-3.0",
+        header.format("program", "", "2"): "GPL-2.0", header.format("program", "", "3"): "GPL-3.0",
+        **{f"Licensed under CC {x} {v}": f"CC-{x}-{v}" for x in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-ND", "BY-NC-SA") for v in ("4.0", "3.0")}}
+    found = license_scan.scan_licenses(documents(spark, [f"{prose(9, 1)}\n{t}\n{prose(9, 2)}" for t in texts])).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.license) for r in found] == list(enumerate(texts.values()))
+
+
 @pytest.mark.parametrize("run", [
     ngram_join.similar_groups, line_quality.measure_quality, license_scan.scan_licenses,
     lambda d: personal_data.find_personal_data(d, personal_data.fit_span_model(d)),
