@@ -4,12 +4,13 @@ Every query takes (spark, tables_dir) and reads ``<tables_dir>/<table>.parquet``
 Tokenizer files are looked up in the folder that TOKENIZER_DIR names.
 """
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.llm import decontamination, hilbert_shards, license_scan, line_quality, ngram_join, personal_data, plane_store, toxicity, trie_bpe
+from skyledger.llm import decontamination, hilbert_shards, license_scan, line_quality, ngram_join, personal_data, plane_store, source_mixing, toxicity, trie_bpe, vector_codes
 from skyledger.sources.tables import read_table
 from skyledger.storage import fresh_dir
 
@@ -79,3 +80,19 @@ def curve_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     dimensions = {"source_bin": F.col("of_source"), "lang_bin": F.col("of_lang"), "size_bin": F.col("size").cast("double")}
     placed = hilbert_shards.assign_shards(docs, dimensions, 40, [F.col("size"), F.col("text_crc32"), F.col("doc_id")])
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), *dimensions)
+
+
+def vector_part_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's 16-part code, how far it is from the vector, and the sum of that over the vectors of its label."""
+    coded, codebooks = vector_codes.code_vectors(read_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    labels = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    found = coded.join(labels, F.col("label").eqNullSafe(F.col("of_label")))
+    return found.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", words.alias("size"))
+    return source_mixing.mix_sources(docs, [1, 2, 3]).documents.select("doc_id", "size", "source_size", "target", "taken")
