@@ -20,9 +20,11 @@ from skyledger.llm.storage import saved
 from skyledger.operators.sequence import number_rows
 
 BLOCK_WORDS = 64
-#: Slots that one task lays out.
-TASK_SLOTS = 1 << 20
-_CHUNK = 1 << 14
+#: Documents whose sizes one task adds up.
+TASK_DOCUMENTS = 1 << 20
+#: Slots that a task lays out, and those laid out from one row.
+TASK_SLOTS = 1 << 17
+CHUNK_SLOTS = 1 << 13
 
 
 class Mix(NamedTuple):
@@ -38,7 +40,7 @@ def running_totals(rows: DataFrame, order: list[Column], value: str) -> DataFram
 
     Totals are made inside runs of neighbouring places, then over the runs, so no task gets more than one run.
     """
-    placed = number_rows(rows, order, "place").withColumn("part", F.expr(f"place div {TASK_SLOTS}"))
+    placed = number_rows(rows, order, "place").withColumn("part", F.expr(f"place div {TASK_DOCUMENTS}"))
     placed = saved(placed, "placed-rows")
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row a run of a million rows.
@@ -65,17 +67,22 @@ def share_targets(sources: DataFrame, most: int) -> DataFrame:
     return sources.withColumn("target", F.least(F.col("weight") * F.lit(level), limit.cast("double")))
 
 
-def permuted(index: Column, size: Column, key: Column, turns: int = 24) -> Column:
-    """The place of ``index`` in a pseudorandom order of the numbers below ``size``, chosen by ``key``.
+def turns(size: Column, key: Column) -> Column:
+    """A number below ``size`` for each turn of ``permuted``, chosen by ``key``."""
+    return F.transform(F.sequence(F.lit(1), F.lit(16)), lambda i: F.pmod(F.xxhash64(key, i), size))
+
+
+def permuted(index: Column, size: Column, keys: Column) -> Column:
+    """The place of ``index`` in a pseudorandom order of the numbers below ``size``, given its ``turns``.
 
     In each turn every number has one partner, and a hash of the pair decides whether the two swap.
     """
 
-    def turn(x: Column, i: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(key, i), size) - x, size)
-        return F.when(F.xxhash64(key, i, F.greatest(x, partner)).bitwiseAND(1) == 0, partner).otherwise(x)
+    def turn(x: Column, key: Column) -> Column:
+        partner = F.pmod(key - x, size)
+        return F.when(F.xxhash64(key, F.greatest(x, partner)).bitwiseAND(1) == 0, partner).otherwise(x)
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(turns)), index, turn)
+    return F.aggregate(keys, index, turn)
 
 
 def mix_sources(docs: DataFrame, weights: list[int], shards: int = 64, most: int = 3, seed: int = 0) -> Mix:
@@ -100,11 +107,18 @@ def mix_sources(docs: DataFrame, weights: list[int], shards: int = 64, most: int
     sources = sources.withColumn("slots", F.when(F.col("blocks") > 0, F.least(F.round(F.col("target") * F.col("blocks") / F.col("source_size")).cast("long"), F.col("blocks") * most)).otherwise(0))
     sources = saved(sources, "mix-targets")
     n_slots = sources.agg(F.sum("slots")).first()[0] or 0
-    chunks = sources.where("slots > 0").select("grp", "blocks", "slots", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(_CHUNK).cast("long"))).alias("from"))
-    slots = chunks.repartition(n_slots // TASK_SLOTS + 1, "grp", "from").select(
-        "grp", "blocks", F.explode(F.sequence("from", F.least(F.col("from") + _CHUNK, F.col("slots")) - 1)).alias("slot"))
-    turn = F.xxhash64(F.lit(seed), "grp", F.expr("slot div blocks"))
-    slots = slots.select(F.pmod(F.xxhash64(F.lit(seed), "grp", "slot"), F.lit(shards)).cast("int").alias("shard"), "grp", "slot", permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), turn).alias("block"))
+
+    def steps(end: str, step: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(end) - 1, step))
+
+    # Passes through a source's blocks, then chunks of a pass, then slots.
+    passes = sources.where("slots > 0").select("grp", "blocks", "slots", steps("slots", F.col("blocks")).alias("passed"))
+    passes = passes.select("grp", "blocks", "passed", F.least("blocks", F.col("slots") - F.col("passed")).alias("n"))
+    chunks = passes.select("*", steps("n", F.lit(CHUNK_SLOTS).cast("long")).alias("from")).repartition(n_slots // TASK_SLOTS + 1, "grp", "passed", "from")
+    chunks = chunks.withColumn("turns", turns(F.col("blocks"), F.xxhash64(F.lit(seed), "grp", "passed")))
+    laid = chunks.select("grp", "blocks", "passed", "turns", F.explode(F.sequence("from", F.least(F.col("from") + CHUNK_SLOTS, F.col("n")) - 1)).alias("i"))
+    slot = F.col("passed") + F.col("i")
+    slots = laid.select(F.pmod(F.xxhash64(F.lit(seed), "grp", slot), F.lit(shards)).cast("int").alias("shard"), "grp", slot.alias("slot"), permuted(F.col("i"), F.col("blocks"), F.col("turns")).alias("block"))
     times = slots.groupBy("grp", "block").agg(F.count("*").alias("times"))
     found = placed.join(sources.select(F.col("source").alias("name"), "source_size", "target", "grp", "first"), F.col("source").eqNullSafe(F.col("name")))
     start = F.col("before") - F.col("first")

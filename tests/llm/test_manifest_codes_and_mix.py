@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.llm.merkle_manifest import build_manifest, fold, leaf_digest, proof_digest
-from skyledger.llm.source_mixing import mix_sources, permuted
+from skyledger.llm.source_mixing import mix_sources, permuted, turns
 from skyledger.llm.vector_codes import code_vectors, nearest_entries
 
 
@@ -114,7 +114,7 @@ def test_codes_of_few_vectors_and_of_none(spark):
 def test_permutations_visit_every_number(spark):
     sizes = [1, 2, 3, 10, 257]
     rows = spark.createDataFrame([(n, i, k) for n in sizes for i in range(n) for k in (1, 2)], "n long, i long, k long")
-    got = rows.groupBy("n", "k").agg(F.sort_array(F.collect_list(permuted(F.col("i"), F.col("n"), F.col("k")))).alias("x")).collect()
+    got = rows.groupBy("n", "k").agg(F.sort_array(F.collect_list(permuted(F.col("i"), F.col("n"), turns(F.col("n"), F.col("k"))))).alias("x")).collect()
     assert all(r.x == list(range(r.n)) for r in got) and len(got) == 2 * len(sizes)
 
 
