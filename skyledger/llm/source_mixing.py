@@ -125,6 +125,6 @@ def mix_sources(docs: DataFrame, weights: list[int], shards: int = 64, most: int
     found = found.select("place", "doc_id", "source", "size", "source_size", "target", "grp", start.alias("start"), (start + F.col("size")).alias("end"))
     spans = found.select("*", F.explode_outer(F.when(F.col("size") > 0, F.sequence(F.expr(f"start div {BLOCK_WORDS}"), F.expr(f"(end - 1) div {BLOCK_WORDS}")))).alias("block"))
     overlap = F.least("end", (F.col("block") + 1) * BLOCK_WORDS) - F.greatest("start", F.col("block") * BLOCK_WORDS)
-    taken = spans.join(times, ["grp", "block"], "left").groupBy("place", "doc_id", "source", "size", "source_size", "target").agg(
+    taken = spans.join(times.hint("merge"), ["grp", "block"], "left").groupBy("place", "doc_id", "source", "size", "source_size", "target").agg(
         F.coalesce(F.sum(F.col("times") * overlap), F.lit(0)).alias("taken"))
     return Mix(sources, slots, taken.drop("place"))
