@@ -1,12 +1,16 @@
 """Rendering results as items of the keyed tables, and combining item sets."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import shortest_decimal_text
+from skyledger.operators.rankings import rankings_from_state
 from skyledger.schema import ITINERARY_TABLE, ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, ROUTE_CARRIER_TABLE
 
 NONE_TEXT = "None"
+ITEM_SCHEMA = "table_name string, item_key string, value string"
 
 
 def key_text(*parts: str) -> Column:
@@ -47,6 +51,21 @@ def route_carrier_items(ranking: DataFrame) -> DataFrame:
     return ranking_items(ranking, ROUTE_CARRIER_TABLE, ["origin", "dest", "carrier"])
 
 
+def ranking_item_sets(state: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """Items of the three ranking tables by table name, all from one route-carrier aggregate."""
+    ranked = rankings_from_state(state, k)
+    return {
+        ORIGIN_CARRIER_TABLE: origin_carrier_items(ranked["origin_carrier"]),
+        ORIGIN_DEST_TABLE: origin_dest_items(ranked["origin_dest"]),
+        ROUTE_CARRIER_TABLE: route_carrier_items(ranked["route_carrier"]),
+    }
+
+
+def all_ranking_items(state: DataFrame, k: int = 10) -> DataFrame:
+    """Items of the three ranking tables in one table."""
+    return reduce(DataFrame.unionByName, ranking_item_sets(state, k).values())
+
+
 def itinerary_items(itineraries: DataFrame, table: str = ITINERARY_TABLE) -> DataFrame:
     """Items of the itinerary table.
 

@@ -1,6 +1,5 @@
 """Keyed-table jobs: rendering rankings as items and refreshing the stored tables."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +8,8 @@ from skyledger.operators import itineraries as I
 from skyledger.operators import rankings as R
 from skyledger.operators import tokens as TK
 from skyledger.plans.inputs import flights_from_topic, shard_payloads
-from skyledger.schema import (ITINERARY_TABLE, ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, RANKING_TABLES,
-                              ROUTE_CARRIER_TABLE, STREAM_ITEMS_TABLE)
-from skyledger.sinks.keyed_store import KeyedStore
+from skyledger.schema import RANKING_TABLES, STREAM_ITEMS_TABLE
+from skyledger.sinks.snapshots import SnapshotTable, put_over
 from skyledger.sources.tables import read_table
 from skyledger.storage import fresh_dir
 
@@ -31,24 +29,13 @@ def route_carrier_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return IT.route_carrier_items(R.top_carriers_by_route(flights_from_topic(spark, tables_dir)))
 
 
-def ranking_item_sets(flights: DataFrame) -> dict:
-    """Items of the three ranking tables, all from one route-carrier aggregate."""
-    ranked = R.rankings_from_state(R.route_carrier_state(flights))
-    return {
-        ORIGIN_CARRIER_TABLE: IT.origin_carrier_items(ranked["origin_carrier"]),
-        ORIGIN_DEST_TABLE: IT.origin_dest_items(ranked["origin_dest"]),
-        ROUTE_CARRIER_TABLE: IT.route_carrier_items(ranked["route_carrier"]),
-    }
-
-
 def ranking_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of all three ranking tables (q2.1.0, q2.2.0, q2.3.0) from one pass.
 
     The flights are decoded once and aggregated once per route and carrier;
     the per-origin means are rolled up from those sums and counts.
     """
-    sets = ranking_item_sets(flights_from_topic(spark, tables_dir))
-    return sets[ORIGIN_CARRIER_TABLE].unionByName(sets[ORIGIN_DEST_TABLE]).unionByName(sets[ROUTE_CARRIER_TABLE])
+    return IT.all_ranking_items(R.route_carrier_state(flights_from_topic(spark, tables_dir)))
 
 
 def upsert_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,18 +67,19 @@ def publish_token_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_all_rankings(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Refresh all five keyed tables in a keyed store and return their contents.
+    """Refresh all five keyed tables, kept as snapshots under ``store_root``, and return their contents.
 
-    The store starts from the stored items.  The three ranking tables are
-    replaced (items that left a ranking are deleted); q3.2 and stream-items get
-    the new items put on top.  Running it again leaves the contents unchanged.
+    They start from the stored items.  The three ranking tables are replaced; q3.2 and
+    stream-items get the new items put on top.  Running it again leaves the contents
+    unchanged.  The rankings share one aggregate of all flights, which is stored first.
+    Trips read the topic again, and rank only the legs that requests can use.
     """
-    store = KeyedStore(spark, store_root or fresh_dir(spark, "keyed-store"))
-    store.seed(IT.existing_items(read_table(spark, tables_dir, "keyed_items")))
-    # Decoded once and kept (spilling to disk) for the rankings and both leg halves.
-    flights = flights_from_topic(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    trips = I.itineraries_for_requests(flights, read_table(spark, tables_dir, "trip_requests"))
-    store.apply(replace=ranking_item_sets(flights),
-                put={ITINERARY_TABLE: IT.itinerary_items(trips), STREAM_ITEMS_TABLE: new_stream_items(spark, tables_dir)})
-    flights.unpersist()
-    return store.read().select("table_name", "item_key", "value")
+    store = SnapshotTable(spark, store_root or fresh_dir(spark, "keyed-tables"), IT.ITEM_SCHEMA)
+    held = store.read() if store.newest() else IT.existing_items(read_table(spark, tables_dir, "keyed_items")).drop("written_at")
+    path = fresh_dir(spark, "route-carrier-delays")
+    R.route_carrier_state(flights_from_topic(spark, tables_dir)).write.parquet(path)
+    trips = I.itineraries_for_requests(flights_from_topic(spark, tables_dir), read_table(spark, tables_dir, "trip_requests"))
+    streamed = new_stream_items(spark, tables_dir).withColumn("table_name", F.lit(STREAM_ITEMS_TABLE))
+    kept = put_over(held.where(~F.col("table_name").isin(RANKING_TABLES)), IT.itinerary_items(trips).unionByName(streamed), ["table_name", "item_key"])
+    store.write(kept.unionByName(IT.all_ranking_items(spark.read.parquet(path))))
+    return store.read()

@@ -30,3 +30,25 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _file_system(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = _file_system(spark, path)
+    return fs.exists(found)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of a folder's entries in order; none if there is no such folder."""
+    fs, found = _file_system(spark, path)
+    return sorted(st.getPath().getName() for st in fs.listStatus(found)) if fs.exists(found) else []
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself in this run."""
+    fs, found = _file_system(spark, path)
+    fs.delete(found, True)

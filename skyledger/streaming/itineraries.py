@@ -3,8 +3,7 @@
 A flight that loses to another flight of its own micro-batch can never be a
 best leg overall, so each micro-batch is reduced to its best legs (ties kept)
 and merged with the best legs of all earlier batches.  The merged best legs
-are written as the batch's epoch of a snapshot table, and the next batch
-reads only the newest snapshot, so the work per batch is bounded by the
+are written as a new snapshot, and the next batch reads only that, so the work per batch is bounded by the
 number of best legs (the tied minima of each half-day, route and day), not
 by the number of batches or flights seen.  From them the itineraries of the
 start dates a batch touched are rebuilt, so a late flight that beats an
@@ -18,27 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators import itineraries as I
-from skyledger.operators.items import itinerary_items
-from skyledger.schema import ITINERARY_TABLE
-from skyledger.sinks.epochs import append_epoch, epoch_numbers
-from skyledger.sinks.keyed_store import KeyedStore
+from skyledger.operators.items import ITEM_SCHEMA, itinerary_items
+from skyledger.sinks.snapshots import SnapshotTable
 from skyledger.streaming.rankings import flight_stream
 from skyledger.streaming.runner import drain, start
 
-
-def _snapshot(spark: SparkSession, legs_root: str, epoch: int) -> DataFrame:
-    # A replayed epoch appends the same legs twice; a leg is its half plus message id.
-    return spark.read.parquet(f"{legs_root}/epoch={epoch}").dropDuplicates(["half", "partition", "offset"])
-
-
-def _merge_best_legs(spark: SparkSession, legs_root: str, batch_best: DataFrame, epoch: int) -> DataFrame:
-    """Best legs of the newest snapshot before ``epoch`` together with the batch's."""
-    earlier = [e for e in epoch_numbers(spark, legs_root) if e < epoch]
-    if not earlier:
-        return batch_best
-    prev = _snapshot(spark, legs_root, earlier[-1]).select(*batch_best.columns)
-    return I.best_legs(prev.unionByName(batch_best).dropDuplicates(["half", "partition", "offset"])) \
-        .select(*batch_best.columns)
+LEG_DDL = ("half string, partition int, offset bigint, origin string, dest string, flight_date date, carrier string, "
+           "flight_num string, sched_dep timestamp_ntz, arr_delay double")
 
 
 def _touched_start_dates(batch_best: DataFrame, gap_days: int) -> DataFrame:
@@ -60,15 +45,15 @@ def _for_start_dates(best: DataFrame, dates: DataFrame, gap_days: int) -> DataFr
 def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, checkpoint: str,
                     on_update, trips=None, year: int = 2008, gap_days: int = 2,
                     trigger: dict | None = None, timeout_s=None, allowed_legs: DataFrame | None = None) -> None:
-    """Maintain the best legs of all history; call ``on_update(itineraries, start_dates, epoch)``.
+    """Maintain the best legs of all history; call ``on_update(best, start_dates, epoch)``.
 
-    ``itineraries`` are the best itineraries of the start dates the batch
-    touched, ``start_dates`` those dates.  ``trips`` (a list of (x, y, z, day))
+    ``best`` are the best legs of all flights so far, ``start_dates`` the days
+    whose trips the batch can have changed.  ``trips`` (a list of (x, y, z, day))
     or ``allowed_legs`` (rows of half, route, flight_date) keeps only
     legs that can serve the wanted trips, which also keeps the snapshot small.
     """
     flights = flight_stream(messages)
-    legs_root = f"{work_root}/best-legs"
+    kept = SnapshotTable(spark, f"{work_root}/best-legs", LEG_DDL)
 
     def step(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -76,10 +61,9 @@ def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, ch
         if allowed_legs is not None:
             legs = I.legs_for_requests(legs, allowed_legs)
         batch_best = I.best_legs(legs).select("half", *I.LEG_COLUMNS).persist()
-        append_epoch(_merge_best_legs(spark, legs_root, batch_best, epoch), legs_root, epoch)
+        kept.write(I.best_legs(kept.read(epoch).unionByName(batch_best)), epoch)
         dates = _touched_start_dates(batch_best, gap_days).persist()
-        best = _for_start_dates(_snapshot(spark, legs_root, epoch), dates, gap_days)
-        on_update(I.format_itineraries(I.connect_pairs(best, gap_days)), dates, epoch)
+        on_update(kept.read(epoch + 1), dates, epoch)
         for df in (dates, batch_best, batch):
             df.unpersist()
 
@@ -87,33 +71,24 @@ def run_itineraries(spark: SparkSession, messages: DataFrame, work_root: str, ch
     drain(q, timeout_s)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _day(d) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
 
 
 def run_requested_items(spark: SparkSession, messages: DataFrame, trips, store_root: str, work_root: str,
-                        checkpoint: str, trigger: dict | None = None, timeout_s=None) -> KeyedStore:
-    """Publish the best itineraries of a few requested trips to keyed table q3.2.
+                        checkpoint: str, trigger: dict | None = None, timeout_s=None) -> SnapshotTable:
+    """Keep the items of the best itineraries of a few requested trips.
 
-    Only legs that can serve the trips are kept.  Each trigger that touches a
-    requested start date replaces the table's items, so items of trips built
-    on a leg that a late flight beat are deleted.
+    Only legs that can serve the trips are kept.  Each trigger makes all items anew
+    from the best legs so far, so items of trips built on a leg that a late flight
+    beat are gone.
     """
-    store = KeyedStore(spark, store_root)
+    store = SnapshotTable(spark, store_root, ITEM_SCHEMA)
     keys = [f"{x}-{y}-{z}-" + _day(d).strftime("%d-%m-%Y") for x, y, z, d in trips]
-    legs_root = f"{work_root}/best-legs"
 
-    def publish(itineraries, dates, epoch: int) -> None:
-        # Few trips: rebuild all of them from the best legs kept so far.
-        best = _snapshot(spark, legs_root, epoch)
+    def publish(best: DataFrame, dates: DataFrame, epoch: int) -> None:
         every = I.format_itineraries(I.connect_pairs(best))
-        store.replace(itinerary_items(every.where(F.col("trip_key").isin(keys))), ITINERARY_TABLE, epoch)
+        store.write(itinerary_items(every.where(F.col("trip_key").isin(keys))), epoch)
 
     run_itineraries(spark, messages, work_root, checkpoint, publish, trips=trips,
                     trigger=trigger, timeout_s=timeout_s)
@@ -122,31 +97,21 @@ def run_requested_items(spark: SparkSession, messages: DataFrame, trips, store_r
 
 def run_requested_itineraries(spark: SparkSession, messages: DataFrame, requests: DataFrame, out_root: str,
                               work_root: str, checkpoint: str, trigger: dict | None = None,
-                              timeout_s=None) -> None:
-    """Keep the best itineraries of every requested trip key, replaced by start date.
+                              timeout_s=None) -> SnapshotTable:
+    """Keep the best itineraries of every requested trip key.
 
-    Each trigger appends, under its epoch, the requested itineraries of the
-    start dates it touched and the list of those dates; a start date's
-    current trips are those of the newest epoch that touched it.
+    Each trigger makes the itineraries of the start dates it touched anew and keeps
+    those of all other dates as they were.
     """
     keys = requests.select("trip_key").distinct()
+    table = SnapshotTable(spark, out_root, f"{I.ITINERARY_DDL}, start_date date")
 
-    def publish(itineraries, dates, epoch: int) -> None:
-        append_epoch(dates, f"{out_root}/touched", epoch)
-        wanted = I.requested_itineraries(itineraries, keys) \
+    def publish(best: DataFrame, dates: DataFrame, epoch: int) -> None:
+        trips = I.format_itineraries(I.connect_pairs(_for_start_dates(best, dates, 2)))
+        wanted = I.requested_itineraries(trips, keys) \
             .withColumn("start_date", F.to_date(F.substring("sched_depart_1", 7, 10), "dd/MM/yyyy"))
-        append_epoch(wanted, f"{out_root}/trips", epoch)
+        table.write(table.read(epoch).join(dates, "start_date", "left_anti").unionByName(wanted), epoch)
 
     run_itineraries(spark, messages, work_root, checkpoint, publish, trigger=trigger, timeout_s=timeout_s,
                     allowed_legs=I.request_legs(requests))
-
-
-def read_requested_itineraries(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current requested itineraries: per start date, the trips of its newest epoch."""
-    touched = spark.read.option("basePath", f"{out_root}/touched").parquet(f"{out_root}/touched")
-    newest = touched.groupBy("start_date").agg(F.max("epoch").alias("epoch"))
-    trips_root = f"{out_root}/trips"
-    if not _exists(spark, trips_root):
-        return spark.createDataFrame([], I.ITINERARY_DDL)
-    trips = spark.read.option("basePath", trips_root).parquet(trips_root)
-    return trips.join(newest, ["start_date", "epoch"], "left_semi").select(*I.ITINERARY_COLUMNS).dropDuplicates()
+    return table

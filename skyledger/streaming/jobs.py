@@ -12,13 +12,14 @@ processing-time trigger instead.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.items import existing_items
 from skyledger.operators.itineraries import ITINERARY_COLUMNS
-from skyledger.schema import (ITINERARY_TABLE, ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, ROUTE_CARRIER_TABLE,
+from skyledger.schema import (ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, RANKING_TABLES, ROUTE_CARRIER_TABLE,
                               TYPED_FLIGHT_COLUMNS, WATCHED_ORIGINS, WATCHED_ROUTES, WATCHED_TRIPS)
-from skyledger.sinks.epochs import read_latest_by_key
+from skyledger.sinks.external import FolderStore, put_partitions
 from skyledger.sources.streams import read_shard_streams, read_topic_stream
 from skyledger.sources.tables import read_table
-from skyledger.storage import fresh_dir
+from skyledger.storage import fresh_dir, path_exists
 from skyledger.streaming import itineraries as SI
 from skyledger.streaming import rankings as SR
 from skyledger.streaming import stores as SS
@@ -42,14 +43,27 @@ def _dir(spark: SparkSession, state_dir: str | None, name: str) -> str:
     return f"{state_dir.rstrip('/')}/{name}" if state_dir else fresh_dir(spark, name)
 
 
-def _items(store, table: str) -> DataFrame:
-    return store.read([table]).select("table_name", "item_key", "value")
-
-
 def _ranking_job(spark, tables_dir, state_dir, table, name, **kw) -> DataFrame:
     store = SR.run_ranking_items(spark, topic_stream(spark, tables_dir), table, _dir(spark, state_dir, f"{name}-store"),
                                  _dir(spark, state_dir, f"{name}-checkpoint"), **kw)
-    return _items(store, table)
+    return store.read()
+
+
+def stream_sync_ranking_store(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ranking items that an external store held before the run or holds after it, each stored or deleted.
+
+    The store starts with the stored items of all tables.
+    """
+    folder = _dir(spark, state_dir, "external-store")
+    store, stored = FolderStore(folder), read_table(spark, tables_dir, "keyed_items")
+    if not path_exists(spark, folder):
+        put_partitions(existing_items(stored).select("table_name", "item_key", "value"), lambda: FolderStore(folder), batch_size=1000)
+    held = existing_items(stored, RANKING_TABLES).select("table_name", "item_key", "value")
+    SR.run_store_sync(spark, topic_stream(spark, tables_dir), lambda: FolderStore(folder), held,
+                      _dir(spark, state_dir, "sync-sent"), _dir(spark, state_dir, "sync-checkpoint"))
+    keys = ["table_name", "item_key"]
+    now = store.read(spark).where(F.col("table_name").isin(RANKING_TABLES)).withColumn("status", F.lit("stored"))
+    return held.select(*keys).join(now, keys, "full_outer").select(*keys, F.coalesce("status", F.lit("deleted")).alias("status"), "value")
 
 
 def stream_route_carrier_ranking(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -89,38 +103,35 @@ def stream_best_itineraries(spark: SparkSession, tables_dir: str, state_dir: str
     store = SI.run_requested_items(spark, topic_stream(spark, tables_dir), WATCHED_TRIPS,
                                    _dir(spark, state_dir, "itinerary-store"), _dir(spark, state_dir, "itinerary-work"),
                                    _dir(spark, state_dir, "itinerary-checkpoint"))
-    return _items(store, ITINERARY_TABLE)
+    return store.read()
 
 
 def stream_requested_itineraries(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Best itineraries of every requested trip key over all flights seen."""
-    out = _dir(spark, state_dir, "requested-out")
-    SI.run_requested_itineraries(spark, topic_stream(spark, tables_dir), read_table(spark, tables_dir, "trip_requests"),
-                                 out, _dir(spark, state_dir, "requested-work"), _dir(spark, state_dir, "requested-checkpoint"))
-    return SI.read_requested_itineraries(spark, out).select(*ITINERARY_COLUMNS)
+    trips = SI.run_requested_itineraries(spark, topic_stream(spark, tables_dir), read_table(spark, tables_dir, "trip_requests"),
+                                         _dir(spark, state_dir, "requested-out"), _dir(spark, state_dir, "requested-work"),
+                                         _dir(spark, state_dir, "requested-checkpoint"))
+    return trips.read().select(*ITINERARY_COLUMNS)
 
 
 def stream_store_flights(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Typed flight table of accepted topic messages, written by flight year."""
-    flights, quarantine = _dir(spark, state_dir, "flights"), _dir(spark, state_dir, "message-quarantine")
-    SS.run_store_flights(spark, topic_stream(spark, tables_dir), flights, quarantine,
-                         _dir(spark, state_dir, "store-flights-checkpoint"))
-    return spark.read.parquet(flights).select("partition", "offset", *TYPED_FLIGHT_COLUMNS)
+    folder = _dir(spark, state_dir, "flights")
+    SS.run_store_flights(spark, topic_stream(spark, tables_dir), folder, _dir(spark, state_dir, "store-flights-checkpoint"))
+    return SS.read_flights(spark, folder).select("partition", "offset", *TYPED_FLIGHT_COLUMNS)
 
 
 def stream_token_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Per token, the count of its latest two-second window, kept in stream-items."""
     store = ST.run_token_items(spark, shard_stream(spark, tables_dir), _dir(spark, state_dir, "token-store"),
                                _dir(spark, state_dir, "token-checkpoint"))
-    return ST.read_token_items(store)
+    return store.read()
 
 
 def stream_window_token_counts(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every two-second window's token counts, keyed by window and token."""
-    out = _dir(spark, state_dir, "window-counts")
-    ST.run_window_counts(spark, shard_stream(spark, tables_dir), out, _dir(spark, state_dir, "window-checkpoint"))
-    return read_latest_by_key(spark, out, ["window_start", "token"]) \
-        .select("window_start", "window_end", "token", "count")
+    return ST.run_window_counts(spark, shard_stream(spark, tables_dir), _dir(spark, state_dir, "window-counts"),
+                                _dir(spark, state_dir, "window-checkpoint")).read()
 
 
 def stream_token_counts_watermarked(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -134,5 +145,4 @@ def stream_payload_archive(spark: SparkSession, tables_dir: str, state_dir: str
     """Each payload archived under its 32-bit string hash in stream-items."""
     store = ST.run_payload_archive(spark, shard_stream(spark, tables_dir), _dir(spark, state_dir, "archive-store"),
                                    _dir(spark, state_dir, "archive-checkpoint"))
-    return store.read(["stream-items"]).select("table_name", F.col("item_key").alias("id"),
-                                               F.col("value").alias("payload"))
+    return store.read()

@@ -4,10 +4,12 @@ The running mean of every group is Spark's own streaming aggregate in
 complete mode: its state holds one row per group, every message is counted
 once across restarts, and each trigger hands the whole aggregate to
 ``foreachBatch``.  There the groups are ranked (per-group top-k needs a
-window, which only a batch frame allows) and the keyed table is replaced,
-deleting items that left a ranking.
+window, which only a batch frame allows) and the result is written as a new
+snapshot, or sent to an external store as puts and deletes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,8 @@ from skyledger.operators import items as IT
 from skyledger.operators import rankings as R
 from skyledger.operators.flights import typed_flights
 from skyledger.schema import ORIGIN_CARRIER_TABLE, ORIGIN_DEST_TABLE, ROUTE_CARRIER_TABLE
-from skyledger.sinks.epochs import append_epoch, read_last_epoch
-from skyledger.sinks.keyed_store import KeyedStore
+from skyledger.sinks.external import item_changes, preview, send_changes
+from skyledger.sinks.snapshots import SnapshotTable
 from skyledger.sources.messages import decode_messages
 from skyledger.streaming.runner import drain, start
 
@@ -39,8 +41,8 @@ RANKINGS = {
 
 
 def run_ranking_items(spark: SparkSession, messages: DataFrame, table: str, store_root: str, checkpoint: str,
-                      k: int = 10, routes=None, origins=None, trigger: dict | None = None, timeout_s=None) -> KeyedStore:
-    """Keep the top-k ranking of ``table`` in a keyed store as messages arrive.
+                      k: int = 10, routes=None, origins=None, trigger: dict | None = None, timeout_s=None) -> SnapshotTable:
+    """Keep the items of the top-k ranking of ``table`` current as messages arrive.
 
     ``routes`` or ``origins`` restrict the ranking to watched groups; the
     filter runs before the aggregate, so other groups keep no state.
@@ -52,37 +54,55 @@ def run_ranking_items(spark: SparkSession, messages: DataFrame, table: str, stor
     if origins is not None:
         flights = flights.where(F.col("origin").isin(list(origins)))
     agg = _running_mean(flights, group + [tie], measure)
-    store = KeyedStore(spark, store_root)
+    store = SnapshotTable(spark, store_root, IT.ITEM_SCHEMA)
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        ranked = R.rank_within(batch, group, [tie], k)
-        store.replace(render(ranked), table, epoch)
+        store.write(render(R.rank_within(batch, group, [tie], k)), epoch)
 
     q = start(agg, checkpoint, output_mode="complete", foreach_batch=publish, trigger=trigger)
     drain(q, timeout_s)
     return store
 
 
+def run_store_sync(spark: SparkSession, messages: DataFrame, make_client: Callable[[], object], held: DataFrame,
+                   sent_root: str, checkpoint: str, k: int = 10, trigger: dict | None = None, timeout_s=None) -> None:
+    """Keep the three ranking tables of an external store current as messages arrive.
+
+    Each trigger ranks all groups seen so far and sends only what changed: items that
+    are new or have a new value are put, items that left a ranking are deleted.  Before
+    anything is sent, the ranked items are kept as a snapshot, and changes are taken
+    against the snapshot of the trigger before.  A trigger that runs again after a
+    failure thus sends the same changes again.  ``held`` are the store's ranking items
+    before the first start.  A refused write ends the run with an error.
+    """
+    sent = SnapshotTable(spark, sent_root, IT.ITEM_SCHEMA)
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        before = held if sent.newest(epoch) is None else sent.read(epoch)
+        sent.write(IT.all_ranking_items(batch, k), epoch)
+        send_changes(item_changes(before, sent.read(epoch + 1)), make_client)
+
+    q = start(R.route_carrier_state(flight_stream(messages)), checkpoint, output_mode="complete", foreach_batch=publish, trigger=trigger)
+    drain(q, timeout_s)
+
+
 def run_whole_ranking(spark: SparkSession, messages: DataFrame, kind: str, out_root: str, checkpoint: str,
                       show: bool = True, trigger: dict | None = None, timeout_s=None) -> DataFrame:
     """Keep a whole ranking (``weekday`` or ``carrier``) re-emitted on every trigger.
 
-    Each trigger's complete ranking is appended as one epoch and, when
-    ``show`` is set, printed untruncated.  Returns the last complete output.
+    Each trigger's complete ranking is written as a snapshot and, when ``show`` is
+    set, its first rows are printed.  Returns the last complete output.
     """
     flights = flight_stream(messages)
-    key = "day_of_week" if kind == "weekday" else "carrier"
+    key, kind_of_key, k = ("day_of_week", "int", None) if kind == "weekday" else ("carrier", "string", 11)
     agg = _running_mean(flights, [key], "arr_delay")
-    k = None if kind == "weekday" else 11
+    out = SnapshotTable(spark, out_root, f"{key} {kind_of_key}, avg_delay double, rank int")
 
     def emit(batch: DataFrame, epoch: int) -> None:
-        ranked = R.rank_within(batch, [], [key], k).select(key, "avg_delay", "rank")
-        ranked = ranked.persist()
+        out.write(R.rank_within(batch, [], [key], k), epoch)
         if show:
-            ranked.orderBy("rank").show(n=max(ranked.count(), 1), truncate=False)
-        append_epoch(ranked, out_root, epoch)
-        ranked.unpersist()
+            preview(out.read(epoch + 1).orderBy("rank"))
 
     q = start(agg, checkpoint, output_mode="complete", foreach_batch=emit, trigger=trigger)
     drain(q, timeout_s)
-    return read_last_epoch(spark, out_root)
+    return out.read()

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.text import java_string_hash
 from skyledger.operators import tokens as TK
 from skyledger.schema import STREAM_ITEMS_TABLE
-from skyledger.sinks.epochs import append_epoch, compact_latest
-from skyledger.sinks.keyed_store import KeyedStore
+from skyledger.sinks.snapshots import SnapshotTable, put_over
 from skyledger.sources.shards import decode_shard_payloads
 from skyledger.streaming.runner import drain, start
 
@@ -22,51 +21,35 @@ def token_stream(records: DataFrame) -> DataFrame:
     return TK.split_tokens(decode_shard_payloads(records))
 
 
-def run_token_items(spark: SparkSession, records: DataFrame, store_root: str, checkpoint: str,
-                    window: str = "2 seconds", trigger: dict | None = None, timeout_s=None) -> KeyedStore:
-    """Keep, per token, the count of its latest window in keyed table stream-items.
-
-    Counts are updated in place per window (update mode).  Each item carries
-    its window start as version, so a late update of an older window never
-    overwrites a newer window's count.
-    """
-    counts = TK.token_counts(token_stream(records), window)
-    store = KeyedStore(spark, store_root)
+def _keep(spark: SparkSession, changes: DataFrame, table: SnapshotTable, keys: list[str], checkpoint: str, trigger, timeout_s,
+          newest: tuple[str, ...] = (), prepare=lambda batch: batch) -> SnapshotTable:
+    """Put each micro-batch's updated rows over the table."""
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        latest = TK.latest_token_counts(batch)
-        store.put(latest.select(F.col("token").alias("item_key"), F.col("count").cast("string").alias("value"),
-                                F.col("window_start").alias("version")), STREAM_ITEMS_TABLE, epoch)
+        table.write(put_over(table.read(epoch), prepare(batch), keys, newest), epoch)
 
-    q = start(counts, checkpoint, output_mode="update", foreach_batch=publish, trigger=trigger)
+    q = start(changes, checkpoint, output_mode="update", foreach_batch=publish, trigger=trigger)
     drain(q, timeout_s)
-    return store
-
+    return table
 
-def read_token_items(store: KeyedStore) -> DataFrame:
-    return store.read([STREAM_ITEMS_TABLE]).select(
-        "table_name", F.col("item_key").alias("id"), F.col("value").alias("payload"),
-        F.col("version").alias("window_start"))
 
+def run_token_items(spark: SparkSession, records: DataFrame, store_root: str, checkpoint: str,
+                    window: str = "2 seconds", trigger: dict | None = None, timeout_s=None) -> SnapshotTable:
+    """Keep, per token, the count of its latest window as an item of stream-items.
 
-def run_window_counts(spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str,
-                      window: str = "2 seconds", trigger: dict | None = None, timeout_s=None,
-                      compact_every: int = 50) -> None:
-    """Keep every window's token counts, keyed by window and token, updated in place.
-
-    Each batch appends its changed rows as an epoch; read the table with
-    ``sinks.epochs.read_latest_by_key``.  Every ``compact_every`` epochs the
-    newest row of every key is rewritten so reads skip older epochs.
+    Counts are updated in place per window (update mode).  A late update of an
+    older window never overwrites a newer window's count.
     """
-    counts = TK.token_counts(token_stream(records), window)
+    table = SnapshotTable(spark, store_root, "table_name string, id string, payload string, window_start timestamp")
+    return _keep(spark, TK.token_counts(token_stream(records), window), table, ["id"], checkpoint, trigger, timeout_s,
+                 ("window_start",), lambda counts: TK.token_items(counts))
 
-    def write(batch: DataFrame, epoch: int) -> None:
-        append_epoch(batch, out_root, epoch)
-        if compact_every and epoch > 0 and epoch % compact_every == 0:
-            compact_latest(spark, out_root, ["window_start", "token"], epoch)
 
-    q = start(counts, checkpoint, output_mode="update", foreach_batch=write, trigger=trigger)
-    drain(q, timeout_s)
+def run_window_counts(spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str,
+                      window: str = "2 seconds", trigger: dict | None = None, timeout_s=None) -> SnapshotTable:
+    """Keep every window's token counts, keyed by window and token, updated in place."""
+    table = SnapshotTable(spark, out_root, "window_start timestamp, window_end timestamp, token string, count bigint")
+    return _keep(spark, TK.token_counts(token_stream(records), window), table, ["window_start", "token"], checkpoint, trigger, timeout_s)
 
 
 def run_watermarked_counts(spark: SparkSession, records: DataFrame, out_root: str, checkpoint: str,
@@ -82,21 +65,15 @@ def run_watermarked_counts(spark: SparkSession, records: DataFrame, out_root: st
 
 
 def run_payload_archive(spark: SparkSession, records: DataFrame, store_root: str, checkpoint: str,
-                        trigger: dict | None = None, timeout_s=None) -> KeyedStore:
+                        trigger: dict | None = None, timeout_s=None) -> SnapshotTable:
     """Archive each payload under its 32-bit string hash in stream-items.
 
     The winner per id (latest arrival, then shard id, then sequence number) is
     kept as streaming state, so each update written is the current winner.
     """
-    hashed = decode_shard_payloads(records).withColumn("hash", java_string_hash(F.col("text")))
+    hashed = decode_shard_payloads(records).withColumn("id", java_string_hash(F.col("text")))
     order = F.struct("approximate_arrival", "shard_id", "sequence_number")
-    winners = hashed.groupBy("hash").agg(F.max_by("text", order).alias("payload"))
-    store = KeyedStore(spark, store_root)
-
-    def publish(batch: DataFrame, epoch: int) -> None:
-        store.put(batch.select(F.col("hash").cast("string").alias("item_key"), F.col("payload").alias("value")),
-                  STREAM_ITEMS_TABLE, epoch)
-
-    q = start(winners, checkpoint, output_mode="update", foreach_batch=publish, trigger=trigger)
-    drain(q, timeout_s)
-    return store
+    winners = hashed.groupBy("id").agg(F.max_by("text", order).alias("payload"))
+    table = SnapshotTable(spark, store_root, "table_name string, id string, payload string")
+    named = winners.select(F.lit(STREAM_ITEMS_TABLE).alias("table_name"), F.col("id").cast("string").alias("id"), "payload")
+    return _keep(spark, named, table, ["id"], checkpoint, trigger, timeout_s)

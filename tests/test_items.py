@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from skyledger.operators import items as IT
 from skyledger.plans import items as P
 from skyledger.plans.itineraries import itinerary_items
-from skyledger.sinks.keyed_store import KeyedStore
+from skyledger.sinks.snapshots import SnapshotTable, put_over
 from skyledger.sources.tables import read_table
 
 
@@ -15,17 +15,26 @@ def _rows(df):
     return sorted(map(tuple, df.collect()), key=repr)
 
 
-def test_keyed_store_put_delete_replace_and_replay(spark):
-    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"))
-    items = spark.createDataFrame([("a", "1"), ("b", "2")], "item_key string, value string")
-    store.put(items, "t")
-    store.replace(spark.createDataFrame([("b", "3"), ("c", "4")], "item_key string, value string"), "t", epoch=1)
-    # Replaying epoch 1 appends the same rows again and changes nothing.
-    store.replace(spark.createDataFrame([("b", "3"), ("c", "4")], "item_key string, value string"), "t", epoch=1)
-    assert _rows(store.read(["t"]).select("item_key", "value")) == [("b", "3"), ("c", "4")]
-    store.delete(spark.createDataFrame([("c",)], "item_key string"), "t")
-    assert _rows(store.read(["t"]).select("item_key", "value")) == [("b", "3")]
-    assert store.epochs() == [0, 1, 2]
+def test_snapshots_are_replaced_whole(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path), "item_key string, value string")
+    assert table.read().count() == 0
+    for number in range(4):
+        changes = spark.createDataFrame([(f"k{number}", "new"), ("k0", str(number))], table.schema)
+        table.write(put_over(table.read(number), changes.dropDuplicates(["item_key"]), ["item_key"]), number)
+    want = [("k0", "3"), ("k1", "new"), ("k2", "new"), ("k3", "new")]
+    assert _rows(table.read()) == want and _rows(table.read(before=3)) == [("k0", "2"), *want[1:3]]
+    # The last one is made again after a failure that left an unfinished snapshot behind.
+    (tmp_path / "000000000003-zzzzzzzz").mkdir()
+    table.write(put_over(table.read(3), changes, ["item_key"]), 3)
+    assert _rows(table.read()) == want
+
+
+def test_put_over_lets_newer_rows_win(spark):
+    schema = "item_key string, value string, at int"
+    held = spark.createDataFrame([("a", "old", 1), ("b", "held", 5), ("c", "tie", 2)], schema)
+    changes = spark.createDataFrame([("a", "new", 2), ("b", "late", 4), ("c", "change", 2), (None, "x", None)], schema)
+    got = put_over(held, changes, ["item_key"], newest=("at",))
+    assert _rows(got.select("item_key", "value")) == [("a", "new"), ("b", "held"), ("c", "change"), (None, "x")]
 
 
 def test_upsert_is_idempotent(spark, tables):
@@ -73,18 +82,3 @@ def test_ranking_items_equal_the_three_item_queries(spark, tables):
     separate = P.origin_carrier_items(spark, d).unionByName(P.origin_dest_items(spark, d)) \
         .unionByName(P.route_carrier_items(spark, d))
     assert _rows(P.ranking_items(spark, d)) == _rows(separate)
-
-
-def test_keyed_store_compaction_keeps_contents(spark):
-    store = KeyedStore(spark, tempfile.mkdtemp(prefix="store-"), compact_every=2)
-    expected = {}
-    for epoch in range(6):
-        rows = [(f"k{(epoch + i) % 5}", f"v{epoch}-{i}") for i in range(3)]
-        store.replace(spark.createDataFrame(rows, "item_key string, value string"), "t", epoch=epoch)
-        expected = dict(rows)
-        got = {r["item_key"]: r["value"] for r in store.read(["t"]).collect()}
-        assert got == expected, epoch
-    assert store.compacted_at("t") == 4
-    # Reading as of an earlier epoch still works across a compaction.
-    at3 = {r["item_key"]: r["value"] for r in store.read(["t"], before_epoch=4).collect()}
-    assert at3 == {f"k{(3 + i) % 5}": f"v3-{i}" for i in range(3)}

@@ -1,5 +1,6 @@
 """Streams give the batch answer, whatever the batching, and resume from checkpoints."""
 
+import os
 import tempfile
 
 import pytest
@@ -11,7 +12,6 @@ from skyledger.operators import rankings as R
 from skyledger.operators import tokens as TK
 from skyledger.operators.flights import typed_flights
 from skyledger.schema import CSV_FIELDS, ROUTE_CARRIER_TABLE
-from skyledger.sinks.epochs import read_latest_by_key
 from skyledger.sources.messages import decode_messages, message_value
 from skyledger.sources.shards import decode_shard_payloads
 from skyledger.sources.streams import read_shard_streams, read_topic_stream
@@ -47,8 +47,8 @@ def _rows(df):
 def test_route_rankings_stream_equals_batch(spark, tables, topic_files):
     msgs = read_topic_stream(spark, topic_files, options={"maxFilesPerTrigger": "1"})
     store = SR.run_ranking_items(spark, msgs, ROUTE_CARRIER_TABLE, _tmp(), _tmp())
-    assert len(store.epochs()) >= 4
-    got = store.read([ROUTE_CARRIER_TABLE]).select("table_name", "item_key", "value")
+    assert int(store.newest().split("-")[0]) >= 3
+    got = store.read()
     flights = typed_flights(decode_messages(read_table(spark, tables["sf0.001"], "flight_messages")))
     assert _rows(got) == _rows(IT.route_carrier_items(R.top_carriers_by_route(flights)))
 
@@ -63,9 +63,7 @@ def test_whole_ranking_stream_equals_batch(spark, tables, topic_files):
 def test_requested_itineraries_stream_equals_batch(spark, tables, topic_files):
     requests = read_table(spark, tables["sf0.001"], "trip_requests")
     msgs = read_topic_stream(spark, topic_files, options={"maxFilesPerTrigger": "1"})
-    out = _tmp()
-    SI.run_requested_itineraries(spark, msgs, requests, out, _tmp(), _tmp())
-    got = SI.read_requested_itineraries(spark, out)
+    got = SI.run_requested_itineraries(spark, msgs, requests, _tmp(), _tmp(), _tmp()).read()
     flights = typed_flights(decode_messages(read_table(spark, tables["sf0.001"], "flight_messages")))
     want = I.requested_itineraries(I.best_itineraries(flights), requests)
     assert _rows(got.select(*I.ITINERARY_COLUMNS)) == _rows(want.select(*I.ITINERARY_COLUMNS))
@@ -91,9 +89,8 @@ def test_late_better_leg_replaces_trip(spark):
     work, store_root, ckpt = _tmp(), _tmp(), _tmp()
     msgs = read_topic_stream(spark, folder, options={"maxFilesPerTrigger": "1"})
     store = SI.run_requested_items(spark, msgs, trips, store_root, work, ckpt)
-    epochs = store.epochs()
-    assert len(epochs) == 2
-    first = {r["item_key"] for r in store.read(before_epoch=epochs[1]).collect()}
+    assert store.newest().startswith("000000000001-")
+    first = {r["item_key"] for r in store.read(before=1).collect()}
     assert first == {"BOS-ATL-LAX-09:00 03/04/2008-12:00 05/04/2008"}
     final = {r["item_key"]: r["value"] for r in store.read().collect()}
     assert final == {
@@ -116,12 +113,9 @@ def test_token_streams_resume_and_equal_batch(spark, tables):
     other.coalesce(1).write.mode("append").parquet(folder)
     # Restart from the same checkpoints: only the new file is read.
     store = ST.run_token_items(spark, read_shard_streams(spark, [folder]), store_root, ckpt)
-    ST.run_window_counts(spark, read_shard_streams(spark, [folder]), counts_root, counts_ckpt)
+    windows = ST.run_window_counts(spark, read_shard_streams(spark, [folder]), counts_root, counts_ckpt).read()
     counts = TK.token_counts(TK.split_tokens(decode_shard_payloads(records)))
-    got = ST.read_token_items(store).select("table_name", "id", "payload", "window_start")
-    assert _rows(got) == _rows(TK.token_items(counts))
-    windows = read_latest_by_key(spark, counts_root, ["window_start", "token"]) \
-        .select("window_start", "window_end", "token", "count")
+    assert _rows(store.read()) == _rows(TK.token_items(counts))
     assert _rows(windows) == _rows(counts)
 
 
@@ -133,28 +127,27 @@ def test_ranking_stream_resumes_without_double_count(spark, tables):
     SR.run_ranking_items(spark, read_topic_stream(spark, folder), ROUTE_CARRIER_TABLE, store_root, ckpt)
     msgs.where(F.col("partition") >= 6).coalesce(1).write.mode("append").parquet(folder)
     store = SR.run_ranking_items(spark, read_topic_stream(spark, folder), ROUTE_CARRIER_TABLE, store_root, ckpt)
-    got = store.read([ROUTE_CARRIER_TABLE]).select("table_name", "item_key", "value")
+    got = store.read()
     flights = typed_flights(decode_messages(msgs))
     assert _rows(got) == _rows(IT.route_carrier_items(R.top_carriers_by_route(flights)))
 
 
 def test_store_flights_exactly_once_across_restart(spark, tables):
     from skyledger.sources.messages import classify_messages
-    from skyledger.streaming.stores import run_store_flights
+    from skyledger.streaming.stores import read_flights, read_rejects, run_store_flights
 
     msgs = read_table(spark, tables["odd"], "flight_messages")
-    folder, flights_root, quarantine_root, ckpt = _tmp(), _tmp(), _tmp(), _tmp()
+    folder, table_root, ckpt = _tmp(), _tmp(), _tmp()
     msgs.where(F.col("partition") < 4).coalesce(1).write.mode("append").parquet(folder)
-    run_store_flights(spark, read_topic_stream(spark, folder), flights_root, quarantine_root, ckpt)
+    run_store_flights(spark, read_topic_stream(spark, folder), table_root, ckpt)
     msgs.where(F.col("partition") >= 4).coalesce(1).write.mode("append").parquet(folder)
-    run_store_flights(spark, read_topic_stream(spark, folder), flights_root, quarantine_root, ckpt)
-    stored = spark.read.parquet(flights_root)
+    run_store_flights(spark, read_topic_stream(spark, folder), table_root, ckpt)
+    stored = read_flights(spark, table_root)
     reasons = classify_messages(msgs)
     assert stored.count() == reasons.where("reason IS NULL").count()
     assert stored.select("partition", "offset").distinct().count() == stored.count()
-    quarantined = spark.read.parquet(quarantine_root)
-    assert _rows(quarantined.select("partition", "offset", "reason")) == \
-        _rows(reasons.where("reason IS NOT NULL").select("partition", "offset", "reason"))
+    rejected = reasons.where("reason IS NOT NULL").select("partition", "offset", "reason", "value_text")
+    assert _rows(read_rejects(spark, table_root)) == _rows(rejected)
     assert {r[0] for r in stored.select("flight_year").distinct().collect()} >= {2008}
 
 
@@ -164,7 +157,7 @@ def test_payload_archive_stream_equals_batch(spark, tables):
     split_into_files(records, folder, 3, "sequence_number")
     store = ST.run_payload_archive(spark, read_shard_streams(spark, [folder], options={"maxFilesPerTrigger": "1"}),
                                    _tmp(), _tmp())
-    got = store.read(["stream-items"]).select("table_name", "item_key", "value")
+    got = store.read()
     want = TK.archive_payloads(decode_shard_payloads(records))
     assert _rows(got) == _rows(want)
 
@@ -176,21 +169,18 @@ def test_token_items_on_a_processing_time_trigger(spark, tables):
     store = ST.run_token_items(spark, read_shard_streams(spark, [folder]), _tmp(), _tmp(),
                                trigger={"processingTime": "2 seconds"}, timeout_s=8)
     counts = TK.token_counts(TK.split_tokens(decode_shard_payloads(records)))
-    got = ST.read_token_items(store).select("table_name", "id", "payload", "window_start")
-    assert _rows(got) == _rows(TK.token_items(counts))
+    assert _rows(store.read()) == _rows(TK.token_items(counts))
     assert not any(q.isActive for q in spark.streams.active)
 
 
-def test_window_counts_compaction_keeps_latest_rows(spark, tables):
+def test_window_counts_over_many_batches(spark, tables):
     records = read_table(spark, tables["sf0.001"], "shard_records")
     folder = _tmp()
     split_into_files(records, folder, 5, "sequence_number")
     out = _tmp()
-    ST.run_window_counts(spark, read_shard_streams(spark, [folder], options={"maxFilesPerTrigger": "1"}),
-                         out, _tmp(), compact_every=2)
-    from skyledger.sinks.epochs import _compacted
-    assert _compacted(spark, out) == 4
-    got = read_latest_by_key(spark, out, ["window_start", "token"]).select("window_start", "window_end", "token", "count")
+    got = ST.run_window_counts(spark, read_shard_streams(spark, [folder], options={"maxFilesPerTrigger": "1"}), out, _tmp()).read()
+    # Older snapshots are gone.
+    assert len(os.listdir(out)) == 2
     want = TK.token_counts(TK.split_tokens(decode_shard_payloads(records)))
     assert _rows(got) == _rows(want)
 
@@ -200,15 +190,13 @@ def test_watched_origin_stream_equals_batch(spark, tables, topic_files):
 
     msgs = read_topic_stream(spark, topic_files, options={"maxFilesPerTrigger": "2"})
     store = SR.run_ranking_items(spark, msgs, ORIGIN_DEST_TABLE, _tmp(), _tmp(), origins=WATCHED_ORIGINS)
-    got = store.read([ORIGIN_DEST_TABLE]).select("table_name", "item_key", "value")
+    got = store.read()
     flights = typed_flights(decode_messages(read_table(spark, tables["sf0.001"], "flight_messages")))
     want = IT.origin_dest_items(R.top_dests_by_origin(flights).where(F.col("origin").isin(WATCHED_ORIGINS)))
     assert _rows(got) == _rows(want) and got.count() > 0
 
 
 def test_restarted_job_reads_a_shard_that_appeared_later(spark, tables):
-    import os
-
     import pyarrow.parquet as pq
 
     from skyledger.plans.tokens import archive_payloads
