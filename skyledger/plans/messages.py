@@ -1,22 +1,17 @@
 """Jobs over the flight topic and the flight CSV files."""
 
-import logging
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.operators.flights import typed_flights as type_fields
-from skyledger.operators.sequence import number_rows
+from skyledger.operators.sequence import number_lines
 from skyledger.plans.inputs import flights_from_csv
 from skyledger.schema import CSV_FIELDS, MESSAGE_SCHEMA, JSON_OPTIONS
-from skyledger.sinks.topic import publish_messages, read_published
+from skyledger.sinks.topic import publish_messages, read_progress, read_published, reporting
 from skyledger.sources import csv_lines, messages
 from skyledger.sources.tables import read_table
 from skyledger.storage import fresh_dir
 
-log = logging.getLogger(__name__)
-PROGRESS_EVERY = 10_000
-
 
 def read_flight_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every CSV line with its twelve named fields, headers and bad lines included."""
@@ -29,20 +24,14 @@ def flight_csv_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def encoded_messages(lines: DataFrame) -> DataFrame:
-    """Accepted lines as JSON message text, numbered by file name then line number.
-
-    The number of messages is observed as ``messages_sent`` whenever the
-    result is written, so every run reports how many it sent.
-    """
+    """Accepted lines as JSON message text; ``seq`` counts the messages by file name, then line number."""
     fields = csv_lines.accepted_csv_fields(lines)
-    msgs = fields.select("line_id", "file_name", "line_no", messages.message_value(fields).alias("value"))
-    numbered = number_rows(msgs, ["file_name", "line_no", "line_id"], "seq").select("line_id", "seq", "value")
-    return numbered.observe("messages_sent", F.count(F.lit(1)).alias("sent"))
+    return number_lines(fields.select("line_id", "file_name", "line_no", messages.message_value(fields).alias("value")))
 
 
 def encode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The message the producer sends for every accepted CSV line."""
-    return encoded_messages(read_table(spark, tables_dir, "flight_csv_lines"))
+    return encoded_messages(read_table(spark, tables_dir, "flight_csv_lines")).select("line_id", "seq", "value")
 
 
 def json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,28 +72,28 @@ def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_flight_csv(spark: SparkSession, tables_dir: str, topic_dir: str | None = None,
-                      quarantine_dir: str | None = None) -> DataFrame:
+                      quarantine_dir: str | None = None, progress_dir: str | None = None) -> DataFrame:
     """Producer job: quarantine bad lines and publish one message per accepted line.
 
     Messages go, without a key, to the topic folder; rejected lines with their
-    reason go to the quarantine folder.  The number of messages sent is
-    observed while the topic is written and reported every 10,000.  Returns
-    the published messages.
+    reason go to the quarantine folder.  While the job sends, it reports every
+    10,000th message in the progress folder.  Returns the published messages.
     """
     lines = read_table(spark, tables_dir, "flight_csv_lines")
     topic_dir = topic_dir or fresh_dir(spark, "flight-topic")
     quarantine_dir = quarantine_dir or fresh_dir(spark, "flight-csv-quarantine")
     csv_lines.csv_rejects(lines).write.mode("append").parquet(quarantine_dir)
-    sent = Observation("messages_published")
-    msgs = encoded_messages(lines).observe(sent, F.count(F.lit(1)).alias("sent"))
-    publish_messages(msgs, topic_dir)
-    total = sent.get["sent"]
-    for n in range(PROGRESS_EVERY, total + 1, PROGRESS_EVERY):
-        log.info("sent %d messages", n)
-    log.info("sent %d messages in all", total)
+    publish_messages(reporting(encoded_messages(lines), progress_dir or fresh_dir(spark, "ingest-progress")), topic_dir)
     return read_published(spark, topic_dir).select("line_id", "seq", "value")
 
 
+def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports of the producer job: the count, file and line of every 10,000th message."""
+    progress_dir = fresh_dir(spark, "ingest-progress")
+    ingest_flight_csv(spark, tables_dir, progress_dir=progress_dir)
+    return read_progress(spark, progress_dir)
+
+
 def _csv_fields_sql() -> str:
     from skyledger.schema import CSV_FIELDS as names
     return ", ".join(f"p[{i + 1}] AS {n}" for i, n in enumerate(names))

@@ -11,14 +11,17 @@ _CORRUPT, _END = "_malformed", "_end"
 _PARSE_SCHEMA = T.ArrayType(T.StructType(MESSAGE_SCHEMA.fields + [T.StructField(_END, T.StringType(), True)]))
 
 
-def parse_message_text(text: Column) -> Column:
-    """Parse message text into an array of one struct: the twelve fields and a malformed marker.
+# Everything up to the next number outside strings, then that number.  Starting at the
+# end of the last match keeps digits inside strings out of reach.
+_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][-+.0-9eE]*+)'
 
-    Fields match member names exactly, case included; JSON strings give their
-    text and other JSON values their JSON text.  Text that is not one whole
-    JSON object gives null fields and a true ``_malformed``.  Spark's parser stops
-    after the first value, so the text is read as an array whose last element
-    follows it: anything after the object breaks the array or adds to it.
+
+def _whole_object(text: Column) -> Column:
+    """The members of a text that is one whole JSON object; otherwise null.
+
+    Spark's parser stops after the first value, so the text is read as an array
+    whose last element follows it: anything after the object breaks the array or
+    adds to it.
     """
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"1"}}]')), _PARSE_SCHEMA, JSON_OPTIONS)
 
@@ -26,8 +29,29 @@ def parse_message_text(text: Column) -> Column:
         ended = (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == "1")
         return F.when(ended & text.rlike("\\A[ \\t\\n\\r]*[{]"), F.get(found, F.lit(0)))
 
-    return F.transform(F.transform(F.array(parsed), whole), lambda m: F.struct(
-        *[m[f].alias(f) for f in MESSAGE_FIELDS], m.isNull().alias(_CORRUPT)))
+    return F.transform(F.array(parsed), whole)[0]
+
+
+def parse_message_text(text: Column) -> Column:
+    """Parse message text into an array of one struct: the twelve fields and a malformed marker.
+
+    Fields match member names exactly, case included; JSON strings give their
+    text and other JSON values their JSON text.  Text that is not one whole
+    JSON object gives null fields and a true ``_malformed``.
+
+    The parser would write numbers anew (5.00 as 5.0), so a text with numbers
+    is parsed a second time with every number as a string.
+    """
+    quoted = F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"'))
+    exact = F.when(text.rlike(r":[ \t\n\r]*-?[0-9]"), _whole_object(quoted))
+
+    def field(m: Column, e: Column, name: str) -> Column:
+        # Objects and arrays keep their own numbers.
+        return F.when(e.isNull() | m[name].rlike(r"\A[{\[]"), m[name]).otherwise(e[name])
+
+    both = F.array(F.struct(_whole_object(text).alias("m"), exact.alias("e")))
+    return F.transform(both, lambda p: F.struct(
+        *[F.when(p["m"].isNotNull(), field(p["m"], p["e"], f)).alias(f) for f in MESSAGE_FIELDS], p["m"].isNull().alias(_CORRUPT)))
 
 
 def _with_parsed(msgs: DataFrame) -> DataFrame:

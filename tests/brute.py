@@ -10,6 +10,10 @@ CSV_FIELDS = ["DayOfWeek", "FlightDate", "UniqueCarrier", "FlightNum", "Origin",
               "CRSDepTime", "DepTime", "DepDelay", "CRSArrTime", "ArrTime", "ArrDelay"]
 
 
+class Number(str):
+    """A JSON number's own text."""
+
+
 def json_text(v):
     if v is None:
         return None
@@ -30,12 +34,13 @@ def decode(value: bytes):
         valid = False
     try:
         obj = json.loads(text)
+        exact = json.loads(text, parse_float=Number, parse_int=Number)
     except ValueError:
         obj = None
     if not isinstance(obj, dict):
         fields = {f: None for f in CSV_FIELDS}
         return ("bad_utf8" if not valid else "bad_json"), text, fields
-    fields = {f: json_text(obj.get(f)) for f in CSV_FIELDS}
+    fields = {f: str(exact[f]) if isinstance(exact.get(f), Number) else json_text(obj.get(f)) for f in CSV_FIELDS}
     if not valid:
         return "bad_utf8", text, fields
     if any(fields[f] is None for f in CSV_FIELDS):

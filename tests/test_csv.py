@@ -1,13 +1,17 @@
 """CSV line naming, quarantine and message encoding."""
 
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
 
+from skyledger.operators.sequence import number_lines
 from skyledger.plans import messages as P
+from skyledger.sinks.topic import read_progress, reporting
 from skyledger.sources import csv_lines as C
 from skyledger.sources.tables import read_table, table_path
+from skyledger.streaming.stores import append_missing, report_progress
 from tests import brute
 
 
@@ -97,3 +101,53 @@ def test_line_numbers_across_many_file_blocks(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == {i: line for i, line in enumerate(lines, start=1)}
+
+
+def test_numbers_run_over_blocks_and_files(spark):
+    # Made-up places: two files, a gap, and a line number that stands twice.
+    places = [("b", n, n) for n in range(1, 40)] + [("a", n, 100 - n) for n in (3, 3, 25, 7, 70)] + [("c", 1, 500)]
+    lines = spark.createDataFrame([(f, n, i * 1000 + j) for j, (f, n, i) in enumerate(places)], "file_name string, line_no int, line_id long").repartition(6)
+    got = number_lines(lines, block=10).orderBy("seq").collect()
+    assert [r.seq for r in got] == list(range(1, len(places) + 1))
+    assert [tuple(r)[:3] for r in got] == sorted(map(tuple, lines.collect()))
+
+
+def test_producer_reports_while_it_sends(spark, tables, tmp_path):
+    lines = read_table(spark, tables["sf0.001"], "flight_csv_lines")
+    sent = P.encoded_messages(lines)
+    reporting(sent, str(tmp_path / "progress"), every=100).write.parquet(str(tmp_path / "topic"))
+    got = read_progress(spark, str(tmp_path / "progress")).orderBy("sent").collect()
+    assert list(map(tuple, got)) == list(map(tuple, sent.where("seq % 100 = 0").select("seq", "line_id", "file_name", "line_no").orderBy("seq").collect()))
+    assert len(got) == sent.count() // 100 > 0
+
+
+def test_a_report_is_there_before_the_job_has_ended(spark, tmp_path):
+    folder = str(tmp_path / "progress")
+    first = reporting(spark.range(1, 6).selectExpr("id as seq", "id as line_id", "'f' as file_name", "1 as line_no").coalesce(1), folder, every=5)
+
+    def later(batches):
+        for batch in batches:
+            yield batch
+        # The task upstream has ended its input by now, though nothing is committed yet.
+        assert os.listdir(folder) == ["5.parquet"]
+
+    first.mapInArrow(later, first.schema).write.parquet(str(tmp_path / "topic"))
+    assert read_progress(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_half_written_epoch_is_completed(spark, tmp_path):
+    # Made-up leftovers of a micro-batch that stopped: one of three rows, and no _SUCCESS.
+    rows = spark.createDataFrame([("f", n, f"line {n}") for n in range(3)], "file_name string, line_no int, line string")
+    rows.where("line_no = 1").coalesce(1).write.parquet(str(tmp_path / "epoch=4"))
+    os.remove(tmp_path / "epoch=4" / "_SUCCESS")
+    for _ in range(2):
+        append_missing(rows, str(tmp_path), 4, ["file_name", "line_no"])
+        assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "epoch=4")).collect())) == sorted(map(tuple, rows.collect()))
+
+
+def test_progress_counts_on_after_a_restart(spark, tmp_path):
+    root = str(tmp_path / "reports")
+    for epoch, count in [(0, 7), (1, 5), (1, 5), (2, 0)]:
+        report_progress(spark, root, epoch, count)
+    got = spark.read.parquet(root).orderBy("epoch", "published").select("epoch", "published").collect()
+    assert list(map(tuple, got)) == [(0, 7), (1, 12), (2, 12)]

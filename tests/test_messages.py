@@ -70,6 +70,21 @@ def test_decode_edge_cases(spark):
                        5: "bad_utf8", 6: "null_value"}
 
 
+def test_numbers_keep_their_text(spark):
+    # Made-up messages whose numbers a parser would write anew, and strings that look like numbers.
+    digits = "0.12345678901234567890123456789"
+    cases = [
+        (f'{{"DepDelay": 5.00, "ArrDelay":1e2,"ArrTime" : {digits}, "DepTime":-0,"Origin":"x"}}', ["5.00", "1e2", digits, "-0", "x"]),
+        (r'{"DepDelay":":5,","ArrDelay":"a\":7.00, \"b\\","ArrTime":"12:30","DepTime":1.50,"Origin":true}', [":5,", 'a":7.00, "b\\', "12:30", "1.50", "true"]),
+        ('{"DepDelay":[1,"2"],"ArrDelay":{"a":3},"ArrTime":"[1.00","DepTime":7.0,"Origin":null}', ['[1,"2"]', '{"a":3}', "[1.00", "7.0", None]),
+        ('{"DepDelay":05,"ArrDelay":1}', [None] * 5),
+        ('{"DepDelay":"%s","ArrTime":2.0}' % (r"\u00e9\"1" * 5000), ['é"1' * 5000, None, "2.0", None, None]),
+    ]
+    df = spark.createDataFrame([(0, i, text.encode()) for i, (text, _) in enumerate(cases)], "partition int, offset bigint, value binary")
+    for r in M.decode_messages(df).collect():
+        assert [r[f] for f in ("DepDelay", "ArrDelay", "ArrTime", "DepTime", "Origin")] == cases[r["offset"]][1]
+
+
 def test_typing_edge_cases(spark):
     rows = [
         ("4", "2008-04-03", "", "-5.00", "NA"),
