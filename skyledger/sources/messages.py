@@ -1,5 +1,7 @@
 """Flight messages on a topic: decoding, quarantine and encoding."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +29,7 @@ def _whole_object(text: Column) -> Column:
 
     def whole(found: Column) -> Column:
         ended = (F.size(found) == 2) & (F.get(found, F.lit(1))[_END] == "1")
-        return F.when(ended & text.rlike("\\A[ \\t\\n\\r]*[{]"), F.get(found, F.lit(0)))
+        return F.when(ended & F.ltrim(text, F.lit(" \t\n\r")).startswith("{"), F.get(found, F.lit(0)))
 
     return F.transform(F.array(parsed), whole)[0]
 
@@ -42,16 +44,16 @@ def parse_message_text(text: Column) -> Column:
     The parser would write numbers anew (5.00 as 5.0), so a text with numbers
     is parsed a second time with every number as a string.
     """
-    quoted = F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"'))
-    exact = F.when(text.rlike(r":[ \t\n\r]*-?[0-9]"), _whole_object(quoted))
+    def fields(m: Column, value: Callable[[str], Column]) -> Column:
+        return F.struct(*[value(f).alias(f) for f in MESSAGE_FIELDS], m.isNull().alias(_CORRUPT))
 
-    def field(m: Column, e: Column, name: str) -> Column:
+    def with_exact_numbers(m: Column) -> Column:
+        exact = F.array(_whole_object(F.regexp_replace(text, F.lit(_NUMBER), F.lit('$1"$2"'))))
         # Objects and arrays keep their own numbers.
-        return F.when(e.isNull() | m[name].rlike(r"\A[{\[]"), m[name]).otherwise(e[name])
+        return F.transform(exact, lambda e: fields(m, lambda f: F.when(m[f].rlike(r"\A[{\[]"), m[f]).otherwise(e[f])))[0]
 
-    both = F.array(F.struct(_whole_object(text).alias("m"), exact.alias("e")))
-    return F.transform(both, lambda p: F.struct(
-        *[F.when(p["m"].isNotNull(), field(p["m"], p["e"], f)).alias(f) for f in MESSAGE_FIELDS], p["m"].isNull().alias(_CORRUPT)))
+    numbers = text.rlike(r":[ \t\n\r]*+[-0-9]")
+    return F.transform(F.array(_whole_object(text)), lambda m: F.when(m.isNotNull() & numbers, with_exact_numbers(m)).otherwise(fields(m, lambda f: m[f])))
 
 
 def _with_parsed(msgs: DataFrame) -> DataFrame:
