@@ -31,6 +31,12 @@ FILTER_BITS = 17
 _REMEMBERED = 2_000_000
 #: Labelled documents used at most: 9 MB of broadcast keys.
 MAX_LABELS = 1_000_000
+#: Counts that a task holds before it sends them on, 32 bytes each.
+_BUFFERED = 1_000_000
+#: Bytes of text spelled at once; each takes some 50 bytes of memory.
+_SPELLED = 1 << 19
+#: The table of limits has at most so many entries of one byte, in steps of 1 / 16.
+_LIMITS, _STEPS = 1 << 22, 16
 DISCOUNT = 0.5
 #: A word counts by how far its difference is above this; most words differ a little by chance.
 MARGIN = 2.0
@@ -84,10 +90,15 @@ def _key(doc_id: str) -> F.Column:
 def _count(docs: DataFrame, labels) -> DataFrame:
     """(gram, n, toxic, ordinary): counts over all texts and over those of each class."""
 
+    def sent(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        total = _summed(parts)
+        for i in range(0, len(total), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in total[i : i + 100_000].T], ["gram", "n", "toxic", "ordinary"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, classes = labels.value
         parts, size = [np.zeros((0, 4), np.int64)], 0
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=_SPELLED):
             grams, rows = _grams(batch.column("text"))
             own = batch.column("key").to_numpy()
             at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
@@ -98,12 +109,10 @@ def _count(docs: DataFrame, labels) -> DataFrame:
                 part[:, 0], part[:, column] = found, n
                 parts.append(part)
                 size += len(part)
-            if size > 3_000_000:
-                parts = [_summed(parts)]
-                size = len(parts[0])
-        total = _summed(parts)
-        for i in range(0, len(total), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in total[i : i + 100_000].T], ["gram", "n", "toxic", "ordinary"])
+            if size > _BUFFERED:
+                yield from sent(parts)
+                parts, size = parts[:1], 0
+        yield from sent(parts)
 
     found = docs.mapInArrow(count, "gram long, n long, toxic long, ordinary long")
     return found.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("n", "toxic", "ordinary")))
@@ -127,15 +136,35 @@ def _differences(counts: DataFrame) -> DataFrame:
     return rows.withColumn("shared", shared).select("gram", F.log(likelihood("toxic") / likelihood("ordinary")).alias("difference"))
 
 
+def _limits(differences: DataFrame) -> np.ndarray:
+    """For each remainder of a gram: no gram that has it speaks more for toxicity than this.
+
+    A word whose limits don't add up to the margin has no value.  Limits are rounded up
+    and 0 at least, and those beyond a byte are endless, so no word is lost.
+    """
+    found = differences.where("difference > 0")
+    size = min(_LIMITS, max(1 << 16, 8 * found.count())) - 1
+    limit = F.least(F.ceil(F.col("difference") * _STEPS), F.lit(255)).cast("int")
+    rows = found.groupBy((F.col("gram") % size).cast("int").alias("slot")).agg(F.max(limit).alias("limit")).toArrow()
+    table = np.zeros(size, np.uint8)
+    table[rows.column("slot").to_numpy()] = rows.column("limit").to_numpy()
+    return table
+
+
 def _word_values(texts: DataFrame, differences: DataFrame) -> DataFrame:
     """(word, value) of each distinct word that is clearly likelier in toxic texts; its value is by how much."""
+    limits = texts.sparkSession.sparkContext.broadcast(_limits(differences))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=_SPELLED):
             grams, _ = _grams(batch.column("text"))
             ends = np.flatnonzero((grams & np.uint64(255)) == _BREAK) + 1
             found, first = np.unique(words(batch.column("text"), NON_WORD)[0].view(np.int64), return_index=True)
+            most = limits.value[grams % np.uint64(len(limits.value))].astype(np.int64)
+            most = np.diff(np.concatenate([[0], np.cumsum(np.where(most == 255, 1 << 20, most))[ends - 1]]))
+            likely = most[first] > MARGIN * _STEPS
+            found, first = found[likely], first[likely]
             new = ~np.isin(found, seen)
             seen = np.concatenate([seen if len(seen) < _REMEMBERED else seen[:0], found[new]])
             spelled = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(grams.view(np.int64)))
