@@ -77,15 +77,17 @@ class WordEncoder:
         missing = every.difference(self.words)
         if len(missing) + len(self.words) > CACHED_WORDS:
             self.words = {w: self.words[w] for w in every - missing}
-        known, parts = self.words, {w: _parts(w) for w in missing}
+        known, plain = self.words, {w: w.lower() for w in missing if w.isascii() and w.isalpha()}
+        parts = {w: _parts(w) for w in missing.difference(plain)}
         letters, others, marked = [], [], []
-        for p in set().union(*parts.values()).difference(known):
+        for p in set(plain.values()).union(*parts.values()).difference(known):
             (marked if MARK in p else letters if p.isascii() and p.isalpha() and p.islower() else others).append(p)
         self._add(letters, self.letters, ",")
         self._add(others, self.tokenizer, MARK)
         for p in marked:
             known[p] = np.array(self.tokenizer.encode(p, add_special_tokens=False).ids, "<u4").tobytes()
-        known.update((w, b"".join([known[p] for p in x])) for w, x in parts.items() if len(x) != 1 or x[0] != w)
+        known.update(zip(plain, map(known.__getitem__, plain.values()), strict=True))
+        known.update({w: known[x[0]] + known[x[1]] if len(x) == 2 else b"".join([known[p] for p in x]) for w, x in parts.items()})
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
     def _add(self, words: list[str], tokenizer: Tokenizer, mark: str) -> None:
@@ -114,8 +116,7 @@ def _parts(word: str) -> list[str]:
     if "<" in word or "'" in word:
         return [word]
     if word.isascii():
-        word = word.lower()
-        return [word] if word.isalpha() else _RUNS.findall(word)
+        return _RUNS.findall(word.lower())
     core = word.rstrip(_SIGNS)
     return [core, word[len(core) :]] if len(core) < len(word) and core[-1].isascii() and core[-1].isalpha() else [word]
 
