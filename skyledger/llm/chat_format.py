@@ -42,15 +42,17 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``events`` has conv_id, seq, message, role, action and text.  A message's text is
     that of its last start (message, edit or regenerate) and of the deltas after it; a
     message whose last start is a delete is gone.  Null texts and roles are empty, a
-    null action starts a message.  Events of one seq go by text, so the log's order
-    doesn't matter.
+    null action starts a message.  Of one seq, starts come before deltas and those go
+    by text, so the log's order doesn't matter.  Without a seq, a start comes first and
+    a delta last.
     """
     action = F.coalesce("action", F.lit(MESSAGE))
+    events = events.withColumn("seq", F.coalesce(F.col("seq").cast("long"), F.when(action == DELTA, (1 << 63) - 1).otherwise(-(1 << 63))))
     starts = F.max(F.when(action != DELTA, F.struct("seq", "text", action.alias("action"))))
     event = F.struct("seq", (action == DELTA).alias("adds"), "text")
     folded = events.withColumns({"text": F.coalesce("text", F.lit("")), "role": F.coalesce("role", F.lit(""))}).groupBy("conv_id", "message").agg(
         F.min_by("role", "seq").alias("role"), starts.alias("start"), F.sort_array(F.collect_list(event)).alias("events"))
-    later = F.filter("events", lambda e: e["adds"] & (F.col("start").isNull() | (e["seq"] > F.col("start")["seq"])))
+    later = F.filter("events", lambda e: e["adds"] & (F.col("start").isNull() | (e["seq"] >= F.col("start")["seq"])))
     text = F.concat(F.coalesce(F.col("start")["text"], F.lit("")), F.array_join(F.transform(later, lambda e: e["text"]), ""))
     return folded.where(F.coalesce(F.col("start")["action"], F.lit("")) != DELETE).select("conv_id", "message", "role", text.alias("text"))
 

@@ -55,6 +55,14 @@ def test_shards_are_even_and_gapless(spark):
     assert all(r.last + 1 == r.n == r.slots for r in placed)
 
 
+def test_deltas_without_a_place_of_their_own_are_kept(spark):
+    # A made-up log: a delta with its message's number, one without any, and a start without any.
+    rows = [(1, 4, 1, "user", "message", "A"), (1, 4, 1, "user", "delta", "b"), (1, None, 1, "user", "delta", "d"), (1, 5, 1, "user", "delta", "c"),
+            (1, None, 2, "user", "message", "x"), (1, 0, 2, "user", "delta", "y")]
+    log = spark.createDataFrame(rows, "conv_id long, seq long, message long, role string, action string, text string")
+    assert {r.message: r.text for r in chat_format.fold_events(log).collect()} == {1: "Abcd", 2: "xy"}
+
+
 def test_events_fold_into_final_messages(spark):
     # A made-up log: a streamed answer that is generated anew, an edited question and a deleted turn.
     rows = [(1, 1, 1, "user", "message", "Hi"), (1, 2, 2, "assistant", "message", "A"), (1, 3, 2, "assistant", "delta", "b"), (1, 5, 2, "assistant", "regenerate", None),
