@@ -16,6 +16,26 @@ def airport_traffic(flights: DataFrame) -> DataFrame:
     return number_rows(counts, [F.desc("flights"), "airport"], "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
+def delay_report(flights: DataFrame) -> DataFrame:
+    """Arrival delays by month and carrier, with the subtotals of both and the total.
+
+    ``level`` names the columns that a row is for; the others are null, as are months
+    and carriers that flights lack.  Median and 90th percentile are values that occur:
+    the smallest that so large a share of the delays doesn't exceed.  Spark counts
+    equal delays before it shuffles them, so a total costs each task one entry a value.
+    """
+
+    def percentile(share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY arr_delay)")
+
+    months = flights.select(F.trunc("flight_date", "month").alias("month"), "carrier", "arr_delay")
+    found = months.cube("month", "carrier").agg(
+        F.grouping_id().alias("summed"), F.count("*").alias("flights"), F.count_if(F.col("arr_delay").isNull()).alias("no_arrival"),
+        F.avg("arr_delay").alias("avg_delay"), percentile(0.5).alias("median_delay"), percentile(0.9).alias("p90_delay"))
+    level = F.element_at(F.array(*map(F.lit, ("month_carrier", "month", "carrier", "all"))), (F.col("summed") + 1).cast("int"))
+    return found.select(level.alias("level"), "month", "carrier", "flights", "no_arrival", "avg_delay", "median_delay", "p90_delay")
+
+
 def mean_delay(flights: DataFrame, keys: list[str], measure: str, name: str = "avg_delay") -> DataFrame:
     """Mean of the non-null ``measure`` per group; null for a group with none.
 

@@ -1,6 +1,8 @@
 """Jobs over the flight topic and the flight CSV files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.flights import typed_flights as type_fields
@@ -10,7 +12,7 @@ from skyledger.schema import CSV_FIELDS, MESSAGE_SCHEMA, JSON_OPTIONS
 from skyledger.sinks.topic import publish_messages, read_progress, read_published, reporting
 from skyledger.sources import csv_lines, messages
 from skyledger.sources.tables import read_table
-from skyledger.storage import fresh_dir
+from skyledger.storage import fresh_dir, path_exists
 
 
 def read_flight_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +89,35 @@ def ingest_flight_csv(spark: SparkSession, tables_dir: str, topic_dir: str | Non
     return read_published(spark, topic_dir).select("line_id", "seq", "value")
 
 
+def missing_messages(lines: DataFrame, msgs: DataFrame) -> DataFrame:
+    """(line_id, value): the messages of accepted lines that the topic lacks.
+
+    A flight of which the topic holds n messages lacks those of all its lines but the
+    first n, because lines are sent in the order of their files.
+    """
+    held = messages.accepted_messages(msgs).groupBy(*CSV_FIELDS).agg(F.count("*").alias("held"))
+    fields = csv_lines.accepted_csv_fields(lines)
+    order = Window.partitionBy(*CSV_FIELDS).orderBy("file_name", "line_no", "line_id")
+    placed = fields.withColumn("place", F.row_number().over(order)).join(held, CSV_FIELDS, "left")
+    lacking = placed.where(F.col("place") > F.coalesce("held", F.lit(0)))
+    return lacking.select("line_id", messages.message_value(lacking).alias("value"))
+
+
+def backfill_topic(spark: SparkSession, tables_dir: str, topic_dir: str | None = None) -> DataFrame:
+    """After messages were lost: publish the flights of the CSV files that the topic still lacks.
+
+    What an earlier run has put in ``topic_dir`` counts as sent.  Returns the messages of this run.
+    """
+    topic_dir = topic_dir or fresh_dir(spark, "backfill-topic")
+    msgs = read_table(spark, tables_dir, "flight_messages").select("partition", "offset", "value")
+    if path_exists(spark, topic_dir):
+        sent = read_published(spark, topic_dir).select(F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), F.col("value").cast("binary"))
+        msgs = msgs.unionByName(sent)
+    run = uuid.uuid4().hex
+    publish_messages(missing_messages(read_table(spark, tables_dir, "flight_csv_lines"), msgs).withColumn("run", F.lit(run)), topic_dir)
+    return read_published(spark, topic_dir).where(F.col("run") == run).select("line_id", "value")
+
+
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports of the producer job: the count, file and line of every 10,000th message."""
     progress_dir = fresh_dir(spark, "ingest-progress")

@@ -55,6 +55,11 @@ def mean_delay_by_route_carrier(spark: SparkSession, tables_dir: str) -> DataFra
     return R.mean_delay_by_route_carrier(flights_from_topic(spark, tables_dir))
 
 
+def delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flights, missing arrivals and arrival delays by month and carrier, with all subtotals."""
+    return R.delay_report(flights_from_topic(spark, tables_dir))
+
+
 def airport_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All airports by the number of flights leaving from and arriving at each."""
     return R.airport_traffic(flights_from_topic(spark, tables_dir))
