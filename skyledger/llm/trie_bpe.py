@@ -180,11 +180,6 @@ class TrieTokenizer:
         self._add([c for c in missing if c not in known])
         return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
 
-    def forget(self) -> None:
-        """Free what was learnt from texts."""
-        for known in (self.encoded, self.fits, self.tails, self.edges):
-            known.clear()
-
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
@@ -227,6 +222,6 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", keep: lis
             new = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string())]
             new += [pa.array(decoded, pa.string()), pa.array(ids, pa.binary())] if with_text else [pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], kind.names)
-        tokenizer.forget()  # the worker process goes on to other tasks
+        tokenizer.encoded.clear()  # the worker process goes on to other tasks
 
     return docs.select(*dict.fromkeys(f"`{c}`" for c in [*kept, text])).mapInArrow(run, kind)
