@@ -11,6 +11,7 @@ only those prefixes are joined:
 3. Each document is compared with its most promising leader, once.
 4. Documents that share a prefix n-gram but not yet a component are compared in
    pairs, so no link is lost; copies of one document are never paired with each other.
+   The smaller document of a pair needs a shorter prefix than the larger one.
 
 Equal texts are compared once.  Texts without words have no n-grams and link with nothing.
 """
@@ -236,7 +237,11 @@ def similar_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     placed = saved(shared.join(roots, shared["key"] == roots["node"], "left").select("gram", "at_size", "key", F.coalesce("root", "key").alias("root")), "ngram-placed")
     split = placed.groupBy("gram").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("gram")
     apart = placed.join(split, "gram")
-    pairs = apart.alias("x").join(apart.alias("y"), F.expr(f"x.gram = y.gram AND x.root < y.root AND {_possible(percent, 'x.at_size', 'y.at_size')}"))
+    # Two texts share more than their sizes' least similarity asks of the smaller one alone, so it takes part with a
+    # shorter prefix.  Texts of one template that differ too much to link seldom meet then.
+    short = apart.where(f"{100 + percent} * ((at_size & 4294967295) - shiftright(at_size, 32)) >= {2 * percent} * (at_size & 4294967295)")
+    smaller = "struct(x.at_size & 4294967295, x.key) < struct(y.at_size & 4294967295, y.key)"
+    pairs = short.alias("x").join(apart.alias("y"), F.expr(f"x.gram = y.gram AND x.root <> y.root AND {smaller} AND {_possible(percent, 'x.at_size', 'y.at_size')}"))
     pairs = pairs.select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
     tried = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = saved(_links(saved(pairs.join(tried, ["a", "b"], "left_anti"), "ngram-pairs"), texts, size, percent, classes), "ngram-links")
