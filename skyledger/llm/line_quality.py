@@ -1,9 +1,9 @@
 """Quality rules for documents, led by how common their lines are on their host.
 
 A line that many different documents of one host share is boilerplate, such as a
-menu or a notice.  Those lines don't count as a document's content, and a
-document that has little else is rejected.  Simple measures of each text by
-itself come first: too few words, or mostly repeated ones.
+menu or a notice.  Those lines are removed, and a document that has little else,
+or whose rest is too short or mostly repeats itself, is rejected.  The same
+measures are taken of each whole text first.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -46,32 +46,53 @@ def _repeated_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_repeat_words", F.aggregate(own, F.lit(0).cast("long"), lambda n, x: n + x)).drop("runs", "low", "upper", "placed", "again")
 
 
+def _failed(n_words: Column, n_repeat_words: Column) -> Column:
+    return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEATED_PERCENT * n_words)
+
+
+def _without(lines: Column, places: Column) -> Column:
+    """``lines`` but for those at ``places``, which ascend: the runs between them."""
+    before = F.concat(F.array(F.lit(-1)), places)
+    after = F.concat(places, F.array(F.size(lines)))
+    return F.flatten(F.zip_with(before, after, lambda a, b: F.slice(lines, a + 2, b - a - 1)))
+
+
 def measure_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: str = "source") -> DataFrame:
-    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, common_share, kept) of each row.
+    """(doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, common_share, clean_text, kept) of each row.
 
     Words are split at ASCII white space.  ``n_dup_lines`` counts lines with a word
     that equal an earlier one; ``common_share`` is the share of a text's line
-    characters that lie in its host's boilerplate.  Exact copies of a text count as
-    one document for its lines.  Null texts have no words and aren't kept; rows
-    without a host form a host of their own.
+    characters that lie in its host's boilerplate, and ``clean_text`` is the text
+    without those lines.  A document is kept if neither its text nor its clean text
+    fails the base rules and at least half of it is left.  Exact copies of a text
+    count as one document for its lines.  Null texts have no words, a null clean
+    text, and aren't kept; rows without a host form a host of their own.
     """
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(host).cast("string").alias("host"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(host).cast("string").alias("host"), F.col(text).alias("given"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     words, lines = F.col("words"), F.col("lines")
-    source = source.select("row", "id", "host", "text", F.xxhash64("text").alias("key"), split_words(F.col("text"), _SPACE).alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(f"[^{_SPACE}]")).alias("lines"))
+    has_word = f"[^{_SPACE}]"
+    source = source.select("row", "id", "host", "given", "text", F.xxhash64("text").alias("key"), split_words(F.col("text"), _SPACE).alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(has_word)).alias("lines"))
     source = _repeated_words(source)
-    plain = F.transform(F.array_distinct(lines), lambda x: F.struct(F.xxhash64(F.lower(F.regexp_replace(x, r"[\s\d\p{Punct}]+", " "))).alias("line"), F.char_length(x).alias("chars")))
+    placed = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(x.alias("of"), i.alias("at"))), lambda x: x["of"].rlike(has_word))
+    plain = F.transform(placed, lambda x: F.struct(F.xxhash64(F.lower(F.regexp_replace(x["of"], r"[\s\d\p{Punct}]+", " "))).alias("line"), F.char_length(x["of"]).alias("chars"), x["at"].alias("at")))
     rows = saved(source.select(
-        "row", "id", "host", "key", F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        "row", "id", "host", "key", "given", F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
         (F.char_length("text") - F.char_length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), "n_repeat_words", plain.alias("lines")), "text-measures")
 
     own = rows.select("row", "host", "key", F.inline("lines"))
     shared = own.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_LIMIT)
     common = saved(shared.select(F.col("host").alias("of"), F.col("line").alias("common")), "common-lines")
-    marked = own.join(common, F.col("line").eqNullSafe(F.col("common")) & F.col("host").eqNullSafe(F.col("of")), "left")
-    shares = marked.groupBy("row").agg((F.sum(F.when(F.col("common").isNotNull(), F.col("chars")).otherwise(0)) / F.sum("chars")).alias("common_share"))
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    share = F.coalesce("common_share", F.lit(0.0))
-    return rows.join(shares, "row", "left").select(
-        F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
-        share.alias("common_share"), (~failed & (1 - share >= LEAST_LEFT)).alias("kept"))
+    marked = own.join(common, F.col("line").eqNullSafe(F.col("common")) & F.col("host").eqNullSafe(F.col("of")))
+    removed = marked.groupBy("row").agg(F.sum("chars").alias("common_chars"), F.sort_array(F.collect_list("at")).alias("places"))
+
+    found = rows.withColumn("chars", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])).drop("lines").join(removed, "row", "left")
+    found = found.withColumnRenamed("n_repeat_words", "n_repeated").withColumn("rest", F.when(F.col("places").isNotNull(), F.array_join(_without(F.split("given", "\n"), F.col("places")), "\n")))
+    # Only texts that have lost a line are measured again.
+    found = _repeated_words(found.withColumn("words", split_words(F.col("rest"), _SPACE)))
+    share = F.coalesce(F.col("common_chars") / F.col("chars"), F.lit(0.0))
+    failed = _failed(F.col("n_words"), F.col("n_repeated"))
+    depleted = F.col("rest").isNotNull() & ((1 - share < LEAST_LEFT) | _failed(F.size("words"), F.col("n_repeat_words")))
+    return found.select(
+        F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines", F.col("n_repeated").alias("n_repeat_words"), failed.alias("base_failed"),
+        share.alias("common_share"), F.coalesce("rest", "given").alias("clean_text"), (~failed & ~depleted).alias("kept"))

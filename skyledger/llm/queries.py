@@ -56,7 +56,7 @@ def byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's quality measures and whether to keep it, with common lines counted per source."""
-    return line_quality.measure_quality(read_table(spark, tables_dir, "documents"))
+    return line_quality.measure_quality(read_table(spark, tables_dir, "documents")).drop("clean_text")
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

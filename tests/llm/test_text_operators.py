@@ -11,8 +11,16 @@ from skyledger.llm import decontamination, license_scan, line_quality, ngram_joi
 from tests.llm.rows import SCHEMA, documents, odd_texts, prose
 
 
-def test_similar_groups_equal_all_pairs(spark):
-    docs = documents(spark, odd_texts())
+def template_texts():
+    """Texts of one template with their own words in between, and cuts of one text at many lengths."""
+    template, long = prose(100, 5).split(), prose(200, 6).split()
+    filled = [" ".join(template[:50] + prose(n, 50 + i).split() + template[50:]) for i, n in enumerate([2, 4, 6, 8, 10, 14, 18, 22, 26, 30] * 2)]
+    return filled + [" ".join(long[i % 3 : n]) for i, n in enumerate(range(60, 200, 9))]
+
+
+@pytest.mark.parametrize("texts", [odd_texts(), template_texts()], ids=["odd", "template"])
+def test_similar_groups_equal_all_pairs(spark, texts):
+    docs = documents(spark, texts)
     sets = {}
     for doc_id, text in docs.select("doc_id", "text").collect():
         w = (text or "").encode().lower().split()
@@ -26,7 +34,7 @@ def test_similar_groups_equal_all_pairs(spark):
                 group = {k: low if g == high else g for k, g in group.items()}
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.similar_groups(docs).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
-    assert got[2][1] == 0 and got[6][1] == 6
+    assert got[2][1] == 0 and 1 < len(set(group.values())) < len(group)
 
 
 def test_contamination_equals_all_windows(spark):
@@ -72,6 +80,17 @@ def test_documents_of_common_lines_are_rejected(spark):
     assert kept == set(range(30, 60))
 
 
+def test_common_lines_are_removed(spark):
+    menu, news = prose(12, 4), "Read more: 10 news"
+    texts = [f"{menu}\n\n{prose(48 if i < 10 else 70, i)}\n{news}\n{menu}\n" for i in range(20)] + [f"{news}\n{'again and again ' * 20}\n{prose(45, 99)}", prose(60, 98), None]
+    found = line_quality.measure_quality(spark.createDataFrame([(i, t, "en", "one host", None, None) for i, t in enumerate(texts)], SCHEMA)).orderBy("doc_id").collect()
+    clean = [f"\n{prose(48 if i < 10 else 70, i)}\n" for i in range(20)] + [texts[20][len(news) + 1 :], *texts[21:]]
+    assert [r.clean_text for r in found] == clean
+    # What is left of the first ten has fewer than 50 words, though most of each is left.
+    assert [r.doc_id for r in found if r.kept] == [*range(10, 20), 21]
+    assert not any(r.base_failed for r in found[:20])
+
+
 def test_a_passage_counts_alike_on_hosts_of_any_size(spark):
     passage = prose(60, 4)
     rows = [(i, f"{passage}\n{prose(5, i)}" if i % 1000 < 7 else prose(60, i), "en", f"host{i // 1000}", None, None) for i in [*range(400), *range(1000, 1008)]]
