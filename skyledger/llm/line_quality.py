@@ -68,31 +68,33 @@ def measure_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     count as one document for its lines.  Null texts have no words, a null clean
     text, and aren't kept; rows without a host form a host of their own.
     """
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("id"), F.col(host).cast("string").alias("host"), F.col(text).alias("given"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    words, lines = F.col("words"), F.col("lines")
+    source = docs.select(F.col(doc_id).alias("id"), F.col(host).cast("string").alias("host"), F.col(text).alias("given"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    source = source.withColumn("key", F.xxhash64("text"))
     has_word = f"[^{_SPACE}]"
-    source = source.select("row", "id", "host", "given", "text", F.xxhash64("text").alias("key"), split_words(F.col("text"), _SPACE).alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(has_word)).alias("lines"))
-    source = _repeated_words(source)
     placed = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(x.alias("of"), i.alias("at"))), lambda x: x["of"].rlike(has_word))
-    plain = F.transform(placed, lambda x: F.struct(F.xxhash64(F.lower(F.regexp_replace(x["of"], r"[\s\d\p{Punct}]+", " "))).alias("line"), F.char_length(x["of"]).alias("chars"), x["at"].alias("at")))
-    rows = saved(source.select(
-        "row", "id", "host", "key", "given", F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
-        (F.char_length("text") - F.char_length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), "n_repeat_words", plain.alias("lines")), "text-measures")
-
-    own = rows.select("row", "host", "key", F.inline("lines"))
+    plain = F.transform(placed, lambda x: F.struct(F.xxhash64(F.lower(F.regexp_replace(x["of"], r"[\s\d\p{Punct}]+", " "))).alias("line"), x["at"].alias("at"), F.char_length(x["of"]).alias("chars")))
+    own = saved(source.select("host", "key", plain.alias("lines")), "text-lines").select("host", "key", F.inline("lines"))
     shared = own.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_LIMIT)
     common = saved(shared.select(F.col("host").alias("of"), F.col("line").alias("common")), "common-lines")
     marked = own.join(common, F.col("line").eqNullSafe(F.col("common")) & F.col("host").eqNullSafe(F.col("of")))
-    removed = marked.groupBy("row").agg(F.sum("chars").alias("common_chars"), F.sort_array(F.collect_list("at")).alias("places"))
+    # Stored first, so that Spark knows its size: the texts are shuffled only if it is too large to broadcast.
+    removed = saved(marked.groupBy(F.col("host").alias("of"), F.col("key").alias("of_key")).agg(F.sort_array(F.collect_set(F.struct("at", "chars"))).alias("removed")), "removed-lines")
 
-    found = rows.withColumn("chars", F.aggregate("lines", F.lit(0).cast("long"), lambda n, x: n + x["chars"])).drop("lines").join(removed, "row", "left")
-    found = found.withColumnRenamed("n_repeat_words", "n_repeated").withColumn("rest", F.when(F.col("places").isNotNull(), F.array_join(_without(F.split("given", "\n"), F.col("places")), "\n")))
-    # Only texts that have lost a line are measured again.
-    found = _repeated_words(found.withColumn("words", split_words(F.col("rest"), _SPACE)))
-    share = F.coalesce(F.col("common_chars") / F.col("chars"), F.lit(0.0))
+    found = source.join(removed, F.col("key").eqNullSafe(F.col("of_key")) & F.col("host").eqNullSafe(F.col("of")), "left")
+    words, lines = F.col("words"), F.col("lines")
+    found = _repeated_words(found.select(
+        "id", "given", "text", "removed", split_words(F.col("text"), _SPACE).alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(has_word)).alias("lines"),
+        F.when(F.col("removed").isNotNull(), F.array_join(_without(F.split("text", "\n"), F.col("removed")["at"]), "\n")).alias("rest")))
+    found = found.select(
+        "id", "given", "rest", F.size(words).cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        (F.char_length("text") - F.char_length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), F.col("n_repeat_words").alias("n_repeated"),
+        F.coalesce(F.aggregate("removed", F.lit(0).cast("long"), lambda n, x: n + x["chars"]) / F.char_length(F.array_join(lines, "")), F.lit(0.0)).alias("common_share"),
+        split_words(F.col("rest"), _SPACE).alias("words"))
+    # Only texts that have lost a line have words left to measure here.
+    found = _repeated_words(found)
     failed = _failed(F.col("n_words"), F.col("n_repeated"))
-    depleted = F.col("rest").isNotNull() & ((1 - share < LEAST_LEFT) | _failed(F.size("words"), F.col("n_repeat_words")))
+    depleted = F.col("rest").isNotNull() & ((1 - F.col("common_share") < LEAST_LEFT) | _failed(F.size("words"), F.col("n_repeat_words")))
     return found.select(
         F.col("id").alias(doc_id), "n_words", "word_chars", "n_symbols", "n_dup_lines", F.col("n_repeated").alias("n_repeat_words"), failed.alias("base_failed"),
-        share.alias("common_share"), F.coalesce("rest", "given").alias("clean_text"), (~failed & ~depleted).alias("kept"))
+        "common_share", F.coalesce("rest", "given").alias("clean_text"), (~failed & ~depleted).alias("kept"))
