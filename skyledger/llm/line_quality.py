@@ -68,19 +68,20 @@ def measure_quality(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     count as one document for its lines.  Null texts have no words, a null clean
     text, and aren't kept; rows without a host form a host of their own.
     """
-    source = docs.select(F.col(doc_id).alias("id"), F.col(host).cast("string").alias("host"), F.col(text).alias("given"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    source = source.withColumn("key", F.xxhash64("text"))
+    source = docs.select(F.col(doc_id).alias("id"), F.col(host).cast("string").alias("host"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("key"), F.col(text).alias("given"))
+    whole = F.coalesce("given", F.lit(""))
     has_word = f"[^{_SPACE}]"
-    placed = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(x.alias("of"), i.alias("at"))), lambda x: x["of"].rlike(has_word))
+    placed = F.filter(F.transform(F.split(whole, "\n"), lambda x, i: F.struct(x.alias("of"), i.alias("at"))), lambda x: x["of"].rlike(has_word))
     plain = F.transform(placed, lambda x: F.struct(F.xxhash64(F.lower(F.regexp_replace(x["of"], r"[\s\d\p{Punct}]+", " "))).alias("line"), x["at"].alias("at"), F.char_length(x["of"]).alias("chars")))
     own = saved(source.select("host", "key", plain.alias("lines")), "text-lines").select("host", "key", F.inline("lines"))
     shared = own.select("host", "line", "key").distinct().groupBy("host", "line").agg(F.count("*").alias("n")).where(F.col("n") > LINE_LIMIT)
     common = saved(shared.select(F.col("host").alias("of"), F.col("line").alias("common")), "common-lines")
     marked = own.join(common, F.col("line").eqNullSafe(F.col("common")) & F.col("host").eqNullSafe(F.col("of")))
-    # Stored first, so that Spark knows its size: the texts are shuffled only if it is too large to broadcast.
-    removed = saved(marked.groupBy(F.col("host").alias("of"), F.col("key").alias("of_key")).agg(F.sort_array(F.collect_set(F.struct("at", "chars"))).alias("removed")), "removed-lines")
+    removed = marked.groupBy(F.col("host").alias("of"), F.col("key").alias("of_key")).agg(F.sort_array(F.collect_set(F.struct("at", "chars"))).alias("removed"))
 
-    found = source.join(removed, F.col("key").eqNullSafe(F.col("of_key")) & F.col("host").eqNullSafe(F.col("of")), "left")
+    # Removed lines grow with the documents, so they are never broadcast: each text is shuffled once, at any size.
+    found = source.join(removed.hint("merge"), F.col("key").eqNullSafe(F.col("of_key")) & F.col("host").eqNullSafe(F.col("of")), "left")
+    found = found.withColumn("text", whole)
     words, lines = F.col("words"), F.col("lines")
     found = _repeated_words(found.select(
         "id", "given", "text", "removed", split_words(F.col("text"), _SPACE).alias("words"), F.filter(F.split("text", "\n"), lambda x: x.rlike(has_word)).alias("lines"),
