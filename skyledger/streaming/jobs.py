@@ -1,7 +1,7 @@
 """The streaming jobs as runnable entry points.
 
-Each job reads one stored table of a tables folder as a stream (the file
-stream picks the table by file name), drains the backlog with an
+Each job reads one stored table of a tables folder as a stream, whether the
+table is one file or a folder of files, drains the backlog with an
 available-now trigger, and returns what it wrote as a batch DataFrame.  Its
 checkpoint and results go to ``state_dir``, where a later call resumes, or to
 fresh folders under the session's checkpoint folder.  Against live
@@ -27,10 +27,11 @@ from skyledger.streaming import tokens as ST
 
 
 def topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    opts = {"pathGlobFilter": "flight_messages.parquet"}
+    """The stored topic table as a stream; Spark streams a single file only if a pattern names it."""
+    opts = {"basePath": tables_dir}
     if max_files:
         opts["maxFilesPerTrigger"] = str(max_files)
-    return read_topic_stream(spark, tables_dir, options=opts)
+    return read_topic_stream(spark, f"{tables_dir.rstrip('/')}/{{flight_messages.parquet}}", options=opts)
 
 
 def shard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

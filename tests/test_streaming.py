@@ -210,3 +210,13 @@ def test_restarted_job_reads_a_shard_that_appeared_later(spark, tables):
         pq.write_table(part.toArrow(), f"{folder}/{name}/shard_records.parquet")
         got = stream_payload_archive(spark, folder, state_dir=state)
     assert got.count() == archive_payloads(spark, tables["sf0.001"]).count()
+
+
+def test_store_flights_job_reads_a_table_of_many_files(spark, tables):
+    from skyledger.streaming.jobs import stream_store_flights
+
+    folder = _tmp()
+    split_into_files(read_table(spark, tables["sf0.001"], "flight_messages"), f"{folder}/flight_messages.parquet", 3, "offset")
+    got = stream_store_flights(spark, folder)
+    assert got.count() > 0
+    assert _rows(got) == _rows(stream_store_flights(spark, tables["sf0.001"]))
