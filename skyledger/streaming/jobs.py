@@ -25,6 +25,9 @@ from skyledger.streaming import rankings as SR
 from skyledger.streaming import stores as SS
 from skyledger.streaming import tokens as ST
 
+#: Folders between a tables folder and a shard's own table, at most.
+SHARD_DEPTH = 8
+
 
 def topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
     """The stored topic table as a stream; Spark streams a single file only if a pattern names it."""
@@ -35,8 +38,12 @@ def topic_stream(spark: SparkSession, tables_dir: str, max_files: int | None = N
 
 
 def shard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored table of all shards as one stream, so that records of new shards are read too."""
-    return read_shard_streams(spark, [tables_dir], options={"pathGlobFilter": "shard_records.parquet", "recursiveFileLookup": "true"})
+    """The stored table of all shards as one stream, so that records of new shards are read too.
+
+    A shard may have its own table, up to ``SHARD_DEPTH`` folders below ``tables_dir``.
+    """
+    places = ",".join("[^_.]*/" * depth + "shard_records.parquet" for depth in range(SHARD_DEPTH + 1))
+    return read_shard_streams(spark, [f"{tables_dir.rstrip('/')}/{{{places}}}"], options={"recursiveFileLookup": "true"})
 
 
 def _dir(spark: SparkSession, state_dir: str | None, name: str) -> str:

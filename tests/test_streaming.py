@@ -220,3 +220,15 @@ def test_store_flights_job_reads_a_table_of_many_files(spark, tables):
     got = stream_store_flights(spark, folder)
     assert got.count() > 0
     assert _rows(got) == _rows(stream_store_flights(spark, tables["sf0.001"]))
+
+
+def test_watermarked_counts_job_reads_tables_of_many_files(spark, tables):
+    from skyledger.streaming.jobs import stream_token_counts_watermarked
+
+    records, folder = read_table(spark, tables["sf0.001"], "shard_records"), _tmp()
+    old = F.col("shard_id") == records.agg(F.min("shard_id")).first()[0]
+    split_into_files(records.where(old), f"{folder}/shard_records.parquet", 3, "sequence_number")
+    split_into_files(records.where(~old), f"{folder}/a/b/shard_records.parquet", 2, "sequence_number")
+    got = stream_token_counts_watermarked(spark, folder)
+    assert got.count() > 0
+    assert _rows(got) == _rows(stream_token_counts_watermarked(spark, tables["sf0.001"]))
