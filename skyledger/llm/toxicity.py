@@ -31,9 +31,9 @@ FILTER_BITS = 17
 _REMEMBERED = 2_000_000
 #: Labelled documents used at most: 9 MB of broadcast keys.
 MAX_LABELS = 1_000_000
-#: Counts that a task holds before it sends them on, 32 bytes each.
+#: Counts that a task holds before it sends them on, 12 bytes each.
 _BUFFERED = 1_000_000
-#: Bytes of text spelled at once; each takes some 50 bytes of memory.
+#: Bytes of text spelled or looked up at once; each takes some 50 bytes of memory.
 _SPELLED = 1 << 19
 #: The table of limits has at most so many entries of one byte, in steps of 1 / 16.
 _LIMITS, _STEPS = 1 << 22, 16
@@ -66,12 +66,13 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams[1:][keep[1:]], rows[keep[1:]]
 
 
-def _summed(parts: list[np.ndarray]) -> np.ndarray:
-    """Rows (gram, counts...) with the counts of equal grams added up."""
-    rows = np.concatenate(parts)
-    rows = rows[np.argsort(rows[:, 0])]
-    first = np.flatnonzero(np.concatenate([[True], rows[1:, 0] != rows[:-1, 0]])) if len(rows) else np.zeros(0, np.int64)
-    return np.column_stack([rows[first, 0], np.add.reduceat(rows[:, 1:], first)]) if len(rows) else rows
+def _summed(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> list[np.ndarray]:
+    """Distinct grams and their three counts, from parts (which count, distinct grams, their number)."""
+    grams = np.unique(np.concatenate([found for _, found, _ in parts]))
+    total = np.zeros((3, len(grams)), np.int64)
+    for kind, found, n in parts:
+        total[kind, np.searchsorted(grams, found)] += n
+    return [grams, *total]
 
 
 @dataclass(frozen=True)
@@ -87,34 +88,33 @@ def _key(doc_id: str) -> F.Column:
     return F.xxhash64(F.col(doc_id).cast("string"))
 
 
-def _count(docs: DataFrame, labels) -> DataFrame:
-    """(gram, n, toxic, ordinary): counts over all texts and over those of each class."""
+def _gram_counts(batches: Iterator[pa.RecordBatch], keys: np.ndarray, classes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(gram, n, toxic, ordinary) of a task's texts; the labelled ones' ``keys`` are sorted."""
 
-    def sent(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def sent(parts: list[tuple[int, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         total = _summed(parts)
-        for i in range(0, len(total), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in total[i : i + 100_000].T], ["gram", "n", "toxic", "ordinary"])
+        for i in range(0, len(total[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(x[i : i + 100_000]) for x in total], ["gram", "n", "toxic", "ordinary"])
+
+    parts, size = [(0, np.zeros(0, np.int64), np.zeros(0, np.int32))], 0
+    for batch in blocks(batches, limit=_SPELLED):
+        grams, rows = _grams(batch.column("text"))
+        own = batch.column("key").to_numpy()
+        at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
+        kind = np.where(keys[at] == own, classes[at], -1) if len(keys) else np.full(len(own), -1)
+        for chosen, column in ((kind == 1, 1), (kind == 0, 2), (None, 0)):
+            found, n = np.unique(grams if chosen is None else grams[chosen[rows]], return_counts=True)
+            parts.append((column, found.view(np.int64), n.astype(np.int32)))
+            size += len(found)
+        if size > _BUFFERED:
+            yield from sent(parts)
+            parts, size = parts[:1], 0
+    yield from sent(parts)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, classes = labels.value
-        parts, size = [np.zeros((0, 4), np.int64)], 0
-        for batch in blocks(batches, limit=_SPELLED):
-            grams, rows = _grams(batch.column("text"))
-            own = batch.column("key").to_numpy()
-            at = np.minimum(np.searchsorted(keys, own), max(0, len(keys) - 1))
-            kind = np.where(keys[at] == own, classes[at], -1) if len(keys) else np.full(len(own), -1)
-            for chosen, column in ((kind == 1, 2), (kind == 0, 3), (None, 1)):
-                found, n = np.unique(grams if chosen is None else grams[chosen[rows]], return_counts=True)
-                part = np.zeros((len(found), 4), np.int64)
-                part[:, 0], part[:, column] = found, n
-                parts.append(part)
-                size += len(part)
-            if size > _BUFFERED:
-                yield from sent(parts)
-                parts, size = parts[:1], 0
-        yield from sent(parts)
-
-    found = docs.mapInArrow(count, "gram long, n long, toxic long, ordinary long")
+
+def _count(docs: DataFrame, labels) -> DataFrame:
+    """(gram, n, toxic, ordinary): counts over all texts and over those of each class."""
+    found = docs.mapInArrow(lambda batches: _gram_counts(batches, *labels.value), "gram long, n long, toxic long, ordinary long")
     return found.groupBy("gram").agg(*(F.sum(c).alias(c) for c in ("n", "toxic", "ordinary")))
 
 
@@ -185,7 +185,7 @@ def _means(texts: DataFrame, differences: DataFrame) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in blocks(batches):
+        for batch in blocks(batches, limit=_SPELLED):
             found, rows, _, _ = words(batch.column("text"), NON_WORD)
             found, total = found.view(np.int64), np.bincount(rows, minlength=batch.num_rows)
             maybe = (shared.value[found & ((1 << FILTER_BITS) - 1)] >> ((found >> FILTER_BITS) & 63)) & 1 == 1

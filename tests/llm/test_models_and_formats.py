@@ -2,9 +2,11 @@
 
 import random
 import tempfile
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -113,3 +115,16 @@ def test_toxicity_tells_all_spellings_apart(spark):
         own = [max(0, sum(difference[g] for g in spelled(w)) - toxicity.MARGIN) for w in split[r.doc_id]]
         expected = 1 / (1 + np.exp(-np.clip(model.slope * sum(own) / max(1, len(own)) + model.offset, -30, 30)))
         assert abs(r.toxicity - expected) < 1e-4
+
+
+def test_spellings_are_counted_in_little_memory():
+    # Made-up words of random letters, so that almost every spelling is new.
+    letters = np.random.default_rng(5).integers(97, 123, (40, 50_000), np.uint8)
+    letters[:, 9::10] = 32
+    batch = pa.record_batch({"key": np.arange(40), "text": [x.tobytes().decode() for x in letters]})
+    tracemalloc.start()
+    counted = sum(np.array([b.column(c).to_numpy().sum() for c in ("n", "toxic", "ordinary")]) for b in toxicity._gram_counts(iter([batch]), np.arange(20), np.arange(20) % 2))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert counted.tolist() == [40 * 50_000, 10 * 50_000, 10 * 50_000]
+    assert peak < 120e6
