@@ -28,6 +28,8 @@ _PIECES = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S
 _WIDE_SPACE = regex.compile(rf"[{_SPACE}]{{3}}|[{_SPACE}]{{2}}\Z")
 #: Encoded words kept by a task, at about 200 bytes each.
 CACHED_WORDS = 500_000
+#: Pairs of tokens judged so far that a worker process keeps from one task to the next, with all that was learnt beside them.
+KEPT_PAIRS = 100_000
 _TAIL = 4
 #: Before a known chunk of text that has no space before it.
 _ALONE = "\0"
@@ -180,6 +182,16 @@ class TrieTokenizer:
         self._add([c for c in missing if c not in known])
         return [b"".join(map(known.__getitem__, chunks)) for chunks in chunked]
 
+    def forget(self) -> None:
+        """Free encoded words and, once it is much, all else that was learnt from texts; it is learnt anew when needed.
+
+        What stays is scattered among the words, so the memory of many words is only free when all of it goes.
+        """
+        self.encoded.clear()
+        if len(self.fits) > KEPT_PAIRS:
+            for learnt in (self.fits, self.tails, self.edges):
+                learnt.clear()
+
     def decode(self, ids: bytes) -> str:
         """The text of little-endian 32-bit ids; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
@@ -214,14 +226,19 @@ def encode_texts(docs: DataFrame, definition: str, text: str = "text", keep: lis
     kept = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names]
     kind = T.StructType([docs.schema[c] for c in kept] + fields)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(shared.value)
+    def encoded(batches: Iterator[pa.RecordBatch], tokenizer: TrieTokenizer) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches, text):
             ids = tokenizer.encode([t or "" for t in batch.column(text).to_pylist()])
             decoded = [tokenizer.decode(x) for x in ids]
             new = [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([hashlib.sha256(x).hexdigest() for x in ids], pa.string())]
             new += [pa.array(decoded, pa.string()), pa.array(ids, pa.binary())] if with_text else [pa.array([hashlib.sha256(x.encode()).hexdigest() for x in decoded], pa.string())]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), *new], kind.names)
-        tokenizer.encoded.clear()  # the worker process goes on to other tasks
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = _tokenizer(shared.value)
+        yield from encoded(batches, tokenizer)
+        # The worker process goes on to other tasks, which need the memory.
+        tokenizer.forget()
+        pa.default_memory_pool().release_unused()
 
     return docs.select(*dict.fromkeys(f"`{c}`" for c in [*kept, text])).mapInArrow(run, kind)

@@ -26,6 +26,20 @@ def test_trie_encoding_equals_the_library(spark):
         assert r.decoded == (texts[r.doc_id] or "")
 
 
+def test_tokenizer_keeps_little_once_its_task_is_done(spark, monkeypatch):
+    definition, rng, tasks = tokenizer_definition("byte_bpe_50k.json"), np.random.default_rng(5), []
+    docs = documents(spark, [""]).select("text")
+    # The task runs in this process, where what it leaves can be seen.
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: tasks.append(task))
+    trie_bpe.encode_texts(docs, definition, with_text=True)
+    text = " ".join(bytes(x).decode() for x in rng.integers(97, 123, (60_000, 8), np.uint8))
+    first, again = (pa.Table.from_batches(tasks[0](iter([pa.record_batch({"text": [text]})]))).to_pylist() for _ in range(2))
+    (tokenizer,) = trie_bpe._loaded.values()
+    assert len(tokenizer.encoded) + len(tokenizer.fits) + len(tokenizer.tails) < 100_000
+    assert first == again and first[0]["decoded"] == text
+    assert np.frombuffer(first[0]["token_ids"], "<u4").tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+
+
 def test_token_store_returns_what_was_written(spark):
     definition = tokenizer_definition("word_bpe_49k.json")
     library, texts, path = Tokenizer.from_str(definition), odd_texts() + ODD, tempfile.mkdtemp() + "/store"
